@@ -9,12 +9,12 @@ the only thing brought to the driver to solve the absorption equations.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaline import config
 from quotaline.functions import stages as st
-from quotaline.operators.history import BY_DEAL, deal_outcomes
+from quotaline.operators.history import by_deal, deal_outcomes
 from quotaline.operators.openbook import open_rows_on
 
 
@@ -61,7 +61,7 @@ def calibrated_forecast(
 def stage_steps(merged: DataFrame) -> DataFrame:
     """Counts of weekly steps between canonical stages, staying in a stage included."""
     rows = merged.filter(F.col("stage").isin(*st.STAGES)).select("deal_id", "snapshot_date", "stage")
-    steps = rows.select(F.lag("stage").over(BY_DEAL).alias("from_stage"), F.col("stage").alias("to_stage"))
+    steps = rows.select(F.lag("stage").over(by_deal()).alias("from_stage"), F.col("stage").alias("to_stage"))
     return (
         steps.filter(F.col("from_stage").isin(*st.OPEN_STAGES))
         .groupBy("from_stage", "to_stage")

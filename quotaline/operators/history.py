@@ -15,7 +15,9 @@ from quotaline import config
 from quotaline.functions import stages as st
 from quotaline.functions.numeric import rounded_ratio
 
-BY_DEAL = Window.partitionBy("deal_id").orderBy("snapshot_date")
+def by_deal() -> Window:
+    """Window over a deal's merged rows in snapshot order."""
+    return Window.partitionBy("deal_id").orderBy("snapshot_date")
 
 
 # ------------------------------------------------------------- cleaned snapshots
@@ -84,7 +86,7 @@ def funnel_conversion(first_seen: DataFrame, pairs=st.FUNNEL_PAIRS) -> DataFrame
 
 def stage_transitions(merged: DataFrame) -> DataFrame:
     rows = merged.filter(F.col("stage").isNotNull())
-    prev = F.lag("stage").over(BY_DEAL)
+    prev = F.lag("stage").over(by_deal())
     pairs = rows.select("deal_id", prev.alias("from_stage"), F.col("stage").alias("to_stage"))
     return (
         pairs.filter(F.col("from_stage").isNotNull() & (F.col("from_stage") != F.col("to_stage")))
@@ -96,7 +98,7 @@ def stage_transitions(merged: DataFrame) -> DataFrame:
 def stage_regressions(merged: DataFrame) -> DataFrame:
     order = st.stage_order(F.col("stage"), st.OPEN_STAGES)
     rows = merged.select("deal_id", "snapshot_date", order.alias("o")).filter(F.col("o").isNotNull())
-    back = rows.withColumn("prev", F.lag("o").over(BY_DEAL)).filter(F.col("o") < F.col("prev"))
+    back = rows.withColumn("prev", F.lag("o").over(by_deal())).filter(F.col("o") < F.col("prev"))
     return back.groupBy("deal_id").agg(
         F.count("*").alias("regressions"), F.min("snapshot_date").alias("first_regression_date")
     )
@@ -105,9 +107,9 @@ def stage_regressions(merged: DataFrame) -> DataFrame:
 def stage_runs(merged: DataFrame) -> DataFrame:
     """Maximal runs of consecutive rows in one stage; gaps and owner changes do not split a run."""
     rows = merged.filter(F.col("stage").isNotNull()).select("deal_id", "snapshot_date", "stage")
-    starts = F.coalesce(F.lag("stage").over(BY_DEAL) != F.col("stage"), F.lit(True)).cast("int")
+    starts = F.coalesce(F.lag("stage").over(by_deal()) != F.col("stage"), F.lit(True)).cast("int")
     numbered = rows.withColumn("_new", starts).withColumn(
-        "_run", F.sum("_new").over(BY_DEAL.rowsBetween(Window.unboundedPreceding, 0))
+        "_run", F.sum("_new").over(by_deal().rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy("deal_id", "_run").agg(
         F.first("stage").alias("stage"),
@@ -157,13 +159,13 @@ def deal_history_versions(merged: DataFrame) -> DataFrame:
     """
     same = None
     for c in TRACKED:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(BY_DEAL))
+        eq = F.col(c).eqNullSafe(F.lag(c).over(by_deal()))
         same = eq if same is None else same & eq
-    first = F.row_number().over(BY_DEAL) == 1
+    first = F.row_number().over(by_deal()) == 1
     flagged = merged.select("deal_id", "snapshot_date", *TRACKED).withColumn(
         "_new", F.when(first, 1).when(same, 0).otherwise(1)
     )
-    numbered = flagged.withColumn("_v", F.sum("_new").over(BY_DEAL.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = flagged.withColumn("_v", F.sum("_new").over(by_deal().rowsBetween(Window.unboundedPreceding, 0)))
     versions = numbered.filter(F.col("_new") == 1).select(
         "deal_id", F.col("snapshot_date").alias("valid_from"), *TRACKED
     )
@@ -175,7 +177,7 @@ def deal_history_versions(merged: DataFrame) -> DataFrame:
 
 def close_date_slippage(merged: DataFrame) -> DataFrame:
     rows = merged.filter(st.is_open_canonical(F.col("stage")) & F.col("close_date").isNotNull())
-    prev = F.lag("close_date").over(BY_DEAL)
+    prev = F.lag("close_date").over(by_deal())
     step = rows.select("deal_id", "snapshot_date", "close_date", F.datediff("close_date", prev).alias("d"))
     out = step.groupBy("deal_id").agg(
         F.count_if(F.col("d") > 0).alias("pushes"),
@@ -189,7 +191,7 @@ def close_date_slippage(merged: DataFrame) -> DataFrame:
 
 def amount_change_history(merged: DataFrame) -> DataFrame:
     rows = merged.filter(F.col("amount").isNotNull())
-    prev = F.lag("amount").over(BY_DEAL)
+    prev = F.lag("amount").over(by_deal())
     step = rows.select("deal_id", "snapshot_date", "amount", (F.col("amount") != prev).alias("chg"))
     return step.groupBy("deal_id").agg(
         F.min_by("amount", "snapshot_date").alias("first_amount"),
@@ -206,7 +208,7 @@ def category_downgrades(merged: DataFrame) -> DataFrame:
         F.col("r").isNotNull()
     )
     paired = rows.select(
-        "*", F.lag("r").over(BY_DEAL).alias("pr"), F.lag("forecast_category").over(BY_DEAL).alias("from_category")
+        "*", F.lag("r").over(by_deal()).alias("pr"), F.lag("forecast_category").over(by_deal()).alias("from_category")
     )
     return paired.filter(F.col("r") < F.col("pr")).select(
         "deal_id", "snapshot_date", "from_category", F.col("forecast_category").alias("to_category"), "amount"
@@ -215,7 +217,7 @@ def category_downgrades(merged: DataFrame) -> DataFrame:
 
 def owner_reassignments(merged: DataFrame) -> DataFrame:
     rows = merged.filter(F.col("owner_id").isNotNull())
-    pairs = rows.select("deal_id", F.lag("owner_id").over(BY_DEAL).alias("from_owner_id"), F.col("owner_id").alias("to_owner_id"))
+    pairs = rows.select("deal_id", F.lag("owner_id").over(by_deal()).alias("from_owner_id"), F.col("owner_id").alias("to_owner_id"))
     return (
         pairs.filter(F.col("from_owner_id").isNotNull() & (F.col("from_owner_id") != F.col("to_owner_id")))
         .groupBy("from_owner_id", "to_owner_id")

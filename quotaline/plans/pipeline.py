@@ -95,3 +95,136 @@ def weighted_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_book_waterfall(spark: SparkSession, data_dir: str, start=dt.date(2025, 3, 31),
                         end=config.LATEST) -> DataFrame:
     return ops.open_book_waterfall(inputs.merged_snapshots(spark, data_dir), start, end)
+
+
+# ------------------------------------------------------------------------
+# SQL statements of the results with default parameters (DuckDB dialect).
+
+from quotaline.plans.sql_common import (
+    CURRENT, MERGED, OPEN_BOOK, OPEN_LIST, OWNERS_CURRENT, SCORED, STG_DEALS, STG_OWNERS, STG_SNAPSHOT,
+    ratio_sql, weight_sql, with_ctes,
+)
+
+_BOOK = with_ctes(STG_SNAPSHOT, STG_DEALS, STG_OWNERS, OPEN_BOOK)
+_SCORED = with_ctes(STG_SNAPSHOT, STG_DEALS, STG_OWNERS, OPEN_BOOK, SCORED)
+_CAT_SUM = "CAST(sum(CASE WHEN forecast_category = '{c}' THEN {x} ELSE 0 END) AS DECIMAL(38,{s}))"
+
+OPEN_BOOK_DEALS_SQL = _BOOK + "SELECT * FROM book"
+
+OPEN_BOOK_SCORED_SQL = _SCORED + "SELECT * FROM scored"
+
+WEIGHTED_FORECAST_SQL = _SCORED + f"""
+SELECT count(DISTINCT deal_id) AS total_open_deals, CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline,
+  CAST(sum(weighted_amount) AS DECIMAL(38,0)) AS total_weighted_pipeline,
+  {_CAT_SUM.format(c='Commit', x='amount', s=9)} AS commit_pipeline,
+  {_CAT_SUM.format(c='Best Case', x='amount', s=9)} AS best_case_pipeline,
+  {_CAT_SUM.format(c='Pipeline', x='amount', s=9)} AS pipeline_pipeline,
+  {_CAT_SUM.format(c='Commit', x='weighted_amount', s=0)} AS commit_weighted,
+  {_CAT_SUM.format(c='Best Case', x='weighted_amount', s=0)} AS best_case_weighted,
+  {_CAT_SUM.format(c='Pipeline', x='weighted_amount', s=0)} AS pipeline_weighted,
+  CAST(sum(CASE WHEN forecast_category IN ('Commit', 'Best Case') THEN amount ELSE 0 END) AS DECIMAL(38,9)) AS realistic_forecast,
+  CAST(sum(weighted_amount) AS DECIMAL(38,0)) AS weighted_forecast,
+  count(*) FILTER (WHERE close_date_risk = 'Overdue') AS overdue_deals,
+  count(*) FILTER (WHERE close_date_risk = 'Closing Soon') AS closing_soon_deals,
+  count(*) FILTER (WHERE rep_is_active = false) AS orphaned_deals,
+  CAST(sum(CASE WHEN closes_next_period THEN amount ELSE 0 END) AS DECIMAL(38,9)) AS next_period_pipeline,
+  CAST(sum(CASE WHEN closes_next_period THEN weighted_amount ELSE 0 END) AS DECIMAL(38,0)) AS next_period_weighted,
+  {ratio_sql('sum(amount)', '949347', 1, 1)} AS pipeline_coverage_ratio
+FROM scored"""
+
+_AVG = f"CAST({ratio_sql('sum(amount)', 'count(amount)', 1, 0)} AS DECIMAL(38,0))"
+
+OPEN_BOOK_BY_CATEGORY_SQL = _SCORED + f"""
+SELECT forecast_category, count(DISTINCT deal_id) AS total_deals, CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline,
+  CAST(sum(weighted_amount) AS DECIMAL(38,0)) AS weighted_pipeline, {_AVG} AS avg_deal_size
+FROM scored GROUP BY forecast_category"""
+
+OPEN_BOOK_BY_REP_SQL = _SCORED + f"""
+SELECT owner_id, owner_name, sales_segment, rep_is_active, forecast_category, count(DISTINCT deal_id) AS total_deals,
+  CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline, CAST(sum(weighted_amount) AS DECIMAL(38,0)) AS weighted_pipeline,
+  {_AVG} AS avg_deal_size
+FROM scored GROUP BY ALL"""
+
+OPEN_BOOK_COVERAGE_SQL = _BOOK + f"""
+SELECT count(DISTINCT deal_id) AS total_open_deals, CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline,
+  {_CAT_SUM.format(c='Commit', x='amount', s=9)} AS commit_pipeline,
+  {_CAT_SUM.format(c='Best Case', x='amount', s=9)} AS best_case_pipeline,
+  {_CAT_SUM.format(c='Pipeline', x='amount', s=9)} AS pipeline_pipeline,
+  CAST(sum(CASE WHEN forecast_category IN ('Commit', 'Best Case') THEN amount ELSE 0 END) AS DECIMAL(38,9)) AS realistic_forecast
+FROM book"""
+
+OPEN_BOOK_DEAL_SIZES_SQL = _BOOK + f"""
+SELECT forecast_category, count(DISTINCT deal_id) AS total_deals, CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline,
+  {_AVG} AS avg_deal_size, min(amount) AS min_deal_size, max(amount) AS max_deal_size
+FROM book GROUP BY forecast_category"""
+
+OPEN_BOOK_BY_STAGE_SQL = _BOOK + """
+SELECT stage, count(DISTINCT deal_id) AS total_deals, CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline
+FROM book GROUP BY stage"""
+
+REP_COMMIT_SUMMARY_SQL = _BOOK + f"""
+SELECT owner_id, owner_name, sales_segment, rep_is_active, count(DISTINCT deal_id) AS total_deals,
+  CAST(sum(amount) AS DECIMAL(38,9)) AS total_pipeline,
+  count(*) FILTER (WHERE forecast_category = 'Commit') AS commit_deals,
+  {_CAT_SUM.format(c='Commit', x='amount', s=9)} AS commit_pipeline,
+  count(*) FILTER (WHERE forecast_category = 'Best Case') AS best_case_deals,
+  {_CAT_SUM.format(c='Best Case', x='amount', s=9)} AS best_case_pipeline
+FROM book GROUP BY ALL"""
+
+_LATEST_OPEN = f"lo AS (SELECT * FROM merged WHERE snapshot_date = DATE '2025-06-09' AND stage IN {OPEN_LIST})"
+
+ORPHANED_OPEN_DEALS_SQL = with_ctes(MERGED, OWNERS_CURRENT, _LATEST_OPEN) + """
+SELECT * FROM (
+  SELECT lo.deal_id, lo.owner_id, lo.stage, lo.amount,
+    CASE WHEN lo.owner_id IS NULL THEN 'no_owner' WHEN oc.owner_id IS NULL THEN 'unknown_owner'
+         WHEN NOT oc.is_active THEN 'departed' END AS reason
+  FROM lo LEFT JOIN oc ON lo.owner_id = oc.owner_id)
+WHERE reason IS NOT NULL"""
+
+TOP_OPEN_DEALS_PER_REP_SQL = with_ctes(MERGED, _LATEST_OPEN) + """
+SELECT owner_id, CAST(rank AS INT) AS rank, deal_id, amount, stage, close_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY amount DESC, deal_id) AS rank
+  FROM lo WHERE owner_id IS NOT NULL AND amount IS NOT NULL)
+WHERE rank <= 5"""
+
+OPEN_BOOK_REGION_PIVOT_SQL = with_ctes(MERGED, CURRENT, _LATEST_OPEN) + """
+, j AS (SELECT coalesce(c.account_industry, 'Unknown') AS account_industry, c.account_region AS r, lo.amount
+        FROM lo LEFT JOIN cur c ON lo.deal_id = c.deal_id)
+SELECT account_industry,
+  CAST(coalesce(sum(amount) FILTER (WHERE r = 'North America'), 0) AS DECIMAL(38,2)) AS north_america,
+  CAST(coalesce(sum(amount) FILTER (WHERE r = 'EMEA'), 0) AS DECIMAL(38,2)) AS emea,
+  CAST(coalesce(sum(amount) FILTER (WHERE r = 'LATAM'), 0) AS DECIMAL(38,2)) AS latam,
+  CAST(coalesce(sum(amount) FILTER (WHERE r IS NULL OR r NOT IN ('North America', 'EMEA', 'LATAM')), 0) AS DECIMAL(38,2)) AS other_regions,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS total
+FROM j GROUP BY account_industry"""
+
+WEEKLY_OPEN_BOOK_HISTORY_SQL = with_ctes(MERGED) + f"""
+SELECT snapshot_date, count(*) AS open_deals, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS open_amount,
+  CAST(coalesce(sum(round(amount * {weight_sql('forecast_category')}, 0)), 0) AS DECIMAL(38,0)) AS weighted_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE forecast_category = 'Commit'), 0) AS DECIMAL(38,2)) AS commit_amount,
+  CAST(coalesce(sum(amount) FILTER (WHERE forecast_category = 'Best Case'), 0) AS DECIMAL(38,2)) AS best_case_amount
+FROM merged WHERE stage IN {OPEN_LIST} GROUP BY snapshot_date"""
+
+WEIGHTED_FORECAST_HISTORY_SQL = with_ctes(MERGED) + f"""
+SELECT snapshot_date, count(*) AS open_deals, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS total_amount,
+  CAST(coalesce(sum(round(amount * {weight_sql('forecast_category')}, 0)), 0) AS DECIMAL(38,0)) AS weighted_amount,
+  count(*) FILTER (WHERE close_date < snapshot_date) AS overdue_deals,
+  count(*) FILTER (WHERE date_diff('day', snapshot_date, close_date) BETWEEN 0 AND 30) AS closing_soon_deals,
+  CAST(coalesce(sum(amount) FILTER (WHERE close_date >= date_trunc('quarter', snapshot_date) + INTERVAL 3 MONTH
+      AND close_date < date_trunc('quarter', snapshot_date) + INTERVAL 6 MONTH), 0) AS DECIMAL(38,2)) AS next_quarter_amount
+FROM merged WHERE stage IN {OPEN_LIST} GROUP BY snapshot_date"""
+
+OPEN_BOOK_WATERFALL_SQL = with_ctes(MERGED) + f"""
+, s AS (SELECT deal_id, coalesce(amount, 0) AS a0 FROM merged WHERE snapshot_date = DATE '2025-03-31' AND stage IN {OPEN_LIST})
+, e AS (SELECT deal_id, coalesce(amount, 0) AS a1 FROM merged WHERE snapshot_date = DATE '2025-06-09' AND stage IN {OPEN_LIST})
+, l AS (SELECT deal_id, stage AS end_stage FROM (
+          SELECT deal_id, stage, row_number() OVER (PARTITION BY deal_id ORDER BY snapshot_date DESC) AS rn
+          FROM merged WHERE snapshot_date <= DATE '2025-06-09') WHERE rn = 1)
+, m AS (SELECT CASE WHEN s.deal_id IS NULL THEN 'new' WHEN e.deal_id IS NULL AND l.end_stage = 'Closed Won' THEN 'won'
+                    WHEN e.deal_id IS NULL AND l.end_stage = 'Closed Lost' THEN 'lost' WHEN e.deal_id IS NULL THEN 'dropped'
+                    WHEN a1 > a0 THEN 'increased' WHEN a1 < a0 THEN 'decreased' ELSE 'unchanged' END AS movement,
+               coalesce(a1, 0) - coalesce(a0, 0) AS chg
+        FROM s FULL JOIN e ON s.deal_id = e.deal_id LEFT JOIN l ON coalesce(s.deal_id, e.deal_id) = l.deal_id)
+SELECT v.movement, count(m.movement) AS deals, CAST(coalesce(sum(chg), 0) AS DECIMAL(38,2)) AS amount_change
+FROM (VALUES ('new'), ('won'), ('lost'), ('dropped'), ('increased'), ('decreased'), ('unchanged')) v(movement)
+LEFT JOIN m ON v.movement = m.movement GROUP BY v.movement"""
