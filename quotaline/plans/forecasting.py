@@ -26,3 +26,21 @@ def markov_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_weeks_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.expected_weeks_to_close(inputs.merged_snapshots(spark, data_dir))
+
+
+# ------------------------------------------------------------------------
+# SQL statements of the results with default parameters (DuckDB dialect).
+
+from quotaline.plans.sql_common import MERGED, OPEN_LIST, with_ctes
+
+EMPIRICAL_CATEGORY_WIN_RATES_SQL = with_ctes(MERGED) + f"""
+, outcome AS (SELECT deal_id, CASE stage WHEN 'Closed Won' THEN 'won' WHEN 'Closed Lost' THEN 'lost' ELSE 'open' END AS o
+              FROM (SELECT deal_id, stage, row_number() OVER (PARTITION BY deal_id ORDER BY snapshot_date DESC) AS rn
+                    FROM merged) WHERE rn = 1)
+SELECT forecast_category, count(*) AS observations, count(DISTINCT m.deal_id) AS deals,
+  count(*) FILTER (WHERE o = 'won') AS won_obs, count(*) FILTER (WHERE o = 'lost') AS lost_obs,
+  CASE WHEN count(*) FILTER (WHERE o IN ('won', 'lost')) > 0 THEN
+    count(*) FILTER (WHERE o = 'won') / count(*) FILTER (WHERE o IN ('won', 'lost')) END AS win_rate
+FROM merged m LEFT JOIN outcome USING (deal_id)
+WHERE snapshot_date <= DATE '2025-03-31' AND stage IN {OPEN_LIST}
+GROUP BY forecast_category"""

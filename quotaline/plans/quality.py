@@ -12,7 +12,7 @@ from quotaline.functions import stages as st
 from quotaline.operators import merge, quality
 from quotaline.plans import inputs
 from quotaline.sources import lake
-from quotaline.sources.exports import EXPORT_NAMES
+from quotaline.sources.exports import DECLARED_COLUMNS, EXPORT_NAMES
 
 # Natural key of each raw export.
 NATURAL_KEYS = {
@@ -212,3 +212,115 @@ def meta_snapshot_reconciliation(spark: SparkSession, data_dir: str, latest=conf
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _raw_tables(spark, data_dir)
     return reduce(DataFrame.unionByName, [quality.column_profile(df, n) for n, df in t.items()])
+
+
+# ------------------------------------------------------------------------
+# SQL statements of the results with default parameters (DuckDB dialect).
+
+from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, with_ctes
+
+
+def _not_null_sql(table: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS failures, count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {table}"
+        for c in columns
+    )
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(_not_null_sql(t, cols) for t, cols in DECLARED_COLUMNS.items())
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS column_name, 'unique' AS check_name, count(*) AS failures, "
+    f"count(*) = 0 AS passed FROM (SELECT {', '.join(k)} FROM {t} WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in k)
+    + f" GROUP BY ALL HAVING count(*) > 1)"
+    for t, k in NATURAL_KEYS.items()
+)
+
+_FRESH = """SELECT '{t}' AS table_name, '{c}' AS column_name, n AS newest_date,
+  CAST(date_diff('day', n, DATE '2025-06-09') AS BIGINT) AS age_days,
+  coalesce(n IS NOT NULL AND date_diff('day', n, DATE '2025-06-09') <= 7, false) AS passed
+FROM (SELECT max(CAST({e} AS DATE)) AS n FROM {t})"""
+
+CHECK_FRESHNESS_SQL = "\nUNION ALL\n".join([
+    _FRESH.format(t="deals_snapshot", c="snapshot_date", e="snapshot_date"),
+    _FRESH.format(t="deals_snapshot", c="loaded_at", e="timezone('UTC', loaded_at)"),
+    _FRESH.format(t="deals_meta", c="exported_at", e="timezone('UTC', exported_at)"),
+])
+
+ACCEPTED_VALUES_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE bad) AS failures, "
+    f"count(DISTINCT CASE WHEN bad THEN {c} END) AS bad_values, count(*) FILTER (WHERE bad) = 0 AS passed "
+    f"FROM (SELECT {c}, {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) AS bad FROM {t})"
+    for t, c, vals in ACCEPTED_VALUES
+)
+
+_RI = """SELECT '{ct}.{cc}' AS child, '{pt}.{pc}' AS parent, count(*) AS orphan_rows, count(DISTINCT k) AS orphan_keys,
+  count(*) = 0 AS passed
+FROM (SELECT {cc} AS k FROM {ct} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL))"""
+
+REFERENTIAL_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join([
+    _RI.format(ct="deals_meta", cc="owner_id", pt="owners", pc="owner_id"),
+    _RI.format(ct="deals_snapshot", cc="owner_id", pt="owners", pc="owner_id"),
+    _RI.format(ct="deals_snapshot", cc="deal_id", pt="deals_meta", pc="deal_id"),
+    _RI.format(ct="targets", cc="owner_id", pt="owners", pc="owner_id"),
+])
+
+SNAPSHOT_GRAIN_CHECK_SQL = """
+WITH r AS (SELECT deal_id, snapshot_date FROM deals_snapshot WHERE deal_id IS NOT NULL AND snapshot_date IS NOT NULL),
+d AS (SELECT deal_id, count(*) AS row_count, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+             count(DISTINCT snapshot_date) AS dates FROM r GROUP BY deal_id),
+g AS (SELECT d.deal_id, count(*) AS grid FROM d, generate_series(d.first_date, d.last_date, INTERVAL 7 DAY) s(w)
+      WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.deal_id = d.deal_id AND r.snapshot_date = CAST(s.w AS DATE))
+      GROUP BY d.deal_id)
+SELECT d.deal_id, d.row_count, d.first_date, d.last_date, d.row_count - d.dates AS repeated_rows,
+  coalesce(g.grid, 0) AS missing_weeks
+FROM d LEFT JOIN g ON d.deal_id = g.deal_id
+WHERE d.row_count - d.dates > 0 OR coalesce(g.grid, 0) > 0"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT 'owners' AS table_name, owner_id AS key_value, count(*) AS row_count,
+  count(DISTINCT (owner_id, name, email, role, manager, segment, role_start_date, role_end_date)) AS versions
+FROM owners WHERE owner_id IS NOT NULL GROUP BY owner_id HAVING count(*) > 1
+UNION ALL
+SELECT 'deals_meta', deal_id, count(*),
+  count(DISTINCT (deal_id, owner_id, created_date, close_date, deal_stage, forecast_category, deal_amount,
+                  account_industry, account_region, account_size, deal_source, record_type, deal_type,
+                  deal_order_type, exported_at))
+FROM deals_meta WHERE deal_id IS NOT NULL GROUP BY deal_id HAVING count(*) > 1"""
+
+META_SNAPSHOT_RECONCILIATION_SQL = with_ctes(CURRENT, MERGED) + f"""
+, s AS (SELECT * FROM merged WHERE snapshot_date = DATE '2025-06-09')
+, j AS (SELECT coalesce(c.deal_id, s.deal_id) AS deal_id,
+          CASE WHEN c.deal_id IS NOT NULL AND s.deal_id IS NOT NULL THEN 'both'
+               WHEN s.deal_id IS NOT NULL THEN 'snapshot_only'
+               WHEN c.deal_stage IN {OPEN_LIST} THEN 'meta_only' END AS presence,
+          c.deal_stage IS DISTINCT FROM s.stage AS sd, c.owner_id IS DISTINCT FROM s.owner_id AS od,
+          c.deal_amount IS DISTINCT FROM s.amount AS ad, c.close_date IS DISTINCT FROM s.close_date AS cd
+        FROM cur c FULL JOIN s ON c.deal_id = s.deal_id)
+SELECT deal_id, presence,
+  CASE WHEN presence = 'both' THEN sd END AS stage_differs, CASE WHEN presence = 'both' THEN od END AS owner_differs,
+  CASE WHEN presence = 'both' THEN ad END AS amount_differs, CASE WHEN presence = 'both' THEN cd END AS close_date_differs
+FROM j WHERE (presence = 'both' AND (sd OR od OR ad OR cd)) OR presence IN ('snapshot_only', 'meta_only')"""
+
+_UNKNOWN = "({c} IS NULL OR lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) NOT IN ('prospecting', 'qualification', 'proposal', 'negotiation', 'closed won', 'closed lost'))"
+
+QUARANTINE_INVALID_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS reason, count(*) FILTER (WHERE coalesce({cond}, false)) AS failed_rows FROM {t}"
+    for t, r, cond in [
+        ("owners", "null_owner_id", "owner_id IS NULL"),
+        ("owners", "start_after_end", "role_start_date > role_end_date"),
+        ("deals_meta", "null_deal_id", "deal_id IS NULL"),
+        ("deals_meta", "null_owner_id", "owner_id IS NULL"),
+        ("deals_meta", "unknown_stage", _UNKNOWN.format(c="deal_stage")),
+        ("deals_meta", "negative_amount", "deal_amount < 0"),
+        ("deals_meta", "close_before_created", "close_date < created_date"),
+        ("deals_snapshot", "null_deal_id", "deal_id IS NULL"),
+        ("deals_snapshot", "null_snapshot_date", "snapshot_date IS NULL"),
+        ("deals_snapshot", "unknown_stage", _UNKNOWN.format(c="stage")),
+        ("targets", "null_owner_id", "owner_id IS NULL"),
+        ("targets", "null_quarter", "quarter IS NULL"),
+        ("targets", "null_amount", "target_amount IS NULL"),
+    ]
+)

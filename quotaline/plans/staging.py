@@ -56,8 +56,13 @@ def upsert_current_deals(exports: DataFrame, layer: str = SILVER, name: str = "d
 
 
 def deals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per deal from repeated exports; merged into silver.deals_current."""
-    return upsert_current_deals(inputs.raw(spark, data_dir).deals_meta)
+    """One current row per deal from repeated exports, merged into the feed's current-deal table.
+
+    The table is ``silver.deals_current_<tag>``, tagged by the source folder.
+    """
+    return upsert_current_deals(
+        inputs.raw(spark, data_dir).deals_meta, name=f"deals_current_{lake.source_tag(data_dir)}"
+    )
 
 
 def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +77,27 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def owners_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per rep, the latest role winning."""
     return inputs.current_owners(spark, data_dir)
+
+
+# ------------------------------------------------------------------------
+# SQL statements of the results with default parameters (DuckDB dialect).
+
+from quotaline.plans.sql_common import CURRENT, MERGED, OWNERS_CURRENT, STG_DEALS, STG_OWNERS, STG_SNAPSHOT, with_ctes
+
+STG_OWNERS_SQL = with_ctes(STG_OWNERS) + "SELECT * FROM stg_owners"
+
+STG_DEALS_META_SQL = with_ctes(STG_DEALS) + "SELECT * FROM stg_deals_meta"
+
+STG_DEALS_SNAPSHOT_SQL = with_ctes(STG_SNAPSHOT) + "SELECT * FROM stg_deals_snapshot"
+
+STG_TARGETS_SQL = """
+SELECT owner_id, quarter AS quarter_label, segment, CAST(split_part(quarter, ' ', 1) AS BIGINT) AS fiscal_year,
+  CAST(replace(split_part(quarter, ' ', 2), 'Q', '') AS BIGINT) AS fiscal_quarter,
+  CAST(target_amount AS DECIMAL(28,9)) AS target_amount, coalesce(target_amount > 1000000, false) AS is_unrealistic_target
+FROM targets WHERE owner_id IS NOT NULL"""
+
+DEALS_UPSERT_SQL = with_ctes(CURRENT) + "SELECT * FROM cur"
+
+SNAPSHOT_MERGE_SQL = with_ctes(MERGED) + "SELECT * FROM merged"
+
+OWNERS_CURRENT_SQL = with_ctes(OWNERS_CURRENT) + "SELECT * FROM oc"

@@ -7,6 +7,8 @@ layer table, so re-running a build leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
@@ -77,3 +79,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def source_tag(source: str) -> str:
+    """Short stable tag of a source location.
+
+    Tables and checkpoints that carry state between runs (merged current
+    tables, incremental loads, streams) are named with it, so each source feed
+    keeps its own state and two feeds never merge into one table.
+    """
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
