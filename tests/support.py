@@ -12,7 +12,10 @@ from decimal import Decimal
 import duckdb
 
 EXPORTS = ("owners", "deals_meta", "deals_snapshot", "targets")
-PLAN_MODULES = ("bookings", "pipeline", "velocity", "quality", "staging", "forecasting", "refresh")
+PLAN_MODULES = (
+    "plans.bookings", "plans.pipeline", "plans.velocity", "plans.quality", "plans.staging", "plans.forecasting",
+    "plans.refresh", "streaming.incremental", "streaming.latest_state", "streaming.weekly_book",
+)
 
 
 def data_root() -> str:
@@ -56,7 +59,7 @@ def sql_checked_queries():
     """(name, query function, SQL) for every query whose module states its result in SQL."""
     out = []
     for m in PLAN_MODULES:
-        mod = importlib.import_module(f"quotaline.plans.{m}")
+        mod = importlib.import_module(f"quotaline.{m}")
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
