@@ -28,19 +28,23 @@ FUNNEL_PAIRS = (
 CATEGORY_RANK = {"Pipeline": 1, "Best Case": 2, "Commit": 3}
 
 
+# White space removed from both ends of labels: space, tab, line feed, carriage return, vertical tab, form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def canonical(col: Column, names: Iterable[str]) -> Column:
-    """Trim a label and, when it matches one of ``names`` ignoring case, use that spelling."""
+    """Trim a label and, when it matches one of ``names`` ignoring case, use that spelling.
+
+    One lookup in a literal map keyed by the lower-case names.
+    """
     trimmed = strip_ws(col)
-    out = None
-    for name in names:
-        cond = F.lower(trimmed) == F.lit(name.lower())
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out.otherwise(trimmed)
+    spelling = F.create_map(*[x for n in names for x in (F.lit(n.lower()), F.lit(n))])
+    return F.coalesce(spelling[F.lower(trimmed)], trimmed)
 
 
 def canonical_stage(col: Column) -> Column:

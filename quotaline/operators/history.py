@@ -284,7 +284,7 @@ def snapshot_weeks_late(snapshots: DataFrame, late_after_days: int = 2) -> DataF
     )
 
 
-def approx_distinct_per_week(snapshots: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_per_week(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and HyperLogLog++ estimates of distinct deals and owners per snapshot week."""
     return (
         snapshots.filter(F.col("snapshot_date").isNotNull())

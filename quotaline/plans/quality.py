@@ -304,7 +304,8 @@ SELECT deal_id, presence,
   CASE WHEN presence = 'both' THEN ad END AS amount_differs, CASE WHEN presence = 'both' THEN cd END AS close_date_differs
 FROM j WHERE (presence = 'both' AND (sd OR od OR ad OR cd)) OR presence IN ('snapshot_only', 'meta_only')"""
 
-_UNKNOWN = "({c} IS NULL OR lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) NOT IN ('prospecting', 'qualification', 'proposal', 'negotiation', 'closed won', 'closed lost'))"
+_UNKNOWN = ("({c} IS NULL OR lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) NOT IN "
+            "('prospecting', 'qualification', 'proposal', 'negotiation', 'closed won', 'closed lost'))")
 
 QUARANTINE_INVALID_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{r}' AS reason, count(*) FILTER (WHERE coalesce({cond}, false)) AS failed_rows FROM {t}"

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from quotaline.functions.stages import CATEGORIES, STAGES
 
-STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+STRIP = "trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
 def canonical_sql(x: str, names) -> str:
