@@ -44,9 +44,14 @@ def replace_table(
     spark = df.sparkSession
     ensure_layer(spark, layer)
     full = table_name(layer, name)
-    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Adaptive rebalance: rows of one partition value go to as few tasks as
+        # the advisory size allows, so each value gets a few right-sized files
+        # and a large value is still split across tasks.
+        df_out = df.hint("rebalance", *partition_by)
+        writer = df_out.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite").format("parquet")
     writer.saveAsTable(full)
     return spark.table(full).select(*df.columns)
 
