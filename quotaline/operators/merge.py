@@ -28,8 +28,9 @@ OWNER_COLUMNS = [
 ]
 
 
-def _pick_latest(df: DataFrame, keys: list[str], order: list, rest: list[str]) -> DataFrame:
-    packed = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
+def _pick_latest(df: DataFrame, keys: list[str], order: list[str], rest: list[str]) -> DataFrame:
+    """Per key, the row that is largest by ``order`` (then by ``rest``), NULL lowest; columns ``rest``."""
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
     return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
 
 
@@ -44,7 +45,7 @@ def current_deals(deals_meta: DataFrame) -> DataFrame:
     picked = _pick_latest(
         deals_meta.filter(F.col("deal_id").isNotNull()),
         ["deal_id"],
-        [F.col("exported_at"), F.col("deal_amount"), F.col("close_date")],
+        ["exported_at", "deal_amount", "close_date"],
         rest,
     )
     return picked.select(
@@ -68,7 +69,7 @@ def merge_snapshots(deals_snapshot: DataFrame) -> DataFrame:
     picked = _pick_latest(
         deals_snapshot.filter(F.col("deal_id").isNotNull() & F.col("snapshot_date").isNotNull()),
         keys,
-        [F.col("loaded_at"), F.col("amount")],
+        ["loaded_at", "amount"],
         rest,
     )
     return picked.select(
@@ -96,9 +97,9 @@ def current_owners(owners: DataFrame) -> DataFrame:
     """One row per owner id: the latest role; ties prefer an open role, then the later end."""
     rest = [c for c in OWNER_COLUMNS if c != "owner_id"]
     picked = _pick_latest(
-        owners.filter(F.col("owner_id").isNotNull()),
+        owners.filter(F.col("owner_id").isNotNull()).withColumn("_open_role", F.col("role_end_date").isNull()),
         ["owner_id"],
-        [F.col("role_start_date"), F.col("role_end_date").isNull(), F.col("role_end_date")],
+        ["role_start_date", "_open_role", "role_end_date"],
         rest,
     )
     return picked.select(*OWNER_COLUMNS, F.col("role_end_date").isNull().alias("is_active"))
