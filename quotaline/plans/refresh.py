@@ -7,7 +7,6 @@ part-way through, leaves the same tables with no duplicated rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotaline.operators import bookings, cleaning, history, openbook
 from quotaline.plans.quality import run_declared_tests
