@@ -34,6 +34,7 @@ def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame, latest
     cleaned table's latest-week flag with that date.
     """
     week = F.col("is_latest_snapshot") if latest is None else (F.col("snapshot_date") == F.lit(latest))
+    # The latest-week flag is true exactly on that date, so both forms select the same rows.
     book = snap.filter(week & F.col("is_open")).select(
         "deal_id", "owner_id", "stage", "forecast_category", "amount", "close_date"
     )

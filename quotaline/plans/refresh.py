@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotaline import config
 from quotaline.operators import bookings, cleaning, history, openbook
 from quotaline.plans.quality import run_declared_tests
 from quotaline.sources import lake
@@ -29,14 +30,20 @@ def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def build_silver(spark: SparkSession) -> dict[str, DataFrame]:
-    """Clean the bronze tables into the four silver tables (default parameters)."""
+def build_silver(spark: SparkSession, deal_buckets: int = config.DEAL_BUCKETS) -> dict[str, DataFrame]:
+    """Clean the bronze tables into the four silver tables (default parameters).
+
+    The deal table is stored bucketed on deal_id so the gold joins of weekly
+    snapshots to deals do not shuffle it.
+    """
     def read(name):
         return lake.read_table(spark, BRONZE, name)
 
     return {
         "stg_owners": lake.replace_table(cleaning.clean_owners(read("owners")), SILVER, "stg_owners"),
-        "stg_deals_meta": lake.replace_table(cleaning.clean_deals(read("deals_meta")), SILVER, "stg_deals_meta"),
+        "stg_deals_meta": lake.replace_table(
+            cleaning.clean_deals(read("deals_meta")), SILVER, "stg_deals_meta", bucket_by=("deal_id", deal_buckets)
+        ),
         "stg_deals_snapshot": lake.replace_table(
             cleaning.clean_snapshots(read("deals_snapshot")), SILVER, "stg_deals_snapshot", ["snapshot_date"]
         ),
@@ -49,7 +56,8 @@ def build_gold(spark: SparkSession) -> dict[str, DataFrame]:
     owners = lake.read_table(spark, SILVER, "stg_owners")
     deals = lake.read_table(spark, SILVER, "stg_deals_meta")
     snap = lake.read_table(spark, SILVER, "stg_deals_snapshot")
-    book = openbook.open_book_deals(snap, deals, owners)
+    # Filtering on the partition column reads only the latest week's files.
+    book = openbook.open_book_deals(snap, deals, owners, latest=config.LATEST)
     scored = openbook.score_open_book(book)
     reports = {
         "period_bookings": bookings.period_bookings(deals, owners),

@@ -19,10 +19,14 @@ def stg_owners(spark: SparkSession, data_dir: str, as_of=config.AS_OF) -> DataFr
     return lake.replace_table(df, SILVER, "stg_owners")
 
 
-def stg_deals_meta(spark: SparkSession, data_dir: str, period=config.PERIOD) -> DataFrame:
-    """Cleaned deals with filled account attributes, age and status flags; replaces silver.stg_deals_meta."""
+def stg_deals_meta(spark: SparkSession, data_dir: str, period=config.PERIOD,
+                   deal_buckets: int = config.DEAL_BUCKETS) -> DataFrame:
+    """Cleaned deals with filled account attributes, age and status flags; replaces silver.stg_deals_meta.
+
+    Stored bucketed on deal_id, ready for joins with the snapshots.
+    """
     df = cleaning.clean_deals(inputs.raw(spark, data_dir).deals_meta, period)
-    return lake.replace_table(df, SILVER, "stg_deals_meta")
+    return lake.replace_table(df, SILVER, "stg_deals_meta", bucket_by=("deal_id", deal_buckets))
 
 
 def stg_deals_snapshot(spark: SparkSession, data_dir: str, latest=config.LATEST, period=config.PERIOD,

@@ -35,16 +35,23 @@ def replace_table(
     layer: str | None,
     name: str,
     partition_by: list[str] | None = None,
+    bucket_by: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``layer.name``, replacing any previous table, and return the stored table.
 
-    The returned DataFrame reads the stored data with the columns in the
-    order of ``df`` (partition columns would otherwise move to the end).
+    ``bucket_by=(column, n)`` stores the rows hash-bucketed on ``column`` in
+    ``n`` files, so later joins on that column read the table already
+    partitioned and shuffle only the other side (when ``n`` is at least the
+    session's shuffle partitions).  The returned DataFrame reads the stored
+    data with the columns in the order of ``df``.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
     full = table_name(layer, name)
-    if partition_by:
+    if bucket_by:
+        col, n = bucket_by
+        writer = df.repartition(n, col).write.mode("overwrite").format("parquet").bucketBy(n, col).sortBy(col)
+    elif partition_by:
         # Adaptive rebalance: rows of one partition value go to as few tasks as
         # the advisory size allows, so each value gets a few right-sized files
         # and a large value is still split across tasks.

@@ -28,3 +28,28 @@ def test_latest_week_filter_reaches_scan(spark):
 def test_top_k_limits_before_shuffle(spark):
     p = plan(pipeline.top_open_deals_per_rep(spark, support.data_dir("sf0.001")))
     assert "WindowGroupLimit" in p
+
+
+def test_stored_layers_prune_weeks_and_keep_deals_in_place(spark):
+    from quotaline import config
+    from quotaline.operators import openbook
+    from quotaline.plans import refresh
+    from quotaline.sources import lake
+
+    refresh.ingest_raw_exports(spark, support.data_dir("sf0.001"))
+    refresh.build_silver(spark)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        book = openbook.open_book_deals(
+            lake.read_table(spark, "silver", "stg_deals_snapshot"),
+            lake.read_table(spark, "silver", "stg_deals_meta"),
+            lake.read_table(spark, "silver", "stg_owners"),
+            latest=config.LATEST,
+        )
+        p = plan(book)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "PartitionFilters: [isnotnull(snapshot_date" in p and "(snapshot_date#" in p
+    assert "Bucketed: true" in p
+    assert p.count("Exchange hashpartitioning(deal_id") == 1
