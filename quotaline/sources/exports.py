@@ -55,7 +55,13 @@ def read_export(spark: SparkSession, data_dir: str, name: str, fmt: str = "parqu
     """
     path = export_path(data_dir, name, fmt)
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         df = spark.read.format(fmt).load(path)
     return select_declared(df, name)

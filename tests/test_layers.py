@@ -141,3 +141,23 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert support.norm_rows(velocity.stage_runs(spark, sf).collect()) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_csv_exports_load_as_strings_and_refresh_alike(spark):
+    import os
+    import tempfile
+
+    sf = support.data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
+    for name in ("owners", "deals_meta", "deals_snapshot", "targets"):
+        df = read_export(spark, sf, name)
+        cast = df.select(*[F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if t == "timestamp" else F.col(c).cast("string")
+                           for c, t in df.dtypes])
+        (cast.coalesce(1).write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, f"{name}.csv")))
+    counts = {r.table_name: r.rows_written for r in refresh.ingest_raw_exports(spark, folder, fmt="csv").collect()}
+    assert counts == {n: read_export(spark, sf, n).count() for n in counts}
+    assert all(t == "string" for _, t in lake.read_table(spark, "bronze", "owners").dtypes)
+    from_csv = {(r.layer, r.table_name): r.row_count for r in refresh.full_refresh(spark, folder, fmt="csv").collect()}
+    from_parquet = {(r.layer, r.table_name): r.row_count for r in refresh.full_refresh(spark, sf).collect()}
+    assert from_csv == from_parquet, {k: (from_csv[k], from_parquet[k]) for k in from_csv if from_csv[k] != from_parquet[k]}
