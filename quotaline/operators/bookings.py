@@ -312,15 +312,26 @@ TENURE_BANDS = [("under_1y", 0), ("1y_2y", 365), ("2y_4y", 730), ("4y_plus", 146
 
 
 def tenure_band_performance(current: DataFrame, owners_now: DataFrame, as_of=config.AS_OF) -> DataFrame:
+    """Win rate of closed deals by the owning rep's tenure band.
+
+    Deals are counted per owner before the join with the reps, so the join
+    and its shuffle see one row per owner however many deals an owner holds.
+    """
     won = F.col("deal_stage") == F.lit(st.WON)
     tenure = days_between(F.coalesce("role_end_date", F.lit(as_of)), F.col("role_start_date"))
     band = F.when(tenure.isNull() | (tenure < 0), F.lit("unknown")).otherwise(_band(tenure, TENURE_BANDS))
     reps = owners_now.select("owner_id", band.alias("tenure_band"))
+    per_owner = _closed(current).filter(F.col("owner_id").isNotNull()).groupBy("owner_id").agg(
+        F.count("*").alias("_closed"), F.count_if(won).alias("_won")
+    )
     return (
-        _closed(current)
-        .join(reps, "owner_id", "inner")
+        per_owner.join(reps, "owner_id", "inner")
         .groupBy("tenure_band")
-        .agg(F.countDistinct("owner_id").alias("reps"), *_win_rate_measures(won))
+        .agg(
+            F.countDistinct("owner_id").alias("reps"),
+            F.sum("_closed").cast("long").alias("closed_deals"),
+            F.sum("_won").cast("long").alias("won_deals"),
+        )
         .select(
             "tenure_band", "reps", "closed_deals", "won_deals",
             rounded_ratio(F.col("won_deals"), F.col("closed_deals")).alias("win_rate_pct"),

@@ -101,3 +101,19 @@ def source_tag(source: str) -> str:
     keeps its own state and two feeds never merge into one table.
     """
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+
+
+def overwrite_partitions(df: DataFrame, full_name: str) -> None:
+    """Replace only the partitions of ``full_name`` that ``df`` holds rows for.
+
+    Dynamic partition overwrite is a session setting for ``insertInto``; it is
+    switched on for this write only and the previous value restored.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(full_name).columns).write.insertInto(full_name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)

@@ -66,8 +66,7 @@ def write_batch_partition(batch: DataFrame, batch_id: int, layer: str, name: str
     spark = batch.sparkSession
     full = lake.table_name(layer, name)
     out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
+    lake.overwrite_partitions(out, full)
 
 
 def run_until_caught_up(query) -> None:

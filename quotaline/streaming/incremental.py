@@ -32,8 +32,7 @@ def _store_run(df: DataFrame, name: str, run: str) -> None:
     out = df.withColumn("load_run", F.lit(run))
     lake.ensure_layer(spark, LAYER)
     if spark.catalog.tableExists(full):
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
+        lake.overwrite_partitions(out, full)
     else:
         out.write.format("parquet").partitionBy("load_run").saveAsTable(full)
 
