@@ -156,3 +156,43 @@ def test_columns_bind_by_name_not_position(spark, golden):
     spark.read.parquet(f"{folder}/targets.parquet.tmp").write.mode("overwrite").parquet(f"{folder}/targets.parquet")
     assert read_export(spark, folder, "targets").columns == ["quarter", "owner_id", "segment", "target_amount"]
     assert sorted(rows(staging.stg_targets(spark, folder).select("owner_id", "fiscal_quarter"))) == [(1, 1), (1, 2)]
+
+
+def test_repeated_deal_rows_count_once_but_sum_twice(spark):
+    deals = fixtures.DEALS + [fixtures.DEALS[4]]  # deal 5 exported twice
+    folder = fixtures.write_exports(spark, deals=deals)
+    cov = pipeline.open_book_coverage(spark, folder).first()
+    assert cov.total_open_deals == 5 and cov.total_pipeline == Decimal(1552)
+    from quotaline.plans import quality
+    unique = {r.table_name: r.failures for r in quality.check_unique(spark, folder).collect()}
+    assert unique["deals_meta"] == 1
+
+
+def test_funnel_without_proposal_keeps_only_unbroken_pairs(spark):
+    snaps = [r for r in fixtures.SNAPSHOTS if r[2] != "Proposal"]
+    folder = fixtures.write_exports(spark, snapshots=snaps)
+    pairs = [(r.from_stage, r.to_stage) for r in velocity.funnel_conversion(spark, folder).collect()]
+    assert pairs == [("Prospecting", "Qualification"), ("Negotiation", "Closed Won")]
+
+
+def test_conversion_above_one_hundred_percent(spark):
+    d = dt.date(2025, 6, 9)
+    extra = [fixtures._snap(20 + i, 1, d, "Proposal", "Best Case", "10", d) for i in range(3)]
+    folder = fixtures.write_exports(spark, snapshots=fixtures.SNAPSHOTS + extra)
+    row = [r for r in velocity.funnel_conversion(spark, folder).collect() if r.from_stage == "Qualification"][0]
+    assert (row.deals_in, row.deals_out, row.conversion_rate_pct, row.drop_off_rate_pct) == (3, 5, 166.7, 100 - 166.7)
+
+
+def test_weeks_after_latest_are_history_not_open_book(spark):
+    later = fixtures._snap(5, 1, dt.date(2025, 6, 16), "Negotiation", "Commit", "101", dt.date(2025, 6, 9))
+    folder = fixtures.write_exports(spark, snapshots=fixtures.SNAPSHOTS + [later])
+    assert pipeline.open_book_coverage(spark, folder).first().total_open_deals == 5
+    assert velocity.stage_durations(spark, folder).count() == 17
+    assert velocity.stage_first_seen(spark, folder).count() == 16
+
+
+def test_future_role_end_means_inactive(spark):
+    owners = [(3, "Rep Three", None, "Account Executive", None, "SMB", dt.date(2025, 1, 1), dt.date(2026, 1, 1))]
+    folder = fixtures.write_exports(spark, owners=fixtures.OWNERS + owners)
+    row = [r for r in staging.stg_owners(spark, folder).collect() if r.owner_id == 3][0]
+    assert row.is_active is False and row.tenure_days == 365
