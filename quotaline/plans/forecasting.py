@@ -33,14 +33,27 @@ def expected_weeks_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 # SQL statements of the results with default parameters (DuckDB dialect).
 
 
-EMPIRICAL_CATEGORY_WIN_RATES_SQL = with_ctes(MERGED) + f"""
-, outcome AS (SELECT deal_id, CASE stage WHEN 'Closed Won' THEN 'won' WHEN 'Closed Lost' THEN 'lost' ELSE 'open' END AS o
-              FROM (SELECT deal_id, stage, row_number() OVER (PARTITION BY deal_id ORDER BY snapshot_date DESC) AS rn
-                    FROM merged) WHERE rn = 1)
-SELECT forecast_category, count(*) AS observations, count(DISTINCT m.deal_id) AS deals,
-  count(*) FILTER (WHERE o = 'won') AS won_obs, count(*) FILTER (WHERE o = 'lost') AS lost_obs,
-  CASE WHEN count(*) FILTER (WHERE o IN ('won', 'lost')) > 0 THEN
-    count(*) FILTER (WHERE o = 'won') / count(*) FILTER (WHERE o IN ('won', 'lost')) END AS win_rate
-FROM merged m LEFT JOIN outcome USING (deal_id)
-WHERE snapshot_date <= DATE '2025-03-31' AND stage IN {OPEN_LIST}
-GROUP BY forecast_category"""
+_OUTCOME = """outcome AS (
+  SELECT deal_id, CASE stage WHEN 'Closed Won' THEN 'won' WHEN 'Closed Lost' THEN 'lost' ELSE 'open' END AS o
+  FROM (SELECT deal_id, stage, row_number() OVER (PARTITION BY deal_id ORDER BY snapshot_date DESC) AS rn FROM merged)
+  WHERE rn = 1)"""
+
+_RATES = f"""rates AS (
+  SELECT forecast_category, count(*) AS observations, count(DISTINCT m.deal_id) AS deals,
+    count(*) FILTER (WHERE o = 'won') AS won_obs, count(*) FILTER (WHERE o = 'lost') AS lost_obs,
+    CASE WHEN count(*) FILTER (WHERE o IN ('won', 'lost')) > 0 THEN
+      count(*) FILTER (WHERE o = 'won') / count(*) FILTER (WHERE o IN ('won', 'lost')) END AS win_rate
+  FROM merged m LEFT JOIN outcome USING (deal_id)
+  WHERE snapshot_date <= DATE '2025-03-31' AND stage IN {OPEN_LIST}
+  GROUP BY forecast_category)"""
+
+EMPIRICAL_CATEGORY_WIN_RATES_SQL = with_ctes(MERGED, _OUTCOME, _RATES) + "SELECT * FROM rates"
+
+CALIBRATED_FORECAST_SQL = with_ctes(MERGED, _OUTCOME, _RATES) + f"""
+, book AS (SELECT forecast_category, count(*) AS open_deals, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS open_amount
+           FROM merged WHERE snapshot_date = DATE '2025-06-09' AND stage IN {OPEN_LIST} GROUP BY 1)
+SELECT b.forecast_category, b.open_deals, b.open_amount, coalesce(r.win_rate, 0.1) AS rate,
+  CAST(b.open_amount AS DOUBLE) * coalesce(r.win_rate, 0.1) AS calibrated_amount,
+  CAST(b.open_amount AS DOUBLE) * CASE b.forecast_category WHEN 'Commit' THEN 0.9 WHEN 'Best Case' THEN 0.5
+                                       WHEN 'Pipeline' THEN 0.2 ELSE 0.1 END AS fixed_weight_amount
+FROM book b LEFT JOIN rates r ON b.forecast_category IS NOT DISTINCT FROM r.forecast_category"""
