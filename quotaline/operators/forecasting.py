@@ -16,6 +16,7 @@ from quotaline import config
 from quotaline.functions import stages as st
 from quotaline.operators.history import by_deal, deal_outcomes
 from quotaline.operators.openbook import open_rows_on
+from quotaline.functions.numeric import rounded_ratio
 
 
 def empirical_category_win_rates(merged: DataFrame, cutoff) -> DataFrame:
@@ -123,3 +124,49 @@ def expected_weeks_to_close(merged: DataFrame) -> DataFrame:
         if has[i]:
             rows.append((s, float(e[i]) if sure[i] else None))
     return merged.sparkSession.createDataFrame(rows, "stage string, expected_weeks double")
+
+
+def forecast_call_history(merged: DataFrame, current: DataFrame) -> DataFrame:
+    """Every snapshot week's calls for its own calendar quarter against what that quarter finally booked.
+
+    Calls are the open rows of the week whose close date falls in the week's
+    quarter, summed by canonical category; the outcome is the won amount of
+    current deals closing in that quarter.  Both sides are aggregated before
+    they meet, so the join is between one row per week and one per quarter.
+    """
+    day = F.col("snapshot_date")
+    quarter = F.trunc(day, "quarter")
+    close = F.col("close_date")
+    in_quarter = close.isNotNull() & (F.trunc(close, "quarter") == quarter)
+    rows = merged.filter(st.is_open_canonical(F.col("stage")) & in_quarter)
+    cat = F.col("forecast_category")
+
+    def called(name):
+        return F.coalesce(F.sum(F.when(cat == name, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
+
+    calls = rows.groupBy("snapshot_date").agg(
+        F.count("*").alias("open_deals_in_quarter"),
+        called("Commit").alias("called_commit"),
+        called("Best Case").alias("called_best_case"),
+        called("Pipeline").alias("called_pipeline"),
+    )
+    weeks = merged.select("snapshot_date").distinct().withColumn("quarter_start", quarter)
+    won = (
+        current.filter((F.col("deal_stage") == st.WON) & F.col("close_date").isNotNull())
+        .groupBy(F.trunc("close_date", "quarter").alias("quarter_start"))
+        .agg(F.sum("deal_amount").alias("_won"))
+    )
+    zero = F.lit(0).cast("decimal(38,2)")
+    out = weeks.join(calls, "snapshot_date", "left").join(won, "quarter_start", "left").select(
+        "snapshot_date", "quarter_start",
+        F.coalesce("open_deals_in_quarter", F.lit(0)).cast("long").alias("open_deals_in_quarter"),
+        F.coalesce("called_commit", zero).alias("called_commit"),
+        F.coalesce("called_best_case", zero).alias("called_best_case"),
+        F.coalesce("called_pipeline", zero).alias("called_pipeline"),
+        F.coalesce("_won", zero).cast("decimal(38,2)").alias("won_in_quarter"),
+    )
+    return out.withColumn(
+        "commit_coverage_pct", rounded_ratio(F.col("won_in_quarter"), F.col("called_commit"))
+    ).withColumn(
+        "realistic_gap", (F.col("won_in_quarter") - F.col("called_commit") - F.col("called_best_case")).cast("decimal(38,2)")
+    )

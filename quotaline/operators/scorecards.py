@@ -125,3 +125,44 @@ def forecast_accuracy(merged: DataFrame, current: DataFrame, call_date, period=c
         _zero(F.col("_conv")).cast(CENTS_SUM).alias("commit_converted"),
         rounded_ratio(_zero(F.col("_won")), commit).alias("accuracy_pct"),
     )
+
+
+def segment_quota_coverage(owners_now: DataFrame, merged: DataFrame, current: DataFrame, targets: DataFrame,
+                           year: int, quarter: int, bounds, latest=config.LATEST,
+                           max_target=config.MAX_TARGET) -> DataFrame:
+    """Per sales segment: open and won amount closing in a quarter against the segment's summed quota.
+
+    Reps are the current owner rows; a deal counts for the segment of its
+    owner.  Open rows are weighted with the fixed category weights, rounded
+    per row.  Deal amounts are summed per owner first, then joined to the reps.
+    """
+    from quotaline.operators.openbook import weighted
+
+    in_q = st.in_range(F.col("close_date"), bounds)
+    wp = st.category_weight(F.col("forecast_category"))
+    book = open_rows_on(merged, latest).filter(in_q).groupBy("owner_id").agg(
+        F.sum("amount").alias("_open"), F.sum(weighted(F.col("amount"), wp)).alias("_weighted"),
+        F.count("*").alias("_deals"),
+    )
+    won = current.filter((F.col("deal_stage") == st.WON) & in_q).groupBy("owner_id").agg(
+        F.sum("deal_amount").alias("_won")
+    )
+    quota = rep_quarter_targets(targets).filter(
+        (F.col("fiscal_year") == year) & (F.col("fiscal_quarter") == quarter)
+    ).select("owner_id", F.col("target_amount").alias("_quota"))
+    reps = owners_now.select("owner_id", F.col("segment").alias("sales_segment"))
+    j = reps.join(book, "owner_id", "left").join(won, "owner_id", "left").join(quota, "owner_id", "left")
+    out = j.groupBy("sales_segment").agg(
+        F.count("*").alias("reps"),
+        F.count("_quota").alias("reps_with_quota"),
+        F.count_if(F.col("_quota") > F.lit(max_target)).alias("unrealistic_quota_reps"),
+        _zero(F.sum("_deals")).cast("long").alias("open_deals"),
+        _zero(F.sum("_open")).cast(CENTS_SUM).alias("open_amount"),
+        _zero(F.sum("_weighted")).cast("decimal(38,0)").alias("weighted_open_amount"),
+        _zero(F.sum("_won")).cast(CENTS_SUM).alias("won_amount"),
+        F.sum("_quota").cast(CENTS_SUM).alias("quota_amount"),
+    )
+    return out.withColumn(
+        "coverage_ratio",
+        rounded_ratio(F.col("open_amount") + F.col("won_amount"), F.col("quota_amount"), factor=1, digits=2),
+    )

@@ -12,7 +12,7 @@ from quotaline.operators import history, scorecards
 from quotaline.plans import inputs
 from quotaline.sources import lake
 from quotaline.plans.sql_common import (
-    CURRENT, OWNERS_CURRENT, STG_DEALS, STG_OWNERS, MERGED, OPEN_LIST, ratio_sql, with_ctes,
+    CURRENT, OWNERS_CURRENT, STG_DEALS, STG_OWNERS, MERGED, OPEN_LIST, ratio_sql, weight_sql, with_ctes,
 )
 
 GOLD = "gold"
@@ -348,3 +348,30 @@ SELECT manager, count(*) AS reps, count(*) FILTER (WHERE is_active) AS active_re
   CAST(coalesce(sum(w.a), 0) AS DECIMAL(38,2)) AS won_revenue_period
 FROM oc LEFT JOIN b ON oc.owner_id = b.owner_id LEFT JOIN w ON oc.owner_id = w.owner_id
 GROUP BY manager"""
+
+
+def segment_quota_coverage(spark: SparkSession, data_dir: str, year: int = 2025, quarter: int = 2,
+                           bounds=config.NEXT_PERIOD, latest=config.LATEST) -> DataFrame:
+    """Per sales segment, open plus won amount closing in the quarter against the segment's quota."""
+    return scorecards.segment_quota_coverage(
+        inputs.current_owners(spark, data_dir), inputs.merged_snapshots(spark, data_dir),
+        inputs.current_deals(spark, data_dir), inputs.raw(spark, data_dir).targets, year, quarter, bounds, latest,
+    )
+
+
+SEGMENT_QUOTA_COVERAGE_SQL = with_ctes(CURRENT, MERGED, OWNERS_CURRENT, _REP_QUARTER_TARGETS) + f"""
+, b AS (SELECT owner_id, sum(amount) AS a, sum(round(amount * {weight_sql('forecast_category')}, 0)) AS wa, count(*) AS n
+        FROM merged WHERE snapshot_date = DATE '2025-06-09' AND stage IN {OPEN_LIST}
+          AND close_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' GROUP BY 1)
+, w AS (SELECT owner_id, sum(deal_amount) AS a FROM cur WHERE deal_stage = 'Closed Won'
+          AND close_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' GROUP BY 1)
+, q AS (SELECT owner_id, target_amount AS quota FROM tq WHERE fiscal_year = 2025 AND fiscal_quarter = 2)
+SELECT segment AS sales_segment, count(*) AS reps, count(quota) AS reps_with_quota,
+  count(*) FILTER (WHERE quota > 1000000) AS unrealistic_quota_reps,
+  CAST(coalesce(sum(b.n), 0) AS BIGINT) AS open_deals, CAST(coalesce(sum(b.a), 0) AS DECIMAL(38,2)) AS open_amount,
+  CAST(coalesce(sum(b.wa), 0) AS DECIMAL(38,0)) AS weighted_open_amount,
+  CAST(coalesce(sum(w.a), 0) AS DECIMAL(38,2)) AS won_amount, CAST(sum(quota) AS DECIMAL(38,2)) AS quota_amount,
+  {ratio_sql('coalesce(sum(b.a), 0) + coalesce(sum(w.a), 0)', 'sum(quota)', 1, 2)} AS coverage_ratio
+FROM oc LEFT JOIN b ON oc.owner_id = b.owner_id LEFT JOIN w ON oc.owner_id = w.owner_id
+LEFT JOIN q ON oc.owner_id = q.owner_id
+GROUP BY segment"""

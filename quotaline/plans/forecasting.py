@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotaline import config
 from quotaline.operators import forecasting as ops
 from quotaline.plans import inputs
-from quotaline.plans.sql_common import MERGED, OPEN_LIST, with_ctes
+from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, ratio_sql, with_ctes
 
 
 def empirical_category_win_rates(spark: SparkSession, data_dir: str, cutoff=dt.date(2025, 3, 31)) -> DataFrame:
@@ -57,3 +57,27 @@ SELECT b.forecast_category, b.open_deals, b.open_amount, coalesce(r.win_rate, 0.
   CAST(b.open_amount AS DOUBLE) * CASE b.forecast_category WHEN 'Commit' THEN 0.9 WHEN 'Best Case' THEN 0.5
                                        WHEN 'Pipeline' THEN 0.2 ELSE 0.1 END AS fixed_weight_amount
 FROM book b LEFT JOIN rates r ON b.forecast_category IS NOT DISTINCT FROM r.forecast_category"""
+
+
+def forecast_call_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's Commit, Best Case and Pipeline calls for its quarter against that quarter's bookings."""
+    return ops.forecast_call_history(inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir))
+
+
+FORECAST_CALL_HISTORY_SQL = with_ctes(MERGED, CURRENT) + f"""
+, weeks AS (SELECT DISTINCT snapshot_date, CAST(date_trunc('quarter', snapshot_date) AS DATE) AS quarter_start FROM merged)
+, calls AS (SELECT snapshot_date, count(*) AS n,
+              coalesce(sum(amount) FILTER (WHERE forecast_category = 'Commit'), 0) AS cc,
+              coalesce(sum(amount) FILTER (WHERE forecast_category = 'Best Case'), 0) AS cb,
+              coalesce(sum(amount) FILTER (WHERE forecast_category = 'Pipeline'), 0) AS cp
+            FROM merged WHERE stage IN {OPEN_LIST} AND close_date IS NOT NULL
+              AND date_trunc('quarter', close_date) = date_trunc('quarter', snapshot_date)
+            GROUP BY 1)
+, won AS (SELECT CAST(date_trunc('quarter', close_date) AS DATE) AS quarter_start, sum(deal_amount) AS w
+          FROM cur WHERE deal_stage = 'Closed Won' AND close_date IS NOT NULL GROUP BY 1)
+SELECT weeks.snapshot_date, weeks.quarter_start, CAST(coalesce(n, 0) AS BIGINT) AS open_deals_in_quarter,
+  CAST(coalesce(cc, 0) AS DECIMAL(38,2)) AS called_commit, CAST(coalesce(cb, 0) AS DECIMAL(38,2)) AS called_best_case,
+  CAST(coalesce(cp, 0) AS DECIMAL(38,2)) AS called_pipeline, CAST(coalesce(w, 0) AS DECIMAL(38,2)) AS won_in_quarter,
+  {ratio_sql('coalesce(w, 0)', 'coalesce(cc, 0)')} AS commit_coverage_pct,
+  CAST(coalesce(w, 0) - coalesce(cc, 0) - coalesce(cb, 0) AS DECIMAL(38,2)) AS realistic_gap
+FROM weeks LEFT JOIN calls USING (snapshot_date) LEFT JOIN won USING (quarter_start)"""
