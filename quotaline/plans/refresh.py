@@ -17,41 +17,39 @@ from quotaline.sources.exports import EXPORT_NAMES, read_export
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 
-def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Store the four exports unchanged as bronze tables and report rows read and written.
 
     Columns are bound by name; a missing declared column fails before anything is written.
     """
     frames = {n: read_export(spark, data_dir, n, fmt) for n in EXPORT_NAMES}
-    rows = []
-    for name, df in frames.items():
-        stored = lake.replace_table(df, BRONZE, name)
-        rows.append((name, df.count(), stored.count()))
+    stored = lake.replace_tables({n: (df, {}) for n, df in frames.items()}, BRONZE, parallelism)
+    rows = [(name, frames[name].count(), stored[name].count()) for name in EXPORT_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def build_silver(spark: SparkSession, deal_buckets: int = config.DEAL_BUCKETS) -> dict[str, DataFrame]:
+def build_silver(spark: SparkSession, deal_buckets: int = config.DEAL_BUCKETS, parallelism: int = 4) -> dict[str, DataFrame]:
     """Clean the bronze tables into the four silver tables (default parameters).
 
     The deal table is stored bucketed on deal_id so the gold joins of weekly
-    snapshots to deals do not shuffle it.
+    snapshots to deals do not shuffle it; the snapshot table is partitioned by week.
     """
     def read(name):
         return lake.read_table(spark, BRONZE, name)
 
-    return {
-        "stg_owners": lake.replace_table(cleaning.clean_owners(read("owners")), SILVER, "stg_owners"),
-        "stg_deals_meta": lake.replace_table(
-            cleaning.clean_deals(read("deals_meta")), SILVER, "stg_deals_meta", bucket_by=("deal_id", deal_buckets)
-        ),
-        "stg_deals_snapshot": lake.replace_table(
-            cleaning.clean_snapshots(read("deals_snapshot")), SILVER, "stg_deals_snapshot", ["snapshot_date"]
-        ),
-        "stg_targets": lake.replace_table(cleaning.clean_targets(read("targets")), SILVER, "stg_targets"),
-    }
+    return lake.replace_tables(
+        {
+            "stg_owners": (cleaning.clean_owners(read("owners")), {}),
+            "stg_deals_meta": (cleaning.clean_deals(read("deals_meta")), {"bucket_by": ("deal_id", deal_buckets)}),
+            "stg_deals_snapshot": (cleaning.clean_snapshots(read("deals_snapshot")), {"partition_by": ["snapshot_date"]}),
+            "stg_targets": (cleaning.clean_targets(read("targets")), {}),
+        },
+        SILVER,
+        parallelism,
+    )
 
 
-def build_gold(spark: SparkSession) -> dict[str, DataFrame]:
+def build_gold(spark: SparkSession, parallelism: int = 4) -> dict[str, DataFrame]:
     """The eight gold reports, read from the stored silver tables only."""
     owners = lake.read_table(spark, SILVER, "stg_owners")
     deals = lake.read_table(spark, SILVER, "stg_deals_meta")
@@ -69,18 +67,19 @@ def build_gold(spark: SparkSession) -> dict[str, DataFrame]:
         "open_book_by_category": openbook.open_book_by_category(scored),
         "open_book_by_rep": openbook.open_book_by_rep(scored),
     }
-    return {name: lake.replace_table(df, GOLD, name) for name, df in reports.items()}
+    return lake.replace_tables({name: (df, {}) for name, df in reports.items()}, GOLD, parallelism)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Reload bronze, rebuild silver then gold, run the declared checks; rows stored per table.
 
-    The check results are stored in ``audit.data_tests``; failing checks are
-    reported there, never raised.
+    Layers are built in order; the tables inside a layer are written
+    ``parallelism`` at a time.  The check results are stored in
+    ``audit.data_tests``; failing checks are reported there, never raised.
     """
-    ingest_raw_exports(spark, data_dir, fmt)
-    silver = build_silver(spark)
-    gold = build_gold(spark)
+    ingest_raw_exports(spark, data_dir, fmt, parallelism)
+    silver = build_silver(spark, parallelism=parallelism)
+    gold = build_gold(spark, parallelism)
     tables = {(BRONZE, n): lake.read_table(spark, BRONZE, n) for n in EXPORT_NAMES}
     tables.update({(SILVER, n): df for n, df in silver.items()})
     tables.update({(GOLD, n): df for n, df in gold.items()})

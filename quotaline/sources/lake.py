@@ -8,6 +8,7 @@ layer table, so re-running a build leaves the same tables.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,3 +118,26 @@ def overwrite_partitions(df: DataFrame, full_name: str) -> None:
         df.select(*spark.table(full_name).columns).write.insertInto(full_name, overwrite=True)
     finally:
         spark.conf.set(key, before)
+
+
+def replace_tables(
+    tables: dict[str, tuple[DataFrame, dict]], layer: str | None, parallelism: int = 4
+) -> dict[str, DataFrame]:
+    """Replace several independent tables of one layer, submitting their write jobs concurrently.
+
+    ``tables`` maps a table name to ``(df, replace_table keyword arguments)``.
+    Spark runs jobs from separate threads side by side, so small writes fill
+    executors that one job alone would leave idle.  Each table is still
+    replaced whole; after a failure a re-run replaces them all again.
+    """
+    if not tables:
+        return {}
+    spark = next(iter(tables.values()))[0].sparkSession
+    ensure_layer(spark, layer)
+
+    def write(item):
+        name, (df, kwargs) = item
+        return name, replace_table(df, layer, name, **kwargs)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(write, tables.items()))
