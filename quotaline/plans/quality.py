@@ -157,20 +157,22 @@ def _quarantine_rules(ex) -> list[tuple[str, DataFrame, dict]]:
     ]
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str, layer: str = "silver") -> DataFrame:
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str, layer: str = "silver", parallelism: int = 4) -> DataFrame:
     """Validate the exports, store failing rows with their reasons and valid rows apart; count per rule.
 
     Failing rows go to ``<layer>.quarantine_<table>`` (one row per broken rule)
-    and the rows breaking no rule to ``<layer>.valid_<table>``, unchanged.
+    and the rows breaking no rule to ``<layer>.valid_<table>``, unchanged.  The
+    eight tables are written concurrently.
     """
     ex = inputs.raw(spark, data_dir)
+    outputs = {}
     counts = []
     for table, df, rules in _quarantine_rules(ex):
-        bad = quality.rules_violations(df, table, rules)
-        lake.replace_table(bad, layer, f"quarantine_{table}")
-        clean = df.filter(~reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules.values()]))
-        lake.replace_table(clean, layer, f"valid_{table}")
+        broken = reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules.values()])
+        outputs[f"quarantine_{table}"] = (quality.rules_violations(df, table, rules), {})
+        outputs[f"valid_{table}"] = (df.filter(~broken), {})
         counts.append(quality.count_rule_failures(df, table, rules))
+    lake.replace_tables(outputs, layer, parallelism)
     return reduce(DataFrame.unionByName, counts)
 
 
