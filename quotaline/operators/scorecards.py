@@ -10,7 +10,7 @@ from quotaline.functions import stages as st
 from quotaline.functions.dates import days_between
 from quotaline.functions.numeric import rounded_ratio
 from quotaline.operators.bookings import rep_quarter_targets
-from quotaline.operators.openbook import open_rows_on
+from quotaline.operators.openbook import open_rows_on, weighted
 
 CENTS_SUM = "decimal(38,2)"
 
@@ -136,8 +136,6 @@ def segment_quota_coverage(owners_now: DataFrame, merged: DataFrame, current: Da
     owner.  Open rows are weighted with the fixed category weights, rounded
     per row.  Deal amounts are summed per owner first, then joined to the reps.
     """
-    from quotaline.operators.openbook import weighted
-
     in_q = st.in_range(F.col("close_date"), bounds)
     wp = st.category_weight(F.col("forecast_category"))
     book = open_rows_on(merged, latest).filter(in_q).groupBy("owner_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotaline import config
 from quotaline.functions import stages as st
-from quotaline.operators import merge, quality
+from quotaline.operators import bookings, history, merge, quality
 from quotaline.plans import inputs
 from quotaline.sources import lake
 from quotaline.sources.exports import DECLARED_COLUMNS, EXPORT_NAMES
@@ -108,8 +108,6 @@ def run_declared_tests(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
 
 def build_layers(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], DataFrame]:
     """The bronze, silver and gold tables of a full refresh as lazy DataFrames (nothing stored)."""
-    from quotaline.operators import bookings, history
-
     ex = inputs.raw(spark, data_dir)
     s = inputs.silver_from(ex)
     return {

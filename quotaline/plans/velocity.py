@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotaline import config
 from quotaline.operators import history as ops
 from quotaline.plans import inputs
+from quotaline.plans.history_store import rebuild_history
 from quotaline.sources import lake
 from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, STG_SNAPSHOT, ratio_sql, with_ctes
 
@@ -84,9 +85,7 @@ def as_of_deal_state(spark: SparkSession, data_dir: str, as_of_date=dt.date(2025
 
 
 def deal_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change-only deal history; stored as silver.deal_history (see ``plans.history_store``)."""
-    from quotaline.plans.history_store import rebuild_history
-
+    """Change-only deal history, rebuilt and stored as silver.deal_history (see ``plans.history_store``)."""
     return rebuild_history(inputs.merged_snapshots(spark, data_dir))
 
 
