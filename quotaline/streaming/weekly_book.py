@@ -56,6 +56,11 @@ def weekly_book(groups: DataFrame) -> DataFrame:
     )
 
 
+def late_rows_table(source: str, allowed_lateness_days: int = 14) -> str:
+    """The quarantine table of rows that arrived too late for the weekly book of ``source``."""
+    return lake.table_name(LAYER, f"weekly_book_late_rows_{allowed_lateness_days}_{lake.source_tag(source)}")
+
+
 def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int = 14,
                     max_files_per_trigger: int | None = None, state_retention_days: int | None = None) -> DataFrame:
     tag = lake.source_tag(source)
@@ -86,7 +91,17 @@ def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int
         .trigger(availableNow=True)
         .start()
     )
+    # Late rows themselves are appended to a quarantine table; the file sink's
+    # commit log makes each micro-batch land exactly once.
+    late_rows = rows.filter(F.col("late")).drop("late", "snapshot_ts")
+    quarantine = (
+        late_rows.writeStream.outputMode("append")
+        .option("checkpointLocation", stream_checkpoint(spark, f"weekly_book_late_{allowed_lateness_days}", source, stream_id))
+        .trigger(availableNow=True)
+        .toTable(late_rows_table(source, allowed_lateness_days))
+    )
     run_until_caught_up(query)
+    run_until_caught_up(quarantine)
     stored = spark.table(lake.table_name(LAYER, table))
     reduced = stored.groupBy("snapshot_date", "deal_id", "late").agg(F.max("s").alias("s"), F.max("n").alias("n"))
     return weekly_book(reduced)

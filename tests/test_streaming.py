@@ -83,4 +83,6 @@ def test_weekly_book_stream_in_batches_and_restart(spark, feed):
     assert support.norm_rows(got.collect()) == support.norm_rows(expected)
     again = weekly_book.run_weekly_book(spark, feed, max_files_per_trigger=2)
     assert support.norm_rows(again.collect()) == support.norm_rows(expected)
-    assert got.agg(F.sum("late_rows")).first()[0] > 0
+    late = got.agg(F.sum("late_rows")).first()[0]
+    assert late > 0
+    assert spark.table(weekly_book.late_rows_table(feed)).count() == late
