@@ -309,3 +309,39 @@ def sales_cycle_percentiles(current: DataFrame, accuracy: int = 10000) -> DataFr
         "deal_type", "outcome", "closed_deals",
         F.col("_q")[0].cast("long").alias("p50_days"), F.col("_q")[1].cast("long").alias("p90_days"),
     )
+
+
+LATER_STAGES = st.STAGES[1:]
+
+
+def stage_conversion_time(merged: DataFrame, current: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Weeks from a deal's first Prospecting week to its first week in each later stage, per account size.
+
+    Only deals seen in Prospecting count, and only stages first reached on or
+    after that week.  Means, maxima and counts are exact; medians and 90th
+    percentiles come from ``percentile_approx`` so no group's values are
+    gathered in one place.
+    """
+    first = (
+        merged.filter(F.col("stage").isin(*st.STAGES))
+        .groupBy("deal_id", "stage")
+        .agg(F.min("snapshot_date").alias("first_week"))
+    )
+    start = first.filter(F.col("stage") == st.STAGES[0]).select("deal_id", F.col("first_week").alias("start"))
+    sizes = current.select("deal_id", F.coalesce("account_size", F.lit("Unknown")).alias("account_size"))
+    days = F.datediff("first_week", "start")
+    reached = (
+        first.filter(F.col("stage").isin(*LATER_STAGES))
+        .join(start, "deal_id")
+        .filter(days >= 0)
+        .join(sizes, "deal_id", "left")
+        .select(F.coalesce("account_size", F.lit("Unknown")).alias("account_size"), "stage", days.alias("days"))
+    )
+    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
+    return reached.groupBy("account_size", "stage").agg(
+        F.count("*").alias("deals"),
+        rounded_ratio(F.sum("days"), F.count("*") * 7, factor=1, digits=1).alias("avg_weeks"),
+        (q[0] / 7.0).alias("p50_weeks"),
+        (q[1] / 7.0).alias("p90_weeks"),
+        (F.max("days") / 7.0).alias("max_weeks"),
+    )

@@ -230,3 +230,8 @@ FROM (SELECT snapshot_date,
         floor((epoch(loaded_at) - epoch(CAST(snapshot_date AS TIMESTAMP))) / 86400) AS d
       FROM deals_snapshot WHERE snapshot_date IS NOT NULL)
 GROUP BY snapshot_date"""
+
+
+def stage_conversion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks from first Prospecting week to each later stage, per account size."""
+    return ops.stage_conversion_time(inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir))

@@ -76,3 +76,25 @@ def test_column_profile_within_five_percent(spark):
         ).fetchall()[0]
         assert (r.row_count, r.nulls) == (n, nulls), r
         assert abs(r.approx_distinct - distinct) <= 0.05 * distinct, r
+
+
+def test_stage_conversion_time_against_brute_force(spark):
+    sf = support.data_dir("sf0.01")
+    got = {(r.account_size, r.stage): r for r in velocity.stage_conversion_time(spark, sf).collect()}
+    sql = with_ctes(MERGED, CURRENT) + """
+      , f AS (SELECT deal_id, stage, min(snapshot_date) AS w FROM merged
+              WHERE stage IN ('Prospecting', 'Qualification', 'Proposal', 'Negotiation', 'Closed Won', 'Closed Lost')
+              GROUP BY ALL)
+      , s AS (SELECT deal_id, w AS start FROM f WHERE stage = 'Prospecting')
+      SELECT coalesce(c.account_size, 'Unknown') AS size, f.stage, list(date_diff('day', s.start, f.w) ORDER BY date_diff('day', s.start, f.w))
+      FROM f JOIN s USING (deal_id) LEFT JOIN cur c USING (deal_id)
+      WHERE f.stage <> 'Prospecting' AND f.w >= s.start GROUP BY ALL"""
+    exact = {(r[0], r[1]): r[2] for r in support.duck(sf).sql(sql).fetchall()}
+    assert set(got) == set(exact)
+    for key, days in exact.items():
+        r = got[key]
+        assert r.deals == len(days)
+        assert r.max_weeks == max(days) / 7.0
+        mean = sum(days) / len(days) / 7.0
+        assert abs(r.avg_weeks - mean) <= 0.05 + 1e-9
+        assert _rank_ok(round(r.p50_weeks * 7), days, 0.5) and _rank_ok(round(r.p90_weeks * 7), days, 0.9)
