@@ -13,7 +13,7 @@ from quotaline.operators import bookings, history, merge, quality
 from quotaline.plans import inputs
 from quotaline.sources import lake
 from quotaline.sources.exports import DECLARED_COLUMNS, EXPORT_NAMES
-from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, with_ctes
+from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, STG_DEALS, STG_OWNERS, STG_SNAPSHOT, with_ctes
 
 # Natural key of each raw export.
 NATURAL_KEYS = {
@@ -325,3 +325,36 @@ QUARANTINE_INVALID_ROWS_SQL = "\nUNION ALL\n".join(
         ("targets", "null_amount", "target_amount IS NULL"),
     ]
 )
+
+# Relations the declared checks read: bronze tables are the exports themselves.
+_CHECKED_RELATIONS = {
+    ("bronze", "owners"): "owners",
+    ("bronze", "deals_meta"): "deals_meta",
+    ("bronze", "deals_snapshot"): "deals_snapshot",
+    ("silver", "stg_owners"): "stg_owners",
+    ("silver", "stg_deals_meta"): "stg_deals_meta",
+    ("silver", "stg_deals_snapshot"): "stg_deals_snapshot",
+    ("silver", "stg_targets"): "stg_targets",
+    ("gold", "period_bookings"): "period_bookings",
+    ("gold", "deal_velocity"): "deal_velocity",
+}
+
+
+def _declared_check_sql(layer: str, table: str, column: str, check: str) -> str:
+    rel = _CHECKED_RELATIONS[(layer, table)]
+    head = f"SELECT '{layer}' AS layer, '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name"
+    if check == "not_null":
+        n = f"count(*) FILTER (WHERE {column} IS NULL)"
+        return f"{head}, {n} AS failures, {n} = 0 AS passed FROM {rel}"
+    return (f"{head}, count(*) AS failures, count(*) = 0 AS passed "
+            f"FROM (SELECT {column} FROM {rel} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+
+
+DATA_TESTS_SQL = with_ctes(
+    STG_OWNERS, STG_DEALS, STG_SNAPSHOT,
+    "stg_targets AS (SELECT owner_id FROM targets WHERE owner_id IS NOT NULL)",
+    """period_bookings AS (SELECT d.deal_id FROM stg_deals_meta d LEFT JOIN stg_owners o ON d.owner_id = o.owner_id
+                         WHERE d.close_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31')""",
+    """deal_velocity AS (SELECT stage FROM stg_deals_snapshot
+                       WHERE stage IS NOT NULL AND stage NOT IN ('Closed Won', 'Closed Lost') GROUP BY stage)""",
+) + "\nUNION ALL\n".join(_declared_check_sql(*t) for t in DECLARED_TESTS)
