@@ -382,3 +382,24 @@ def target_growth_anomalies(
             "growth",
         )
     )
+
+
+def quota_amendments(targets: DataFrame) -> DataFrame:
+    """Rep-quarters whose target rows disagree on the amount: rows, distinct amounts, smallest, largest, spread.
+
+    The largest amount is the one the other reports treat as the quota; the
+    spread is (largest - smallest) / smallest in percent.
+    """
+    year, qtr = parse_quarter(F.col("quarter"))
+    rows = targets.filter(F.col("owner_id").isNotNull() & F.col("quarter").isNotNull()).select(
+        "owner_id", year.alias("fiscal_year"), qtr.alias("fiscal_quarter"), "target_amount"
+    )
+    out = rows.groupBy("owner_id", "fiscal_year", "fiscal_quarter").agg(
+        F.count("*").alias("target_rows"),
+        F.countDistinct("target_amount").alias("distinct_amounts"),
+        F.min("target_amount").alias("min_amount"),
+        F.max("target_amount").alias("max_amount"),
+    ).filter(F.col("distinct_amounts") > 1)
+    return out.withColumn(
+        "spread_pct", rounded_ratio(F.col("max_amount") - F.col("min_amount"), F.col("min_amount"))
+    )

@@ -375,3 +375,18 @@ SELECT segment AS sales_segment, count(*) AS reps, count(quota) AS reps_with_quo
 FROM oc LEFT JOIN b ON oc.owner_id = b.owner_id LEFT JOIN w ON oc.owner_id = w.owner_id
 LEFT JOIN q ON oc.owner_id = q.owner_id
 GROUP BY segment"""
+
+
+def quota_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rep-quarters with conflicting quota rows, and how far apart the amounts are."""
+    return ops.quota_amendments(inputs.raw(spark, data_dir).targets)
+
+
+QUOTA_AMENDMENTS_SQL = f"""
+SELECT owner_id, CAST(split_part(quarter, ' ', 1) AS BIGINT) AS fiscal_year,
+  CAST(replace(split_part(quarter, ' ', 2), 'Q', '') AS BIGINT) AS fiscal_quarter,
+  count(*) AS target_rows, count(DISTINCT target_amount) AS distinct_amounts,
+  min(target_amount) AS min_amount, max(target_amount) AS max_amount,
+  {ratio_sql('max(target_amount) - min(target_amount)', 'min(target_amount)')} AS spread_pct
+FROM targets WHERE owner_id IS NOT NULL AND quarter IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT target_amount) > 1"""
