@@ -26,16 +26,26 @@ BOOK_COLUMNS = [
 ]
 
 
-def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame, latest=None) -> DataFrame:
+def on_week(df: DataFrame, day) -> DataFrame:
+    """Rows of snapshot week ``day``; ``None`` means the newest week in the whole table.
+
+    The newest week is found with a one-row aggregate joined on the date, so
+    the plan stays lazy (a stored table partitioned by week is pruned at run
+    time) and it is never each deal's own latest row.
+    """
+    if day is not None:
+        return df.filter(F.col("snapshot_date") == F.lit(day))
+    newest = df.agg(F.max("snapshot_date").alias("snapshot_date"))
+    return df.join(newest, "snapshot_date")
+
+
+def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame, latest=config.LATEST) -> DataFrame:
     """Open rows of the latest snapshot week with account attributes and the week's rep.
 
     Stage, amount, category, close date and owner come from the snapshot.
-    Every match multiplies rows.  When ``latest`` is given it overrides the
-    cleaned table's latest-week flag with that date.
+    Every match multiplies rows.  ``latest=None`` takes the newest week present.
     """
-    week = F.col("is_latest_snapshot") if latest is None else (F.col("snapshot_date") == F.lit(latest))
-    # The latest-week flag is true exactly on that date, so both forms select the same rows.
-    book = snap.filter(week & F.col("is_open")).select(
+    book = on_week(snap, latest).filter(F.col("is_open")).select(
         "deal_id", "owner_id", "stage", "forecast_category", "amount", "close_date"
     )
     accounts = deals.select(
@@ -202,8 +212,8 @@ def rep_commit_summary(book: DataFrame) -> DataFrame:
 
 
 def open_rows_on(merged: DataFrame, day) -> DataFrame:
-    """Merged snapshot rows on ``day`` whose canonical stage is open."""
-    return merged.filter((F.col("snapshot_date") == F.lit(day)) & st.is_open_canonical(F.col("stage")))
+    """Merged snapshot rows on ``day`` (``None``: the newest week) whose canonical stage is open."""
+    return on_week(merged, day).filter(st.is_open_canonical(F.col("stage")))
 
 
 def orphaned_open_deals(merged: DataFrame, owners_now: DataFrame, latest=config.LATEST) -> DataFrame:

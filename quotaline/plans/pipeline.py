@@ -19,8 +19,8 @@ GOLD = "gold"
 
 
 def _book(spark, data_dir, latest=config.LATEST):
-    s = inputs.silver(spark, data_dir, latest=latest)
-    return ops.open_book_deals(s.snap, s.deals, s.owners)
+    s = inputs.silver(spark, data_dir)
+    return ops.open_book_deals(s.snap, s.deals, s.owners, latest)
 
 
 def _scored(spark, data_dir, latest=config.LATEST, as_of=config.AS_OF, next_period=config.NEXT_PERIOD):
@@ -28,7 +28,7 @@ def _scored(spark, data_dir, latest=config.LATEST, as_of=config.AS_OF, next_peri
 
 
 def open_book_deals(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
-    """Open deals of the latest snapshot week with account attributes and the week's rep."""
+    """Open deals of the latest snapshot week (``None``: the newest week present) with accounts and reps."""
     return _book(spark, data_dir, latest)
 
 

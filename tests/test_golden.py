@@ -196,3 +196,14 @@ def test_future_role_end_means_inactive(spark):
     folder = fixtures.write_exports(spark, owners=fixtures.OWNERS + owners)
     row = [r for r in staging.stg_owners(spark, folder).collect() if r.owner_id == 3][0]
     assert row.is_active is False and row.tenure_days == 365
+
+
+def test_latest_none_means_newest_week_in_table(spark):
+    later = fixtures._snap(5, 1, dt.date(2025, 6, 16), "Negotiation", "Commit", "101", dt.date(2025, 6, 9))
+    folder = fixtures.write_exports(spark, snapshots=fixtures.SNAPSHOTS + [later])
+    s = inputs.silver(spark, folder)
+    newest = openbook.open_book_deals(s.snap, s.deals, s.owners, latest=None)
+    assert [(r.deal_id, r.stage) for r in newest.collect()] == [(5, "Negotiation")]
+    assert pipeline.open_book_deals(spark, folder, latest=None).count() == 1
+    assert pipeline.top_open_deals_per_rep(spark, folder, latest=None).count() == 1
+    assert pipeline.open_book_deals(spark, folder).count() == 5
