@@ -128,7 +128,7 @@ def test_empty_latest_week_gives_one_row_of_zero_counts(spark, golden):
     assert rows(openbook.open_book_by_category(openbook.score_open_book(book))) == []
 
 
-@pytest.mark.parametrize("label", ["2025", "2025 Qx", "Q1 2025"])
+@pytest.mark.parametrize("label", ["2025", "2025 Qx", "Q1 2025", "2025 Q5", "2025  Q1"])
 def test_malformed_quarter_fails(spark, label):
     folder = fixtures.write_exports(spark, targets=[(label, 1, "SMB", Decimal("1"))])
     with pytest.raises(PySparkException):
