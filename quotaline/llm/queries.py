@@ -7,18 +7,75 @@ texts that the operators return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaline.llm import (
-    decontamination, embedding_links, line_dedup, mixing, phrase_dedup, sharding, simhash,
+    decontamination, embedding_links, line_dedup, mixing, personal_data, phrase_dedup, quality, sharding, simhash, toxicity,
 )
+from quotaline.llm.learning import labelled_texts
+
+# Scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+# Labelled documents of each class that a model learns from, at most.
+TOXICITY_SAMPLE, QUALITY_SAMPLE = 2000, 4000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def held_out(doc_id: str) -> Column:
+    """Whether a document's label is kept for testing: a quarter of all ids, by their CRC-32."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Trained on the labelled documents that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return toxicity.train_toxicity(*labelled_texts(docs, labels, "toxic", TOXICITY_SAMPLE, where=~held_out("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic and the decision."""
+    scored, name = toxicity.with_toxicity(
+        read(spark, data_dir, "documents"), toxicity_model(spark, data_dir), keep=["doc_id"]
+    )
+    return _decided(scored, name, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality and the decision."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    known = labels.where(~held_out("doc_id")).agg(F.avg(F.when(F.col("quality").isin(0, 1), F.col("quality")))).first()[0]
+    sample = labelled_texts(docs, labels, "quality", QUALITY_SAMPLE, where=~held_out("doc_id"))
+    scored, name = quality.with_quality(docs, quality.train_quality(*sample, share=known), keep=["doc_id"])
+    return _decided(scored, name, GOOD_FROM)
+
+
+def _decided(scored: DataFrame, name: str, threshold: float) -> DataFrame:
+    score = F.col(name)
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the personal data found: counts by kind, a digest of what patterns find, and all spans."""
+    marked, name = personal_data.find_personal_data(read(spark, data_dir, "documents"), keep=["doc_id"])
+    sure = F.filter(name, lambda s: s["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return marked.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(joined(sure), 256).alias("base_sha256"), joined(name).alias("spans")
+    )
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, how many others of its label are nearly the same, and the group it belongs to."""
     links = embedding_links.linked_embeddings(read(spark, data_dir, "embeddings"), threshold=0.93)
