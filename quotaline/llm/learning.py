@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, longest: int = 20_000, where: Column | None = None
-) -> tuple[list[bytes], np.ndarray]:
-    """Texts and 0/1 labels of at most ``per_class`` documents of each class, on the driver.
+    docs: DataFrame, labels: DataFrame, label_col: str, most: tuple[int, int], longest: int = 20_000, where: Column | None = None
+) -> tuple[list[bytes], np.ndarray, float | None]:
+    """Texts and 0/1 labels of at most ``most`` documents of class 0 and 1, and the share of class 1 in all labels.
 
     Documents are drawn by a hash of their id.  Texts of more than ``longest``
-    characters are passed over, so the sample holds ``2 * per_class * longest``
-    characters at most.  ``where`` restricts the label rows; NULL labels and
+    characters are passed over, so the sample holds ``sum(most) * longest``
+    characters at most and fits on the driver.  ``where`` restricts the label rows; NULL labels and
     documents without text are left out.
     """
     known = labels.where(F.col(label_col).isin(0, 1) if where is None else where & F.col(label_col).isin(0, 1))
     known = known.select(F.col("doc_id").alias("labelled"), F.col(label_col).cast("int").alias("label"))
     drawn = F.xxhash64("labelled", F.lit(11))
-    sample = known.where("label = 0").orderBy(drawn).limit(per_class).unionByName(
-        known.where("label = 1").orderBy(drawn).limit(per_class)
+    sample = known.where("label = 0").orderBy(drawn).limit(most[0]).unionByName(
+        known.where("label = 1").orderBy(drawn).limit(most[1])
     )
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text").between(1, longest))
     rows = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("labelled", "text", "label").collect()
     rows.sort(key=lambda r: (r.labelled, r.text))
-    return [r.text.encode() for r in rows], np.array([r.label for r in rows], np.int64)
+    share = known.agg(F.avg("label")).first()[0]
+    return [r.text.encode() for r in rows], np.array([r.label for r in rows], np.int64), share
 
 
 def fit_probability(scores: np.ndarray, labels: np.ndarray, share: float | None = None) -> tuple[float, float]:

@@ -78,7 +78,7 @@ class QualityModel:
         return probability(self.difference(x), self.curve) if len(texts) else np.zeros(0)
 
 
-def train_quality(texts: list[bytes], labels: np.ndarray, shrink: float = 0.1, share: float | None = None) -> QualityModel:
+def train_quality(texts: list[bytes], labels: np.ndarray, share: float | None = None, shrink: float = 0.1) -> QualityModel:
     """Learn from documents marked good (1) or poor (0).
 
     ``shrink`` is the weight of the common covariance in each class's, and

@@ -17,8 +17,8 @@ from quotaline.llm.learning import labelled_texts
 
 # Scores from which a document counts as toxic, and as good.
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
-# Labelled documents of each class that a model learns from, at most.
-TOXICITY_SAMPLE, QUALITY_SAMPLE = 2000, 4000
+# Labelled documents that a model learns from, at most, of labels 0 and 1.
+TOXICITY_SAMPLE, QUALITY_SAMPLE = (2400, 1200), (4000, 4000)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,9 +47,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is of good quality and the decision."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    known = labels.where(~held_out("doc_id")).agg(F.avg(F.when(F.col("quality").isin(0, 1), F.col("quality")))).first()[0]
     sample = labelled_texts(docs, labels, "quality", QUALITY_SAMPLE, where=~held_out("doc_id"))
-    scored, name = quality.with_quality(docs, quality.train_quality(*sample, share=known), keep=["doc_id"])
+    scored, name = quality.with_quality(docs, quality.train_quality(*sample), keep=["doc_id"])
     return _decided(scored, name, GOOD_FROM)
 
 

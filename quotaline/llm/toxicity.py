@@ -10,7 +10,6 @@ sentence decides about the document.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -147,38 +146,49 @@ class ToxicityModel:
 
 def _landmarks(docs: list[np.ndarray], labels: np.ndarray, words: list[bytes], count: int) -> list[bytes]:
     """Words that mark toxic documents most, and for the rest words that mark clean ones or are common."""
-    seen = [Counter(), Counter()]
+    seen = np.zeros((2, len(words)))
     for numbers, label in zip(docs, labels):
-        seen[label].update(np.unique(numbers).tolist())
-    n = [max(1, int((labels == k).sum())) for k in (0, 1)]
-    lead = {w: c / n[1] - 3 * seen[0][w] / n[0] for w, c in seen[1].items() if len(words[w]) >= LETTERS}
-    marks = sorted(lead, key=lambda w: (-lead[w], w))[: count * 3 // 4]
-    usual = [w for w, _ in sorted(seen[0].items(), key=lambda x: (-x[1], x[0])) if len(words[w]) >= LETTERS]
-    chosen = dict.fromkeys(_pieces(words[w])[0] for w in [*marks, *usual[: count - len(marks)]])
+        seen[label, np.unique(numbers)] += 1 / (labels == label).sum()
+    seen[:, np.fromiter(map(len, words), np.int64, len(words)) < LETTERS] = 0
+    marks = np.argsort(3 * seen[0] - seen[1], kind="stable")[: count * 3 // 4]
+    usual = np.argsort(-seen[0], kind="stable")[: count - len(marks)]
+    chosen = dict.fromkeys(_pieces(words[w])[0] for w in [*marks, *usual])
     return [w for w in chosen if len(w) >= LETTERS]
 
 
-def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps over the rows inside the margin; last column is 1."""
+def _svm(x: np.ndarray, rows: np.ndarray, y: np.ndarray, weight: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Linear machine with squared hinge loss on some ``rows`` of ``x``, by Newton steps over those inside the margin.
+
+    The last column of ``x`` is 1.  Rows are taken in blocks, to copy little.
+    """
     w, ridge = start, np.eye(x.shape[1])
     ridge[-1, -1] = 1e-3
+    blocks = [slice(k, k + 20_000) for k in range(0, len(rows), 20_000)]
     for _ in range(25):
-        inside = y * (x @ w) < 1
-        a, c = x[inside], weight[inside]
-        new = np.linalg.solve((a * c[:, None]).T @ a + ridge, a.T @ (c * y[inside]))
+        left, right = ridge.copy(), np.zeros(len(w))
+        for block in blocks:
+            a = x[rows[block]]
+            inside = y[block] * (a @ w) < 1
+            a, c = a[inside], weight[block][inside]
+            left += (a * np.float32(c)[:, None]).T @ a
+            right += a.T @ (c * y[block][inside])
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
     return w
 
 
-def train_toxicity(texts: list[bytes], labels: np.ndarray, landmarks: int = 192, cost: float = 10.0) -> ToxicityModel:
+def train_toxicity(
+    texts: list[bytes], labels: np.ndarray, share: float | None = None, landmarks: int = 192, cost: float = 10.0
+) -> ToxicityModel:
     """Learn from whole documents marked toxic (1) or clean (0).
 
     A toxic document need not be toxic throughout: its sentences start with
     its label, and in later rounds only its two worst ones keep it.  Every
-    fourth document is kept apart to fit the probabilities.  Without both
-    classes the model gives every text the same score.
+    fourth document is kept apart to fit the probabilities.  ``share`` is the
+    share of toxic documents to expect, by default that of the sample.
+    Without both classes the model gives every text the same score.
     """
     empty = np.zeros(1 << 6 * LETTERS)
     if len(set(labels.tolist())) < 2:
@@ -188,34 +198,37 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, landmarks: int = 192,
     words, ends = vocabulary.new, _ends_sentence(vocabulary.new)
     fitted = np.arange(len(docs)) % 4 != 3
     marks = _landmarks([d for d, f in zip(docs, fitted) if f], labels[fitted], words, landmarks)
-    table = np.zeros((len(marks), 1 << 6 * LETTERS), np.float32)
-    for rows, code, weight in _subsequences(marks):
-        np.add.at(table, (rows, code), weight)
-    used = np.flatnonzero(table.any(axis=0))
-    place = np.full(table.shape[1], len(used), np.int32)
+    # One row per letter triple that any landmark has; all other triples share the last row, which is zero.
+    used = np.unique(np.concatenate([code for _, code, _ in _subsequences(marks)]))
+    place = np.full(len(empty), len(used), np.int32)
     place[used] = np.arange(len(used))
-    compact = np.concatenate((table[:, used].T, np.zeros((1, len(marks)), np.float32)))
+    compact = np.zeros((len(used) + 1, len(marks)), np.float32)
+    for rows, code, weight in _subsequences(marks):
+        np.add.at(compact, (place[code], rows), weight)
     values, vectors = np.linalg.eigh((compact.T @ compact).astype(np.float64))
     good = values > 1e-4 * values.max()
-    whiten = vectors[:, good] / np.sqrt(values[good])
-
-    parts = [_pieces(w) for w in words]
-    flat = [p for word in parts for p in word]
-    near = np.zeros((len(flat), len(marks)), np.float32)
-    for rows, code, weight in _subsequences(flat):
-        hit = place[code] < len(used)
-        near[rows[hit]] += compact[place[code[hit]]] * weight[hit, None].astype(np.float32)
-    first = np.cumsum([0] + [len(p) for p in parts[:-1]])
-    features = np.add.reduceat(near, first, axis=0) @ whiten.astype(np.float32)
-
-    sentences, owner = [], []
-    for k, numbers in enumerate(docs):
-        if len(numbers):
-            rows = np.add.reduceat(features[numbers], _sentence_starts(ends[numbers]), axis=0)
-            sentences.append(rows)
-            owner += [k] * len(rows)
-    owner = np.array(owner)
-    x = np.concatenate([np.concatenate(sentences), np.ones((len(owner), 1), np.float32)], axis=1)
+    whiten = (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
+
+    def features(numbers: np.ndarray) -> np.ndarray:
+        parts = [_pieces(words[n]) for n in numbers.tolist()]
+        flat = [p for word in parts for p in word]
+        near = np.zeros((len(flat), len(marks)), np.float32)
+        for rows, code, weight in _subsequences(flat):
+            hit = place[code] < len(used)
+            near[rows[hit]] += compact[place[code[hit]]] * weight[hit, None].astype(np.float32)
+        return np.add.reduceat(near, np.cumsum([0] + [len(p) for p in parts[:-1]]), axis=0) @ whiten
+
+    starts = [_sentence_starts(ends[numbers]) if len(numbers) else np.zeros(0, np.int64) for numbers in docs]
+    owner = np.repeat(np.arange(len(docs)), [len(s) for s in starts])
+    x, filled = np.ones((len(owner), whiten.shape[1] + 1), np.float32), 0
+    for at in range(0, len(docs), 50):
+        known, place_of = np.unique(np.concatenate(docs[at : at + 50]), return_inverse=True)
+        seen, done = features(known) if len(known) else None, 0
+        for numbers, begins in zip(docs[at : at + 50], starts[at : at + 50]):
+            if len(numbers):
+                own = seen[place_of[done : done + len(numbers)]]
+                x[filled : filled + len(begins), :-1] = np.add.reduceat(own, begins, axis=0)
+                filled, done = filled + len(begins), done + len(numbers)
     use = fitted[owner]
     toxic = labels[owner] == 1
     w = np.zeros(x.shape[1])
@@ -226,15 +239,16 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, landmarks: int = 192,
             begins = np.flatnonzero(np.concatenate(([True], np.diff(owner[order]) > 0)))
             rank[order] = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
             use = fitted[owner] & (~toxic | (rank < 2))
-        y = np.where(toxic, 1.0, -1.0)[use]
+        rows = np.flatnonzero(use)
+        y = np.where(toxic, 1.0, -1.0)[rows]
         balance = np.where(y > 0, (y < 0).sum() / max(1, (y > 0).sum()), 1.0) if turn == 0 else np.ones(len(y))
-        w = _svm(x[use].astype(np.float64), y, cost * balance, w)
+        w = _svm(x, rows, y, cost * balance, w)
     triples = np.zeros(1 << 6 * LETTERS)
     triples[used] = compact[:-1] @ (whiten @ w[:-1])
     model = ToxicityModel(triples, float(w[-1]), (1.0, 0.0))
     worst = np.full(len(docs), w[-1])
     np.maximum.at(worst, owner, x @ w)
-    model.curve = fit_probability(worst[~fitted], labels[~fitted])
+    model.curve = fit_probability(worst[~fitted], labels[~fitted], share)
     return model
 
 
