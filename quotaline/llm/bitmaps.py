@@ -68,11 +68,13 @@ def _segment_rows(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatc
         )
 
 
-def build_filters(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> DataFrame:
-    """Each task's filters over ``hashes`` of its rows, in segments."""
+def build_filters(
+    df: DataFrame, hasher: Callable[[], Callable[[pa.RecordBatch], np.ndarray]], bits: int
+) -> DataFrame:
+    """Each task's filters over the hashes of its rows, in segments; ``hasher`` runs once per task."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = SeenFilters(bits)
+        seen, hashes = SeenFilters(bits), hasher()
         for batch in batches:
             seen.add(hashes(batch))
         yield from seen.segments()
@@ -80,8 +82,8 @@ def build_filters(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
     return df.mapInArrow(run, PART_SCHEMA)
 
 
-def merge_filters(parts: DataFrame, bits: int, which: str) -> bytes:
-    """One merged filter (``once`` or ``twice``) of all tasks, at most ``bits / 8`` bytes on the driver.
+def merge_filters(parts: DataFrame, bits: int) -> bytes:
+    """The merged filter of hashes seen twice, ``bits / 8`` bytes on the driver.
 
     A hash seen once in each of two tasks has all its bits in both first
     filters, so their overlap joins the second filter.
@@ -97,10 +99,9 @@ def merge_filters(parts: DataFrame, bits: int, which: str) -> bytes:
                     first, second = merged[segment]
                     once, twice = first | once, second | twice | (first & once)
                 merged[segment] = once, twice
-        for segment, (once, twice) in merged.items():
-            out = once if which == "once" else twice
+        for segment, (_, twice) in merged.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([segment], pa.int32()), pa.array([out.tobytes()], pa.binary())], names=["segment", "bits"]
+                [pa.array([segment], pa.int32()), pa.array([twice.tobytes()], pa.binary())], names=["segment", "bits"]
             )
 
     whole = np.zeros(bits // 8, np.uint8)

@@ -42,7 +42,7 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = utf8(docs, id_col, text_col)
     lines = docs.select(F.sum(F.length(quoted(text_col)) - F.length(F.replace(quoted(text_col), F.lit("\n"))) + 1))
     bits = bits_for(lines.first()[0] or 0, MOST_FILTER_BITS)
-    repeated = spark.sparkContext.broadcast(merge_filters(build_filters(texts, _line_hashes, bits), bits, "twice"))
+    repeated = spark.sparkContext.broadcast(merge_filters(build_filters(texts, lambda: _line_hashes, bits), bits))
 
     def suspects():
         twice = np.frombuffer(repeated.value, np.uint8)

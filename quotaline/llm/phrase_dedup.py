@@ -5,8 +5,8 @@ document with a smaller id.  Each window is represented by an anchor, the
 smallest hash among its short word sequences, so equal windows have equal
 anchors wherever they stand:
 
-1. anchors found in one document only are dropped; the rest go into a bitmap;
-2. documents are streamed past the bitmap and give the pieces of text around
+1. a Bloom filter collects the anchors that may be in more than one document;
+2. documents are streamed past the filter and give the pieces of text around
    recurring anchors; equal pieces are merged;
 3. pieces are dealt out by anchor.  Each task confirms the windows that recur,
    compiles Aho-Corasick automata from them, a bounded number of pieces at a
@@ -33,8 +33,9 @@ from quotaline.llm.words import WordHashes, sequence_hashes, sliding_minimum
 
 # Words hashed together for an anchor, unless the window is shorter.
 ANCHOR_WORDS = 5
-# At most 2**30 bits (128 MB) of recurring anchors are broadcast; beyond it more pieces are checked, none is missed.
-MOST_ANCHOR_BITS = 1 << 30
+LETTERS_PER_ANCHOR = 32
+# At most 2**29 bits (64 MB) of recurring anchors are broadcast; beyond it more pieces are checked, none is missed.
+MOST_ANCHOR_BITS = 1 << 29
 # Pieces of text per automaton.
 PIECES = 4000
 # Anchors with more different pieces than this, such as stock phrases, are confirmed window by window instead.
@@ -104,28 +105,26 @@ def without_repeated_passages(
     def anchors():
         hashes = WordHashes()
 
-        def rows(batch: pa.RecordBatch):
+        def values(batch: pa.RecordBatch) -> np.ndarray:
             found = [np.unique(_anchors(hashes.of((t or b"").split()), window)) for t in batch.column("text").to_pylist()]
-            owners = np.repeat(batch.column("doc").to_numpy(), [len(f) for f in found])
-            values = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(values.view(np.int64))], names=["doc", "anchor"])
+            return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
-        return rows
+        return values
 
-    recurring = (
-        emit_rows(texts.select("doc", "text"), anchors, "doc long, anchor long")
-        .groupBy("anchor")
-        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .where("first < last")
-        .select("anchor")
-        .persist(StorageLevel.DISK_ONLY)
-    )
-    bits = bits_for(recurring.count(), MOST_ANCHOR_BITS)
-    parts = build_filters(recurring, lambda batch: batch.column("anchor").to_numpy().view(np.uint64), bits)
-    known = spark.sparkContext.broadcast(merge_filters(parts, bits, "once"))
-    recurring.unpersist()
+    # About one anchor for every LETTERS_PER_ANCHOR characters.
+    letters = docs.select(F.sum(F.length(text))).first()[0] or 0
+    bits = bits_for(letters // LETTERS_PER_ANCHOR, MOST_ANCHOR_BITS, per_key=8)
+    known = spark.sparkContext.broadcast(merge_filters(build_filters(texts.select("text"), anchors, bits), bits))
+
+    def pieces(with_text: bool):
+        """Every piece around a recurring anchor: where it stands and its digest, or its words."""
+        return emit_rows(
+            texts.select("doc", "version", "text"),
+            lambda: find_pieces(with_text),
+            "doc long, anchor long, digest binary, piece string" if with_text else "doc long, version long, at int, digest binary",
+        )
 
-    def pieces():
+    def find_pieces(with_text: bool):
         hashes = WordHashes()
         filter_ = np.frombuffer(known.value, np.uint8)
 
@@ -146,27 +145,20 @@ def without_repeated_passages(
                 digest += map(xxhash.xxh3_128_digest, found)
                 piece += found
             owners = pa.array(owner, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc").take(owners),
-                    batch.column("version").take(owners),
-                    pa.array(at, pa.int32()),
-                    pa.array(anchor, pa.int64()),
-                    pa.array(digest, pa.binary()),
-                    pa.array(piece, pa.binary()).cast(pa.string()),
-                ],
-                names=["doc", "version", "at", "anchor", "digest", "piece"],
-            )
+            columns = {"doc": batch.column("doc").take(owners)}
+            if with_text:
+                columns |= {"anchor": pa.array(anchor, pa.int64()), "digest": pa.array(digest, pa.binary())}
+                columns |= {"piece": pa.array(piece, pa.binary()).cast(pa.string())}
+            else:
+                columns |= {"version": batch.column("version").take(owners), "at": pa.array(at, pa.int32())}
+                columns |= {"digest": pa.array(digest, pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns)
 
         return rows
 
-    found = emit_rows(
-        texts.select("doc", "version", "text"),
-        pieces,
-        "doc long, version long, at int, anchor long, digest binary, piece string",
-    ).persist(StorageLevel.DISK_ONLY)
     distinct = (
-        found.groupBy("anchor", "digest", "piece")
+        pieces(with_text=True)
+        .groupBy("anchor", "digest", "piece")
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
         .persist(StorageLevel.DISK_ONLY)
     )
@@ -205,7 +197,7 @@ def without_repeated_passages(
         windows = windows.unionByName(_windows_one_by_one(distinct.join(crowded, "anchor", "left_semi"), window))
     repeated = F.filter("hits", lambda h: h["first"] < F.col("doc"))
     cuts = (
-        found.select("doc", "version", "at", "digest")
+        pieces(with_text=False)
         .join(windows, F.col("digest") == F.col("same"))
         .select("doc", "version", F.transform(repeated, lambda h: h["word"] + F.col("at")).alias("starts"))
         .where(F.size("starts") > 0)
