@@ -19,6 +19,8 @@ from quotaline.llm.batches import fresh_name, quoted, saved
 
 # Ranges of the ranking per source; the sums of all ranges are small, and one range is ordered exactly.
 RANGES = 1 << 16
+# Up to this many sources, their cuts (about 200 bytes each) go to every task, so that texts are not shuffled.
+MOST_BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -133,6 +135,8 @@ def mix_sources(
         .join(closing, F.col("source").eqNullSafe(F.col("with")), "left")
         .select(F.struct("source", "source_size", "target", "whole", "part", "last", "cut", "extra").alias("plan"))
     )
+    if due.count() <= MOST_BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     named_plan, mix = fresh_name(docs, "plan"), fresh_name(docs, "mix")
     rows = docs.join(plan.withColumnRenamed("plan", named_plan), source.eqNullSafe(F.col(f"{named_plan}.source")))
     rank = F.try_divide(random / (1 - random), odds(f"{named_plan}.part"))

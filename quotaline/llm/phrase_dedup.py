@@ -70,14 +70,35 @@ def _locate(pieces: list[tuple[str, int, int]], window: int) -> list[list[tuple[
     return [[(end - window + 1, low) for end, low in automaton.iter(words)] for words in coded]
 
 
+def _merged_pieces(anchors: list[int], digests: list[bytes], pieces: list[bytes], docs: list[int]) -> pa.RecordBatch:
+    """Each different piece once, with the first and last document that has it."""
+    merged: dict[bytes, list] = {}
+    for anchor, digest, piece, doc in zip(anchors, digests, pieces, docs):
+        row = merged.setdefault(digest, [anchor, digest, piece, doc, doc])
+        row[3], row[4] = min(row[3], doc), max(row[4], doc)
+    columns = list(zip(*merged.values())) or [()] * 5
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+    anchor, digest, piece, first, last = (pa.array(c, k) for c, k in zip(columns, kinds))
+    return pa.RecordBatch.from_arrays(
+        [anchor, digest, piece.cast(pa.string()), first, last], names=["anchor", "digest", "piece", "first", "last"]
+    )
+
+
+def _located_rows(rows: list[tuple]) -> pa.RecordBatch:
+    hits = pa.list_(pa.struct({"word": pa.int32(), "first": pa.int64()}))
+    kinds = {"same": pa.binary(), "hits": hits, "piece": pa.string(), "first": pa.int64(), "last": pa.int64()}
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
+
+
 def _windows_one_by_one(pieces: DataFrame, window: int) -> DataFrame:
     """What the automata give, by grouping single windows, so that no task holds all pieces of an anchor."""
     words = F.split("piece", " ")
     phrases = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda at: F.slice(words, at, window))
-    single = pieces.select("digest", "first", "last", F.posexplode(phrases).alias("word", "phrase"))
+    single = pieces.select("same", "first", "last", F.posexplode(phrases).alias("word", "phrase"))
     owners = single.groupBy("phrase").agg(F.min("first").alias("low"), F.max("last").alias("high")).where("low < high")
     hit = F.struct("word", F.col("low").alias("first"))
-    return single.join(owners, "phrase").groupBy(F.col("digest").alias("same")).agg(F.collect_list(hit).alias("hits"))
+    return single.join(owners, "phrase").groupBy("same").agg(F.collect_list(hit).alias("hits"))
 
 
 def without_repeated_passages(
@@ -117,11 +138,13 @@ def without_repeated_passages(
     known = spark.sparkContext.broadcast(merge_filters(build_filters(texts.select("text"), anchors, bits), bits))
 
     def pieces(with_text: bool):
-        """Every piece around a recurring anchor: where it stands and its digest, or its words."""
+        """The pieces around recurring anchors: where each stands and its digest, or different ones with their words."""
         return emit_rows(
             texts.select("doc", "version", "text"),
             lambda: find_pieces(with_text),
-            "doc long, anchor long, digest binary, piece string" if with_text else "doc long, version long, at int, digest binary",
+            "anchor long, digest binary, piece string, first long, last long"
+            if with_text
+            else "doc long, version long, at int, digest binary",
         )
 
     def find_pieces(with_text: bool):
@@ -144,57 +167,60 @@ def without_repeated_passages(
                 anchor += values[starts[hit]].view(np.int64).tolist()
                 digest += map(xxhash.xxh3_128_digest, found)
                 piece += found
-            owners = pa.array(owner, pa.int64())
-            columns = {"doc": batch.column("doc").take(owners)}
+            owners = batch.column("doc").take(pa.array(owner, pa.int64()))
             if with_text:
-                columns |= {"anchor": pa.array(anchor, pa.int64()), "digest": pa.array(digest, pa.binary())}
-                columns |= {"piece": pa.array(piece, pa.binary()).cast(pa.string())}
+                yield _merged_pieces(anchor, digest, piece, owners.to_pylist())
             else:
-                columns |= {"version": batch.column("version").take(owners), "at": pa.array(at, pa.int32())}
-                columns |= {"digest": pa.array(digest, pa.binary())}
-            yield pa.RecordBatch.from_pydict(columns)
+                versions = batch.column("version").take(pa.array(owner, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [owners, versions, pa.array(at, pa.int32()), pa.array(digest, pa.binary())],
+                    names=["doc", "version", "at", "digest"],
+                )
 
         return rows
 
-    distinct = (
-        pieces(with_text=True)
-        .groupBy("anchor", "digest", "piece")
-        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .persist(StorageLevel.DISK_ONLY)
-    )
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
-    if crowded.isEmpty():
-        crowded = None
-
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces arrive ordered by anchor; an automaton takes whole anchors only, so that equal windows meet."""
         held: list[tuple] = []
+        start = 0  # of the last anchor's pieces in ``held``
+        crowd = None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(held) >= PIECES and row[0] != held[-1][0]:
-                    yield located(held)
-                    held = []
+                if held and row[0] != held[-1][0]:
+                    start = len(held)
+                    if start >= PIECES:
+                        yield located(held)
+                        held, start = [], 0
                 held.append(row)
+                if row[0] == crowd or len(held) - start > CROWD:
+                    crowd = row[0]
+                    yield passed_on(held[start:])
+                    del held[start:]
         if held:
             yield located(held)
 
     def located(held: list[tuple]) -> pa.RecordBatch:
         hits = _locate([row[2:] for row in held], window)
-        rows = [(row[1], [{"word": w, "first": f} for w, f in h]) for row, h in zip(held, hits) if h]
-        kind = pa.list_(pa.struct({"word": pa.int32(), "first": pa.int64()}))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], kind)], names=["same", "hits"]
-        )
+        rows = [(row[1], [{"word": w, "first": f} for w, f in h], None, None, None) for row, h in zip(held, hits) if h]
+        return _located_rows(rows)
+
+    def passed_on(held: list[tuple]) -> pa.RecordBatch:
+        return _located_rows([(digest, None, piece, first, last) for _, digest, piece, first, last in held])
 
-    usual = distinct if crowded is None else distinct.join(crowded, "anchor", "left_anti")
+    # Pieces of a batch are merged before the shuffle, those of an anchor after it.
     windows = (
-        usual.select("anchor", "digest", "piece", "first", "last")
+        pieces(with_text=True)
         .repartition("anchor")
+        .groupBy("anchor", "digest", "piece")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .sortWithinPartitions("anchor")
-        .mapInArrow(locate, "same binary, hits array<struct<word:int,first:long>>")
+        .mapInArrow(locate, "same binary, hits array<struct<word:int,first:long>>, piece string, first long, last long")
+        .persist(StorageLevel.DISK_ONLY)
     )
-    if crowded is not None:
-        windows = windows.unionByName(_windows_one_by_one(distinct.join(crowded, "anchor", "left_semi"), window))
+    crowded = windows.where("hits IS NULL")
+    windows = windows.where("hits IS NOT NULL").select("same", "hits")
+    if not crowded.isEmpty():
+        windows = windows.unionByName(_windows_one_by_one(crowded, window))
     repeated = F.filter("hits", lambda h: h["first"] < F.col("doc"))
     cuts = (
         pieces(with_text=False)
