@@ -186,7 +186,7 @@ def train_toxicity(
 
     A toxic document need not be toxic throughout: its sentences start with
     its label, and in later rounds only its two worst ones keep it.  Every
-    fourth document is kept apart to fit the probabilities.  ``share`` is the
+    fourth document of a class is kept apart to fit the probabilities.  ``share`` is the
     share of toxic documents to expect, by default that of the sample.
     Without both classes the model gives every text the same score.
     """
@@ -196,7 +196,8 @@ def train_toxicity(
     vocabulary = Vocabulary()
     docs = [_numbered(t, vocabulary) for t in texts]
     words, ends = vocabulary.new, _ends_sentence(vocabulary.new)
-    fitted = np.arange(len(docs)) % 4 != 3
+    apart = np.concatenate([np.flatnonzero(labels == k)[3::4] for k in (0, 1)])
+    fitted = ~np.isin(np.arange(len(docs)), apart)
     marks = _landmarks([d for d, f in zip(docs, fitted) if f], labels[fitted], words, landmarks)
     # One row per letter triple that any landmark has; all other triples share the last row, which is zero.
     used = np.unique(np.concatenate([code for _, code, _ in _subsequences(marks)]))
@@ -248,7 +249,9 @@ def train_toxicity(
     model = ToxicityModel(triples, float(w[-1]), (1.0, 0.0))
     worst = np.full(len(docs), w[-1])
     np.maximum.at(worst, owner, x @ w)
-    model.curve = fit_probability(worst[~fitted], labels[~fitted], share)
+    if len(set(labels[apart].tolist())) < 2:
+        apart = np.arange(len(docs))
+    model.curve = fit_probability(worst[apart], labels[apart], share)
     return model
 
 
