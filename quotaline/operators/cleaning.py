@@ -16,7 +16,7 @@ from quotaline.functions import stages as st
 from quotaline.functions.dates import days_between
 from quotaline.functions.numeric import money
 
-QUARTER_PATTERN = r"^[0-9]+ Q[1-4]$"
+QUARTER_PATTERN = r"^0*[1-9][0-9]* Q[1-4]$"
 
 
 def clean_owners(raw: DataFrame, as_of=config.AS_OF) -> DataFrame:

@@ -3,13 +3,21 @@
 Each layer is a database in the session catalog, so tables land in the
 cluster's warehouse.  Writes replace whole tables; nothing is appended to a
 layer table, so re-running a build leaves the same tables.
+
+Every write goes to a new folder, ``<database>.db/<table>.versions/v<time>``,
+and the table is switched to it only when it is complete, so a failed write
+leaves the old table as it was.  A session whose catalog does not know a table
+(the built-in one forgets them when the application ends) finds the newest
+complete folder again.  Older folders stay until someone removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
@@ -60,16 +68,63 @@ def replace_table(
         writer = df_out.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
     else:
         writer = df.write.mode("overwrite").format("parquet")
-    writer.saveAsTable(full)
+    version = f"v{time.time_ns():020d}"
+    staged = f"{full}_{version}"
+    writer.option("path", f"{_versions_folder(spark, layer, name)}/{version}").saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {full}")
     return spark.table(full).select(*df.columns)
 
 
+def _versions_folder(spark: SparkSession, layer: str | None, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{layer_database(layer)}.db/{name}.versions"
+
+
+def stream_folder(spark: SparkSession, layer: str | None, name: str) -> str:
+    """Where a stream that appends to a table by itself keeps its files, so that later applications find them."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{layer_database(layer)}.db/streams/{name}"
+
+
+def _newest_version(spark: SparkSession, layer: str | None, name: str) -> str | None:
+    """The last completely written folder of a table."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(_versions_folder(spark, layer, name))
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    paths = [s.getPath() for s in fs.listStatus(folder)]
+    return max((p.toString() for p in paths if fs.exists(hadoop.Path(p, "_SUCCESS"))), default=None)
+
+
 def read_table(spark: SparkSession, layer: str | None, name: str) -> DataFrame:
+    table_exists(spark, layer, name)
     return spark.table(table_name(layer, name))
 
 
 def table_exists(spark: SparkSession, layer: str | None, name: str) -> bool:
-    return spark.catalog.tableExists(table_name(layer, name))
+    """Whether the table is there; one that only the warehouse knows is entered in the catalog again."""
+    full = table_name(layer, name)
+    if spark.catalog.tableExists(full):
+        return True
+    path = _newest_version(spark, layer, name)
+    if path is None:
+        return False
+    ensure_layer(spark, layer)
+    try:
+        spark.catalog.createTable(full, path=path, source="parquet")
+    except AnalysisException as e:
+        if "UNABLE_TO_INFER_SCHEMA" in str(e):  # a partitioned table that never had a row
+            return False
+        raise
+    if any(c.isPartition for c in spark.catalog.listColumns(full)):
+        spark.catalog.recoverPartitions(full)
+    return True
+
+
+def table_version(spark: SparkSession, layer: str | None, name: str) -> str:
+    """Name of the folder that holds the table; it changes only when the table is replaced."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(layer, name)}")
+    return details.where("col_name = 'Location'").first()["data_type"].rstrip("/").rsplit("/", 1)[-1]
 
 
 def checkpoint_root(spark: SparkSession) -> str:

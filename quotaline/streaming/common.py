@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -38,23 +36,18 @@ def snapshot_source(data_dir: str) -> str:
     return export_path(data_dir, "deals_snapshot")
 
 
-STREAM_ID = "quotaline.stream_id"
-
-
 def ensure_sink(spark: SparkSession, layer: str, name: str, schema: StructType) -> str:
-    """Create the sink table of a stream when absent and return the stream id recorded on it.
+    """Create the sink table of a stream when absent and return the stream's id.
 
-    The checkpoint folder is named with this id, so a sink table and its
-    checkpoint always belong together: a new sink starts a new checkpoint
+    The id is the version of the sink table, and the checkpoint folder is
+    named with it, so both always belong together: a restarted application
+    goes on where the last one stopped, and a new sink starts a new checkpoint
     instead of resuming one whose output is gone.
     """
-    lake.ensure_layer(spark, layer)
-    full = lake.table_name(layer, name)
-    if not spark.catalog.tableExists(full):
+    if not lake.table_exists(spark, layer, name):
         empty = spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", LongType())]))
-        empty.write.format("parquet").partitionBy("batch_id").saveAsTable(full)
-        spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{STREAM_ID}' = '{uuid.uuid4().hex}')")
-    return spark.sql(f"SHOW TBLPROPERTIES {full} ('{STREAM_ID}')").first()["value"]
+        lake.replace_table(empty, layer, name, partition_by=["batch_id"])
+    return lake.table_version(spark, layer, name)
 
 
 def stream_checkpoint(spark: SparkSession, job: str, source: str, stream_id: str) -> str:

@@ -27,26 +27,23 @@ def _names(tag: str) -> dict[str, str]:
 
 
 def _store_run(df: DataFrame, name: str, run: str) -> None:
-    spark = df.sparkSession
-    full = lake.table_name(LAYER, name)
     out = df.withColumn("load_run", F.lit(run))
-    lake.ensure_layer(spark, LAYER)
-    if spark.catalog.tableExists(full):
-        lake.overwrite_partitions(out, full)
+    if lake.table_exists(df.sparkSession, LAYER, name):
+        lake.overwrite_partitions(out, lake.table_name(LAYER, name))
     else:
-        out.write.format("parquet").partitionBy("load_run").saveAsTable(full)
+        lake.replace_table(out, LAYER, name, partition_by=["load_run"])
 
 
 def high_water_mark(spark: SparkSession, tag: str):
-    log = lake.table_name(LAYER, _names(tag)["load_log"])
-    if not spark.catalog.tableExists(log):
+    log = _names(tag)["load_log"]
+    if not lake.table_exists(spark, LAYER, log):
         return None
-    return spark.table(log).agg(F.max("high_water")).first()[0]
+    return lake.read_table(spark, LAYER, log).agg(F.max("high_water")).first()[0]
 
 
 def stored_snapshots(spark: SparkSession, tag: str) -> DataFrame:
     """The merged snapshot table as stored by the incremental loads of feed ``tag``."""
-    deltas = spark.table(lake.table_name(LAYER, _names(tag)["deltas"]))
+    deltas = lake.read_table(spark, LAYER, _names(tag)["deltas"])
     return merge.merge_snapshots(deltas.select(*merge.SNAPSHOT_COLUMNS))
 
 
@@ -58,12 +55,15 @@ def load_increment(snapshots: DataFrame, tag: str) -> DataFrame:
     new = snapshots if hw is None else snapshots.filter(F.col("loaded_at") > F.lit(hw))
     top = new.agg(F.max("loaded_at").alias("hw"), F.count("*").alias("n")).first()
     if top["n"] > 0:
-        run = top["hw"].isoformat()
+        # Named by where it starts, so a retry replaces what a stopped run has stored, newer rows or not.
+        run = f"after {hw.isoformat()}" if hw else "first"
         _store_run(merge.snapshot_quarantine(new), names["load_quarantine"], run)
         _store_run(merge.merge_snapshots(new), names["deltas"], run)
         log = spark.createDataFrame([(top["hw"], top["n"])], "high_water timestamp, rows_read bigint")
-        lake.ensure_layer(spark, LAYER)
-        log.write.mode("append").format("parquet").saveAsTable(lake.table_name(LAYER, names["load_log"]))
+        if hw is None:
+            lake.replace_table(log, LAYER, names["load_log"])
+        else:
+            log.write.insertInto(lake.table_name(LAYER, names["load_log"]))
     return stored_snapshots(spark, tag)
 
 

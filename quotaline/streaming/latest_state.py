@@ -46,7 +46,7 @@ def _unpack(df: DataFrame) -> DataFrame:
 
 
 def upserted_state(spark: SparkSession, table: str) -> DataFrame:
-    changes = spark.table(lake.table_name(LAYER, table))
+    changes = lake.read_table(spark, LAYER, table)
     return _unpack(changes.groupBy("deal_id").agg(F.max("s").alias("s")))
 
 

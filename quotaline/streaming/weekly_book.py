@@ -97,12 +97,13 @@ def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int
     quarantine = (
         late_rows.writeStream.outputMode("append")
         .option("checkpointLocation", stream_checkpoint(spark, f"weekly_book_late_{allowed_lateness_days}", source, stream_id))
+        .option("path", lake.stream_folder(spark, LAYER, f"weekly_book_late/{stream_id}"))
         .trigger(availableNow=True)
         .toTable(late_rows_table(source, allowed_lateness_days))
     )
     run_until_caught_up(query)
     run_until_caught_up(quarantine)
-    stored = spark.table(lake.table_name(LAYER, table))
+    stored = lake.read_table(spark, LAYER, table)
     reduced = stored.groupBy("snapshot_date", "deal_id", "late").agg(F.max("s").alias("s"), F.max("n").alias("n"))
     return weekly_book(reduced)
 
