@@ -3,7 +3,9 @@
 A passage counts when ``window`` consecutive words of it also start in a
 document with a smaller id.  Each window is represented by an anchor, the
 smallest hash among its short word sequences, so equal windows have equal
-anchors wherever they stand:
+anchors wherever they stand.  Every window of a whole text that an earlier
+document has too is one that recurs, so such copies need no search; for the
+first document of each text:
 
 1. a Bloom filter collects the anchors that may be in more than one document;
 2. documents are streamed past the filter and give the pieces of text around
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 from pyspark.storagelevel import StorageLevel
 
-from quotaline.llm.batches import emit_rows, quoted, with_computed
+from quotaline.llm.batches import emit_rows, quoted, saved, with_computed
 from quotaline.llm.bitmaps import SeenFilters, bits_for, build_filters, merge_filters
 from quotaline.llm.words import WordHashes, sequence_hashes, sliding_minimum
 
@@ -40,6 +42,8 @@ MOST_ANCHOR_BITS = 1 << 29
 PIECES = 4000
 # Anchors with more different pieces than this, such as stock phrases, are confirmed window by window instead.
 CROWD = 20_000
+# Texts with copies that are broadcast, 24 bytes each; more of them are joined by a shuffle.
+MOST_BROADCAST_TEXTS = 500_000
 
 
 def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -101,6 +105,24 @@ def _windows_one_by_one(pieces: DataFrame, window: int) -> DataFrame:
     return single.join(owners, "phrase").groupBy("same").agg(F.collect_list(hit).alias("hits"))
 
 
+def _apart_from_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose text no smaller ``doc`` has, and the other rows."""
+    # Two hashes with different seeds tell texts apart; only those with copies are listed.
+    keyed = texts.withColumn("check", F.xxhash64(F.lit(1), "text"))
+    copied = saved(
+        keyed.groupBy("version", "check")
+        .agg(F.min("doc").alias("original"), F.max("doc").alias("latest"))
+        .where("original < latest")
+        .drop("latest")
+    )
+    few = copied.count() <= MOST_BROADCAST_TEXTS
+    known = keyed.join(F.broadcast(copied) if few else copied, ["version", "check"], "left")
+    if not few:  # the texts have been shuffled: do that once
+        known = known.persist(StorageLevel.DISK_ONLY)
+    later = F.coalesce(F.col("doc") > F.col("original"), F.lit(False))
+    return known.where(~later).select(*texts.columns), known.where(later).select(*texts.columns)
+
+
 def without_repeated_passages(
     docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -122,6 +144,7 @@ def without_repeated_passages(
         text.cast("binary").alias("text"),
         F.col(quoted(id_col)).isNull().alias("unnamed"),
     )
+    texts, copies = _apart_from_copies(texts)
 
     def anchors():
         hashes = WordHashes()
@@ -234,10 +257,12 @@ def without_repeated_passages(
     def cut():
         def columns(batch: pa.RecordBatch):
             texts, total, removed = [], [], []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
+            for text, starts, copy in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "copy"))):
                 words = (text or b"").split()
                 kept = words
-                if starts:
+                if copy and len(words) >= window:
+                    kept = []
+                elif starts:
                     edge = np.zeros(len(words) + 1, np.int64)
                     starts = np.unique(starts)
                     edge[starts] += 1
@@ -250,9 +275,17 @@ def without_repeated_passages(
 
         return columns
 
-    marked = texts.join(cuts, (F.col("doc") == F.col("owner")) & (F.col("version").eqNullSafe(F.col("of"))), "left")
+    marked = (
+        texts.join(cuts, (F.col("doc") == F.col("owner")) & (F.col("version") == F.col("of")), "left")
+        .select("doc", "unnamed", "text", "starts", F.lit(False).alias("copy"))
+        .unionByName(
+            copies.select(
+                "doc", "unnamed", "text", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")
+            )
+        )
+    )
     fields = [StructField("kept", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]
-    out = with_computed(marked.select("doc", "unnamed", "text", "starts"), cut, fields, keep=["doc", "unnamed"])
+    out = with_computed(marked, cut, fields, keep=["doc", "unnamed"])
     return out.select(
         F.when(~F.col("unnamed"), F.col("doc")).alias(id_col), F.col("kept").alias(text_col), "n_words", "n_removed"
     )

@@ -4,9 +4,10 @@ from quotaline.llm import phrase_dedup
 from tests.llm.rows import by_id, documents, make_documents
 
 
-@pytest.mark.parametrize(("window", "crowd"), [(13, 20_000), (6, 20_000), (6, 2), (3, 1)])
-def test_matches_plain_search(spark, monkeypatch, window, crowd):
+@pytest.mark.parametrize(("window", "crowd", "broadcast"), [(13, 20_000, 100), (6, 20_000, 0), (6, 2, 100), (3, 1, 100)])
+def test_matches_plain_search(spark, monkeypatch, window, crowd, broadcast):
     monkeypatch.setattr(phrase_dedup, "CROWD", crowd)
+    monkeypatch.setattr(phrase_dedup, "MOST_BROADCAST_TEXTS", broadcast)
     monkeypatch.setattr(phrase_dedup, "PIECES", 50)
     rows = make_documents()
     got = by_id(phrase_dedup.without_repeated_passages(documents(spark, rows), window=window).collect())
