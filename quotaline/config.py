@@ -34,7 +34,7 @@ MAX_TARGET = Decimal("1000000")
 # Bookings target that the period's won revenue is compared with.
 BOOKINGS_TARGET = Decimal("1160000")
 
-# Buckets of the stored deal table (hashed on deal_id).  Joins on deal_id skip
-# the shuffle of that table when this is at least spark.sql.shuffle.partitions,
-# so set it to the cluster's shuffle partition count.
-DEAL_BUCKETS = 64
+# Buckets of the stored deal table (hashed on deal_id); None takes the session's
+# spark.sql.shuffle.partitions.  Joins on deal_id skip the shuffle of that table
+# when it has at least that many.
+DEAL_BUCKETS = None

@@ -48,11 +48,27 @@ def _won_lost_measures():
     ]
 
 
-def bookings_by_rep(bookings: DataFrame) -> DataFrame:
-    keys = ["owner_id", "owner_name", "sales_segment", "rep_is_active"]
-    return bookings.groupBy(*keys).agg(
-        *_won_lost_measures(),
-        F.round(F.avg("deal_age_days"), 0).alias("avg_deal_age_days"),
+def bookings_by_rep(deals: DataFrame, owners: DataFrame, period=config.PERIOD) -> DataFrame:
+    """Won and lost deals and revenue of ``period`` per rep; k equal owner rows count each deal k times.
+
+    Deals are summed per owner before the join, so an account that owns a
+    large share of them sends one row per task through the shuffle.
+    """
+    per_owner = (
+        deals.filter(st.in_range(F.col("close_date"), period))
+        .groupBy("owner_id")
+        .agg(*_won_lost_measures(), F.sum("deal_age_days").alias("_days"), F.count("deal_age_days").alias("_aged"))
+    )
+    return (
+        per_owner.join(_rep_attributes(owners), "owner_id", "left")
+        .groupBy("owner_id", "owner_name", "sales_segment", "rep_is_active")
+        .agg(
+            F.sum("deals_won").alias("deals_won"),
+            F.sum("deals_lost").alias("deals_lost"),
+            F.sum("won_revenue").cast(MONEY_SUM).alias("won_revenue"),
+            F.sum("lost_revenue").cast(MONEY_SUM).alias("lost_revenue"),
+            F.round(F.sum("_days") / F.sum("_aged"), 0).alias("avg_deal_age_days"),
+        )
     )
 
 
@@ -343,14 +359,18 @@ CUBE_ATTRIBUTES = ["account_industry", "account_region", "account_size", "deal_s
 
 
 def win_rate_cube(current: DataFrame) -> DataFrame:
-    """Win rate for every combination of the four account attributes, with subtotals."""
+    """Win rate for every combination of the four account attributes, with subtotals.
+
+    Deals are counted per full combination first; only those counts are cubed.
+    """
     won = F.col("deal_stage") == F.lit(st.WON)
     filled = _closed(current).select(
         *[F.coalesce(c, F.lit("Unknown")).alias(c) for c in CUBE_ATTRIBUTES], won.alias("won")
     )
+    counts = filled.groupBy(*CUBE_ATTRIBUTES).agg(*_win_rate_measures(F.col("won")))
     return (
-        filled.cube(*CUBE_ATTRIBUTES)
-        .agg(*_win_rate_measures(F.col("won")))
+        counts.cube(*CUBE_ATTRIBUTES)
+        .agg(F.sum("closed_deals").alias("closed_deals"), F.sum("won_deals").alias("won_deals"))
         .select(
             *CUBE_ATTRIBUTES, "closed_deals", "won_deals",
             rounded_ratio(F.col("won_deals"), F.col("closed_deals")).alias("win_rate_pct"),

@@ -34,14 +34,19 @@ def _pick_latest(df: DataFrame, keys: list[str], order: list[str], rest: list[st
     return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
 
 
-def current_deals(deals_meta: DataFrame) -> DataFrame:
+def current_deals(deals_meta: DataFrame, through: str = DEAL_COLUMNS[-1]) -> DataFrame:
     """One row per deal id: the newest export, ties by larger amount then later close date.
 
     Stage and category are trimmed and take canonical spelling when they match
     a known name ignoring case.  Loading exports in any order, or one twice,
     gives the same result.
+
+    ``through`` leaves out the columns that follow it in ``DEAL_COLUMNS``, so
+    they are neither read nor shuffled.  They are the last to decide between
+    exports, so the columns that stay hold the same values either way.
     """
-    rest = [c for c in DEAL_COLUMNS if c != "deal_id"]
+    columns = DEAL_COLUMNS[: DEAL_COLUMNS.index(through) + 1]
+    rest = [c for c in columns if c != "deal_id"]
     picked = _pick_latest(
         deals_meta.filter(F.col("deal_id").isNotNull()),
         ["deal_id"],
@@ -53,7 +58,7 @@ def current_deals(deals_meta: DataFrame) -> DataFrame:
             st.canonical_stage(F.col(c)).alias(c) if c == "deal_stage"
             else st.canonical_category(F.col(c)).alias(c) if c == "forecast_category"
             else F.col(c)
-            for c in DEAL_COLUMNS
+            for c in columns
         ]
     )
 

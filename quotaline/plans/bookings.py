@@ -29,7 +29,8 @@ def period_bookings(spark: SparkSession, data_dir: str, period=config.PERIOD) ->
 
 
 def bookings_by_rep(spark: SparkSession, data_dir: str, period=config.PERIOD) -> DataFrame:
-    return ops.bookings_by_rep(_bookings(spark, data_dir, period))
+    s = inputs.silver(spark, data_dir)
+    return ops.bookings_by_rep(s.deals, s.owners, period)
 
 
 def bookings_by_market(spark: SparkSession, data_dir: str, period=config.PERIOD) -> DataFrame:
@@ -103,7 +104,7 @@ def target_growth_anomalies(spark: SparkSession, data_dir: str, max_growth: floa
 
 
 def sales_cycle_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.sales_cycle_percentiles(inputs.current_deals(spark, data_dir))
+    return history.sales_cycle_percentiles(inputs.current_deals(spark, data_dir, "deal_type"))
 
 
 def quota_coverage_by_rep(spark: SparkSession, data_dir: str, year: int = 2025, quarter: int = 2,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotaline.operators import history
 from quotaline.sources import lake
@@ -17,26 +16,19 @@ def rebuild_history(merged: DataFrame, layer: str = LAYER, name: str = NAME) ->
     return lake.replace_table(history.deal_history_versions(merged), layer, name)
 
 
-def merge_new_weeks(new_rows: DataFrame, layer: str = LAYER, name: str = NAME) -> DataFrame:
-    """Fold newly merged snapshot weeks into the stored history.
+def merge_new_weeks(new_rows: DataFrame, merged: DataFrame, layer: str = LAYER, name: str = NAME) -> DataFrame:
+    """Fold newly loaded snapshot rows, late and corrected weeks included, into the stored history.
 
-    Only deals with new rows are recomputed: their stored versions are
-    expanded back to one row per version start, unioned with the new weeks
-    and compressed again, which closes an open version when attributes
-    change.  The other deals' versions are carried over unchanged.  New rows
-    are expected to be later weeks; a correction inside an already stored run
-    needs ``rebuild_history`` because the stored table keeps only run starts.
+    ``merged`` is the merged snapshot history with the new rows in it.  Deals
+    with new rows are recomputed from all their weeks, because a late week can
+    split a version that is stored already; the versions of other deals are
+    carried over unchanged.
     """
     spark = new_rows.sparkSession
     stored = lake.read_table(spark, layer, name)
     touched = new_rows.select("deal_id").distinct()
     keep = stored.join(touched, "deal_id", "left_anti")
-    redo = stored.join(touched, "deal_id", "left_semi").select(
-        "deal_id", F.col("valid_from").alias("snapshot_date"), *history.TRACKED
-    )
-    fresh = new_rows.select("deal_id", "snapshot_date", *history.TRACKED)
-    rows = redo.join(fresh.select("deal_id", "snapshot_date"), ["deal_id", "snapshot_date"], "left_anti").unionByName(fresh)
-    rebuilt = history.deal_history_versions(rows)
+    rebuilt = history.deal_history_versions(merged.join(touched, "deal_id", "left_semi"))
     lake.ensure_checkpoint_dir(spark)
     result = keep.unionByName(rebuilt).checkpoint(eager=True)
     return lake.replace_table(result, layer, name)

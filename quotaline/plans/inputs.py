@@ -38,12 +38,18 @@ def silver(spark: SparkSession, data_dir: str, **params) -> Silver:
     return silver_from(raw(spark, data_dir), **params)
 
 
-def current_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.current_deals(raw(spark, data_dir).deals_meta)
+def current_deals(spark: SparkSession, data_dir: str, through: str = "deal_source") -> DataFrame:
+    """One row per deal with the columns up to ``through``; record types can be long notes that no report reads."""
+    return merge.current_deals(raw(spark, data_dir).deals_meta, through)
 
 
 def merged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.merge_snapshots(raw(spark, data_dir).deals_snapshot)
+    """One row per deal and week, with all weeks of a deal in one partition.
+
+    Rows are dealt out by deal once; merging the loads of a week and the
+    per-deal windows that follow then need no further shuffle.
+    """
+    return merge.merge_snapshots(raw(spark, data_dir).deals_snapshot.repartition("deal_id"))
 
 
 def current_owners(spark: SparkSession, data_dir: str) -> DataFrame:

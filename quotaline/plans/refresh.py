@@ -28,7 +28,7 @@ def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def build_silver(spark: SparkSession, deal_buckets: int = config.DEAL_BUCKETS, parallelism: int = 4) -> dict[str, DataFrame]:
+def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUCKETS, parallelism: int = 4) -> dict[str, DataFrame]:
     """Clean the bronze tables into the four silver tables (default parameters).
 
     The deal table is stored bucketed on deal_id so the gold joins of weekly

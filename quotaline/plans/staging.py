@@ -20,7 +20,7 @@ def stg_owners(spark: SparkSession, data_dir: str, as_of=config.AS_OF) -> DataFr
 
 
 def stg_deals_meta(spark: SparkSession, data_dir: str, period=config.PERIOD,
-                   deal_buckets: int = config.DEAL_BUCKETS) -> DataFrame:
+                   deal_buckets: int | None = config.DEAL_BUCKETS) -> DataFrame:
     """Cleaned deals with filled account attributes, age and status flags; replaces silver.stg_deals_meta.
 
     Stored bucketed on deal_id, ready for joins with the snapshots.

@@ -44,14 +44,14 @@ def replace_table(
     layer: str | None,
     name: str,
     partition_by: list[str] | None = None,
-    bucket_by: tuple[str, int] | None = None,
+    bucket_by: tuple[str, int | None] | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``layer.name``, replacing any previous table, and return the stored table.
 
     ``bucket_by=(column, n)`` stores the rows hash-bucketed on ``column`` in
     ``n`` files, so later joins on that column read the table already
     partitioned and shuffle only the other side (when ``n`` is at least the
-    session's shuffle partitions).  The returned DataFrame reads the stored
+    session's shuffle partitions, its value if ``n`` is None).  The returned DataFrame reads the stored
     data with the columns in the order of ``df``.
     """
     spark = df.sparkSession
@@ -59,6 +59,7 @@ def replace_table(
     full = table_name(layer, name)
     if bucket_by:
         col, n = bucket_by
+        n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer = df.repartition(n, col).write.mode("overwrite").format("parquet").bucketBy(n, col).sortBy(col)
     elif partition_by:
         # Adaptive rebalance: rows of one partition value go to as few tasks as

@@ -8,10 +8,7 @@ late) keeps the winning on-time load per deal and week and the number of late
 rows; each micro-batch stores its changed groups as its own partition, and
 the weekly figures are computed from the reduced groups.
 
-``state_retention_days`` bounds the state store: when set, a watermark on the
-snapshot day lets Spark drop state (and rows) older than that many days
-behind the newest week seen.  That is exact when rows arrive roughly in load
-order; leave it unset to keep all state.
+No watermark drops state or rows, so every on-time row counts however late its week is seen.
 """
 
 from __future__ import annotations
@@ -62,23 +59,15 @@ def late_rows_table(source: str, allowed_lateness_days: int = 14) -> str:
 
 
 def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int = 14,
-                    max_files_per_trigger: int | None = None, state_retention_days: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     tag = lake.source_tag(source)
     table = f"weekly_book_groups_{allowed_lateness_days}_{tag}"
     rows = snapshot_stream(spark, source, max_files_per_trigger).filter(
         F.col("deal_id").isNotNull() & F.col("snapshot_date").isNotNull()
     ).withColumn("late", late_flag(allowed_lateness_days))
-    keys = ["snapshot_date", "deal_id", "late"]
-    if state_retention_days is not None:
-        rows = rows.withColumn("snapshot_ts", F.col("snapshot_date").cast("timestamp")).withWatermark(
-            "snapshot_ts", f"{state_retention_days} days"
-        )
-        keys = ["snapshot_ts", *keys]
-    groups = rows.groupBy(*keys).agg(
+    groups = rows.groupBy("snapshot_date", "deal_id", "late").agg(
         F.max(F.struct(*[F.col(c) for c in PICK])).alias("s"), F.count("*").alias("n")
     )
-    if state_retention_days is not None:
-        groups = groups.drop("snapshot_ts")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, batch_id, LAYER, table)
@@ -93,7 +82,7 @@ def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int
     )
     # Late rows themselves are appended to a quarantine table; the file sink's
     # commit log makes each micro-batch land exactly once.
-    late_rows = rows.filter(F.col("late")).drop("late", "snapshot_ts")
+    late_rows = rows.filter(F.col("late")).drop("late")
     quarantine = (
         late_rows.writeStream.outputMode("append")
         .option("checkpointLocation", stream_checkpoint(spark, f"weekly_book_late_{allowed_lateness_days}", source, stream_id))

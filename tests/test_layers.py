@@ -123,13 +123,15 @@ def test_history_versions_cover_each_date_once(spark):
     assert covered.count() == merged.count()
 
 
-def test_history_merge_of_new_weeks_equals_rebuild(spark):
-    merged = merge.merge_snapshots(read_export(spark, support.data_dir("odd"), "deals_snapshot")).cache()
-    cut = dt.date(2025, 3, 3)
-    history_store.rebuild_history(merged.filter(F.col("snapshot_date") < F.lit(cut)), name="history_test")
-    got = history_store.merge_new_weeks(merged.filter(F.col("snapshot_date") >= F.lit(cut)), name="history_test")
+def test_history_merged_in_load_order_equals_rebuild(spark):
+    rows = read_export(spark, support.data_dir("sf0.01"), "deals_snapshot").cache()
+    cut = F.lit(dt.datetime(2025, 3, 3))
+    history_store.rebuild_history(merge.merge_snapshots(rows.filter(F.col("loaded_at") < cut)), name="history_test")
+    merged = merge.merge_snapshots(rows)
+    got = history_store.merge_new_weeks(rows.filter(F.col("loaded_at") >= cut), merged, name="history_test")
     expected = history.deal_history_versions(merged)
-    assert support.norm_rows(got.collect()) == support.norm_rows(expected.collect())
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).isEmpty()
 
 
 def test_results_do_not_depend_on_partitioning(spark):

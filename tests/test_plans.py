@@ -53,3 +53,12 @@ def test_stored_layers_prune_weeks_and_keep_deals_in_place(spark):
     assert "PartitionFilters: [isnotnull(snapshot_date" in p and "(snapshot_date#" in p
     assert "Bucketed: true" in p
     assert p.count("Exchange hashpartitioning(deal_id") == 1
+
+
+def test_snapshots_are_dealt_out_by_deal_once(spark):
+    p = plan(velocity.stage_runs(spark, support.data_dir("sf0.001")))
+    assert p.count("Exchange hashpartitioning(deal_id") == p.count("Exchange ") == 1
+
+
+def test_reports_do_not_read_record_types(spark):
+    assert "record_type" not in plan(bookings.win_rate_cube(spark, support.data_dir("sf0.001")))
