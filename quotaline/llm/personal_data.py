@@ -204,7 +204,10 @@ def find_personal_data(
     """
     text = F.col(quoted(text_col)).cast("string")
     hinted = docs.select(text.alias("text")).where(F.length("text").between(1, longest) & F.rlike("text", F.lit("[0-9@]")))
-    drawn = hinted.orderBy(F.xxhash64("text", F.lit(3)), "text").limit(sample).collect()
+    order = F.xxhash64("text", F.lit(3))
+    # The last hash that is drawn, found without moving texts: each task then sends only texts up to it.
+    last = hinted.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    drawn = hinted.where(order <= F.lit(last)).orderBy(order, "text").limit(sample).collect()
     tagger = docs.sparkSession.sparkContext.broadcast(train_tagger([r.text for r in drawn]))
     name = fresh_name(docs, "personal_data")
     keep = list(docs.columns if keep is None else keep)
