@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotaline import config
 from quotaline.operators import openbook as ops
+from quotaline.operators import outlook, reassignment, restatement
 from quotaline.plans import inputs
 from quotaline.sources import lake
 from quotaline.plans.sql_common import (
@@ -37,35 +38,41 @@ def open_book_scored(spark: SparkSession, data_dir: str, latest=config.LATEST, a
     return _scored(spark, data_dir, latest, as_of, next_period)
 
 
-def weighted_forecast(spark: SparkSession, data_dir: str, baseline=config.BASELINE) -> DataFrame:
+def weighted_forecast(spark: SparkSession, data_dir: str, baseline=config.BASELINE, latest=config.LATEST,
+                      as_of=config.AS_OF, next_period=config.NEXT_PERIOD) -> DataFrame:
     """One-row summary of the open book; replaces gold.weighted_forecast."""
-    return lake.replace_table(ops.weighted_forecast(_scored(spark, data_dir), baseline), GOLD, "weighted_forecast")
+    scored = _scored(spark, data_dir, latest, as_of, next_period)
+    return lake.replace_table(ops.weighted_forecast(scored, baseline), GOLD, "weighted_forecast")
 
 
-def open_book_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = lake.replace_table(ops.open_book_by_category(_scored(spark, data_dir)), GOLD, "open_book_by_category")
+def open_book_by_category(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    """Open deals and amounts per forecast category; replaces gold.open_book_by_category."""
+    scored = _scored(spark, data_dir, latest)
+    stored = lake.replace_table(ops.open_book_by_category(scored), GOLD, "open_book_by_category")
     return ops.open_book_by_category_order(stored)
 
 
-def open_book_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = lake.replace_table(ops.open_book_by_rep(_scored(spark, data_dir)), GOLD, "open_book_by_rep")
+def open_book_by_rep(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    """Open deals and amounts per rep and forecast category; replaces gold.open_book_by_rep."""
+    stored = lake.replace_table(ops.open_book_by_rep(_scored(spark, data_dir, latest)), GOLD, "open_book_by_rep")
     return stored.orderBy(stored["total_pipeline"].desc_nulls_last(), *ops.REP_KEYS, "forecast_category")
 
 
-def open_book_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake.replace_table(ops.open_book_coverage(_book(spark, data_dir)), GOLD, "open_book_coverage")
+def open_book_coverage(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    """One-row totals of the open book per category; replaces gold.open_book_coverage."""
+    return lake.replace_table(ops.open_book_coverage(_book(spark, data_dir, latest)), GOLD, "open_book_coverage")
 
 
-def open_book_deal_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.open_book_deal_sizes(_book(spark, data_dir))
+def open_book_deal_sizes(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    return ops.open_book_deal_sizes(_book(spark, data_dir, latest))
 
 
-def open_book_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.open_book_by_stage(_book(spark, data_dir))
+def open_book_by_stage(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    return ops.open_book_by_stage(_book(spark, data_dir, latest))
 
 
-def rep_commit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.rep_commit_summary(_book(spark, data_dir))
+def rep_commit_summary(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    return ops.rep_commit_summary(_book(spark, data_dir, latest))
 
 
 def orphaned_open_deals(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
@@ -101,6 +108,34 @@ def open_book_waterfall(spark: SparkSession, data_dir: str, start=dt.date(2025,
     return ops.open_book_waterfall(inputs.merged_snapshots(spark, data_dir), start, end)
 
 
+def restated_open_book(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:
+    """Per week, how late and corrected snapshot rows changed the open book after it was first reported."""
+    return restatement.restated_open_book(inputs.raw(spark, data_dir).deals_snapshot, late_after_days)
+
+
+def forecast_miss_bridge(spark: SparkSession, data_dir: str, call_date=dt.date(2024, 12, 30),
+                         period=config.PERIOD) -> DataFrame:
+    """Per market, the steps from the amount called on ``call_date`` to the amount booked in ``period``."""
+    return restatement.forecast_miss_bridge(
+        inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir), call_date, period
+    )
+
+
+def bookings_range(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    """Low, middle and high amount that the latest open book may bring in, per region and in total."""
+    return outlook.bookings_range(
+        inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir), latest
+    )
+
+
+def reassign_orphaned_deals(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    """A new owner for every open deal whose rep has left or is unknown, spread evenly over its segment's reps."""
+    return reassignment.reassign_orphaned_deals(
+        orphaned_open_deals(spark, data_dir, latest), inputs.current_deals(spark, data_dir),
+        inputs.current_owners(spark, data_dir),
+    )
+
+
 # ------------------------------------------------------------------------
 # SQL statements of the results with default parameters (DuckDB dialect).
 
@@ -228,3 +263,36 @@ OPEN_BOOK_WATERFALL_SQL = with_ctes(MERGED) + f"""
 SELECT v.movement, count(m.movement) AS deals, CAST(coalesce(sum(chg), 0) AS DECIMAL(38,2)) AS amount_change
 FROM (VALUES ('new'), ('won'), ('lost'), ('dropped'), ('increased'), ('decreased'), ('unchanged')) v(movement)
 LEFT JOIN m ON v.movement = m.movement GROUP BY v.movement"""
+
+
+_LOADED_IN_TIME = "date_diff('second', CAST(snapshot_date AS TIMESTAMP), CAST(loaded_at AS TIMESTAMP)) < 3 * 86400"
+
+RESTATED_OPEN_BOOK_SQL = with_ctes(
+    MERGED, MERGED.replace("merged AS", "reported AS").replace(
+        "WHERE deal_id IS NOT NULL", f"WHERE {_LOADED_IN_TIME} AND deal_id IS NOT NULL")
+) + f"""
+, n AS (SELECT deal_id, snapshot_date, coalesce(amount, 0) AS a1 FROM merged WHERE stage IN {OPEN_LIST})
+, r AS (SELECT deal_id, snapshot_date, coalesce(amount, 0) AS a0 FROM reported WHERE stage IN {OPEN_LIST})
+SELECT snapshot_date, coalesce(sum(a0), 0) AS reported_amount, count(*) FILTER (WHERE a0 IS NULL) AS added_deals,
+  coalesce(sum(a1) FILTER (WHERE a0 IS NULL), 0) AS added_amount, count(*) FILTER (WHERE a1 IS NULL) AS removed_deals,
+  coalesce(sum(a0) FILTER (WHERE a1 IS NULL), 0) AS removed_amount, count(*) FILTER (WHERE a0 <> a1) AS corrected_deals,
+  coalesce(sum(a1 - a0), 0) AS corrected_amount, coalesce(sum(a1), 0) AS current_amount
+FROM n FULL JOIN r USING (deal_id, snapshot_date) GROUP BY snapshot_date"""
+
+FORECAST_MISS_BRIDGE_SQL = with_ctes(MERGED, CURRENT) + f"""
+, week AS (SELECT deal_id, coalesce(amount, 0) AS a0,
+             coalesce(forecast_category IN ('Commit', 'Best Case')
+               AND close_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31', false) AS called
+           FROM merged WHERE snapshot_date = DATE '2024-12-30' AND stage IN {OPEN_LIST})
+, won AS (SELECT deal_id, coalesce(deal_amount, 0) AS a1 FROM cur
+          WHERE deal_stage = 'Closed Won' AND close_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31')
+, steps AS (
+  SELECT deal_id, 'called' AS step, a0 AS amount FROM week WHERE called
+  UNION ALL SELECT deal_id, 'repriced', a1 - a0 FROM week JOIN won USING (deal_id) WHERE called AND a1 <> a0
+  UNION ALL SELECT w.deal_id, CASE WHEN c.deal_stage = 'Closed Lost' THEN 'lost' ELSE 'slipped' END, -a0
+    FROM week w LEFT JOIN cur c USING (deal_id) WHERE called AND w.deal_id NOT IN (SELECT deal_id FROM won)
+  UNION ALL SELECT deal_id, CASE WHEN called IS NULL THEN 'new' ELSE 'not_called' END, a1
+    FROM won LEFT JOIN week USING (deal_id) WHERE called IS NOT TRUE)
+SELECT coalesce(account_industry, 'Unknown') AS account_industry, coalesce(account_region, 'Unknown') AS account_region,
+  step, count(*) AS deals, sum(amount) AS amount
+FROM steps LEFT JOIN cur USING (deal_id) GROUP BY ALL"""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotaline import config
 from quotaline.operators import history as ops
+from quotaline.operators import stays
 from quotaline.plans import inputs
 from quotaline.plans.history_store import rebuild_history
 from quotaline.sources import lake
-from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, STG_SNAPSHOT, ratio_sql, with_ctes
+from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, OWNERS_CURRENT, STG_SNAPSHOT, ratio_sql, with_ctes
 
 GOLD = "gold"
 
@@ -97,6 +98,19 @@ def approx_distinct_deals_weekly(spark: SparkSession, data_dir: str) -> DataFram
     return ops.approx_distinct_per_week(inputs.raw(spark, data_dir).deals_snapshot)
 
 
+def stage_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per open stage, the share of deals still there after each number of weeks."""
+    return stays.stage_survival(inputs.merged_snapshots(spark, data_dir))
+
+
+def stall_drivers(spark: SparkSession, data_dir: str, min_weeks: int = 8) -> DataFrame:
+    """Which account, source and rep attributes go with unusually many long stays in a stage."""
+    return stays.stall_drivers(
+        inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir, "deal_type"),
+        inputs.current_owners(spark, data_dir), min_weeks,
+    )
+
+
 # ------------------------------------------------------------------------
 # SQL statements of the results with default parameters (DuckDB dialect).
 
@@ -235,3 +249,28 @@ GROUP BY snapshot_date"""
 def stage_conversion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks from first Prospecting week to each later stage, per account size."""
     return ops.stage_conversion_time(inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir))
+
+
+_STAYS = f"""stays AS (
+  SELECT * FROM (SELECT *, lead(run_start) OVER (PARTITION BY deal_id ORDER BY run_start) IS NOT NULL AS has_ended FROM runs)
+  WHERE stage IN {OPEN_LIST})"""
+
+STAGE_SURVIVAL_SQL = with_ctes(MERGED, _RUNS.format(src="merged"), _STAYS) + """
+, lengths AS (SELECT DISTINCT stage, weeks FROM stays)
+, risk AS (SELECT l.stage, l.weeks, count(*) AS at_risk, count(*) FILTER (WHERE s.weeks = l.weeks AND has_ended) AS ended
+           FROM lengths l JOIN stays s ON s.stage = l.stage AND s.weeks >= l.weeks GROUP BY ALL)
+SELECT a.stage, a.weeks, a.at_risk, a.ended, product(1 - b.ended / b.at_risk) AS share_remaining
+FROM risk a JOIN risk b ON a.stage = b.stage AND b.weeks <= a.weeks GROUP BY ALL"""
+
+STALL_DRIVERS_SQL = with_ctes(MERGED, CURRENT, OWNERS_CURRENT, _RUNS.format(src="merged"), _STAYS) + """
+, judged AS (SELECT s.stage, s.weeks >= 8 AS stalled, cur.*, CAST(oc.is_active AS VARCHAR) AS rep_is_active
+             FROM stays s JOIN cur USING (deal_id) LEFT JOIN oc ON cur.owner_id = oc.owner_id WHERE s.weeks >= 8 OR has_ended)
+, long AS (""" + " UNION ALL ".join(
+    f"SELECT stage, '{a}' AS attribute, coalesce({a}, 'Unknown') AS value, stalled FROM judged"
+    for a in [*stays.ACCOUNT_ATTRIBUTES, "rep_is_active"]
+) + """)
+, p AS (SELECT stage, avg(CAST(stalled AS INT)) AS p FROM judged GROUP BY stage)
+SELECT stage, attribute, value, count(*) AS stays, count(*) FILTER (WHERE stalled) AS stalled,
+  avg(CAST(stalled AS INT)) AS stalled_share, CASE WHEN p > 0 THEN avg(CAST(stalled AS INT)) / p END AS lift,
+  CASE WHEN p > 0 AND p < 1 THEN round((avg(CAST(stalled AS INT)) - p) / sqrt(p * (1 - p) / count(*)), 2) END AS z_score
+FROM long JOIN p USING (stage) GROUP BY stage, attribute, value, p"""
