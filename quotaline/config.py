@@ -9,6 +9,7 @@ period, and the Monday 2025-06-09 as the last complete snapshot week.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from decimal import Decimal
 
 # Reporting period (inclusive) whose closed deals count as bookings.
@@ -38,3 +39,14 @@ BOOKINGS_TARGET = Decimal("1160000")
 # spark.sql.shuffle.partitions.  Joins on deal_id skip the shuffle of that table
 # when it has at least that many.
 DEAL_BUCKETS = None
+
+
+@dataclass(frozen=True)
+class Reporting:
+    """The dates and the baseline of one build of the reporting tables."""
+
+    period: tuple[dt.date, dt.date] = PERIOD
+    next_period: tuple[dt.date, dt.date] = NEXT_PERIOD
+    latest: dt.date = LATEST
+    as_of: dt.date = AS_OF
+    baseline: Decimal = BASELINE

@@ -28,8 +28,9 @@ def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUCKETS, parallelism: int = 4) -> dict[str, DataFrame]:
-    """Clean the bronze tables into the four silver tables (default parameters).
+def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUCKETS, parallelism: int = 4,
+                 reporting: config.Reporting = config.Reporting()) -> dict[str, DataFrame]:
+    """Clean the bronze tables into the four silver tables.
 
     The deal table is stored bucketed on deal_id so the gold joins of weekly
     snapshots to deals do not shuffle it; the snapshot table is partitioned by week.
@@ -37,11 +38,15 @@ def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUC
     def read(name):
         return lake.read_table(spark, BRONZE, name)
 
+    deals = cleaning.clean_deals(read("deals_meta"), reporting.period)
+    snap = cleaning.clean_snapshots(
+        read("deals_snapshot"), reporting.latest, reporting.period, reporting.next_period
+    )
     return lake.replace_tables(
         {
-            "stg_owners": (cleaning.clean_owners(read("owners")), {}),
-            "stg_deals_meta": (cleaning.clean_deals(read("deals_meta")), {"bucket_by": ("deal_id", deal_buckets)}),
-            "stg_deals_snapshot": (cleaning.clean_snapshots(read("deals_snapshot")), {"partition_by": ["snapshot_date"]}),
+            "stg_owners": (cleaning.clean_owners(read("owners"), reporting.as_of), {}),
+            "stg_deals_meta": (deals, {"bucket_by": ("deal_id", deal_buckets)}),
+            "stg_deals_snapshot": (snap, {"partition_by": ["snapshot_date"]}),
             "stg_targets": (cleaning.clean_targets(read("targets")), {}),
         },
         SILVER,
@@ -49,37 +54,41 @@ def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUC
     )
 
 
-def build_gold(spark: SparkSession, parallelism: int = 4) -> dict[str, DataFrame]:
+def build_gold(spark: SparkSession, parallelism: int = 4,
+               reporting: config.Reporting = config.Reporting()) -> dict[str, DataFrame]:
     """The eight gold reports, read from the stored silver tables only."""
     owners = lake.read_table(spark, SILVER, "stg_owners")
     deals = lake.read_table(spark, SILVER, "stg_deals_meta")
     snap = lake.read_table(spark, SILVER, "stg_deals_snapshot")
     # Filtering on the partition column reads only the latest week's files.
-    book = openbook.open_book_deals(snap, deals, owners, latest=config.LATEST)
-    scored = openbook.score_open_book(book)
+    book = openbook.open_book_deals(snap, deals, owners, reporting.latest)
+    scored = openbook.score_open_book(book, as_of=reporting.as_of, next_period=reporting.next_period)
     reports = {
-        "period_bookings": bookings.period_bookings(deals, owners),
+        "period_bookings": bookings.period_bookings(deals, owners, reporting.period),
         "deal_velocity": history.deal_velocity(history.stage_durations(snap)),
         "funnel_conversion": history.funnel_conversion(history.stage_first_seen(snap)),
         "sales_cycle_by_segment": bookings.sales_cycle_by_segment(deals, owners),
         "open_book_coverage": openbook.open_book_coverage(book),
-        "weighted_forecast": openbook.weighted_forecast(scored),
+        "weighted_forecast": openbook.weighted_forecast(scored, reporting.baseline),
         "open_book_by_category": openbook.open_book_by_category(scored),
         "open_book_by_rep": openbook.open_book_by_rep(scored),
     }
     return lake.replace_tables({name: (df, {}) for name, df in reports.items()}, GOLD, parallelism)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4,
+                 reporting: config.Reporting = config.Reporting()) -> DataFrame:
     """Reload bronze, rebuild silver then gold, run the declared checks; rows stored per table.
 
+    ``reporting`` holds the dates to report on, so another quarter needs no change of code.
+
     Layers are built in order; the tables inside a layer are written
     ``parallelism`` at a time.  The check results are stored in
     ``audit.data_tests``; failing checks are reported there, never raised.
     """
     ingest_raw_exports(spark, data_dir, fmt, parallelism)
-    silver = build_silver(spark, parallelism=parallelism)
-    gold = build_gold(spark, parallelism)
+    silver = build_silver(spark, parallelism=parallelism, reporting=reporting)
+    gold = build_gold(spark, parallelism, reporting)
     tables = {(BRONZE, n): lake.read_table(spark, BRONZE, n) for n in EXPORT_NAMES}
     tables.update({(SILVER, n): df for n, df in silver.items()})
     tables.update({(GOLD, n): df for n, df in gold.items()})
