@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -192,36 +192,44 @@ def near_duplicates(
     """
     docs = docs.select(F.col(quoted(id_col)).alias("doc"), F.col(quoted(text_col)).alias("text"))
     prints, name = with_fingerprints(docs, shingle, "text", keep=["doc"])
-    prints = saved(prints)
-    classes = prints.groupBy(name).agg(F.min("doc").alias("low"))
+    return _with_first(saved(prints), name, F.col("doc"), max_bits).select(
+        F.col("doc").alias(id_col), F.col(name).alias("fingerprint"), F.col("first").alias("component_id")
+    )
+
+
+def _with_first(prints: DataFrame, name: str, order: Column, max_bits: int) -> DataFrame:
+    """``prints`` with a column ``first``: the smallest ``order`` in the group of the row's fingerprint ``name``."""
+    classes = prints.groupBy(name).agg(F.min(order).alias("low"))
     roots = fingerprint_groups(classes.select(name), max_bits)
     named = classes.join(roots, classes[name] == roots["node"], "left").select(
         F.col(name).alias("print"), F.coalesce("root", name).alias("root"), "low"
     )
-    lowest = named.groupBy("root").agg(F.min("low").alias("component_id"))
-    members = named.join(lowest, "root").select("print", "component_id")
-    return prints.join(members, prints[name] == members["print"]).select(
-        F.col("doc").alias(id_col), F.col(name).alias("fingerprint"), "component_id"
-    )
+    lowest = named.groupBy("root").agg(F.min("low").alias("first"))
+    members = named.join(lowest, "root").select("print", "first")
+    return prints.join(members, prints[name] == members["print"]).drop("print")
 
 
 def one_per_group(
     docs: DataFrame, shingle: int = 3, max_bits: int = MOST_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id, unchanged.
+    """``docs`` with one document of each near-duplicate group, unchanged: the one with the smallest id.
 
-    Of several rows with that id one stays.
+    Rows are told apart by id and text, so ids may be NULL or stand for several
+    texts.  A NULL id comes after all others, and equal ids go by a digest of
+    the text.  Of several rows with the same id and text one stays.
     """
-    groups = saved(near_duplicates(docs, shingle, max_bits, id_col, text_col))
-    owner = fresh_name(docs, "owner")
-    dropped = groups.where(~F.col(quoted(id_col)).eqNullSafe(F.col("component_id")))
-    kept = docs.join(
-        dropped.select(F.col(quoted(id_col)).alias(owner)).distinct(),
-        F.col(quoted(id_col)).eqNullSafe(F.col(owner)),
-        "left_anti",
-    )
-    repeats = groups.groupBy(F.col(quoted(id_col)).alias(owner)).count().where("count > 1").select(owner)
-    if repeats.isEmpty():
-        return kept
-    same = F.col(quoted(id_col)).eqNullSafe(F.col(owner))
-    return kept.join(repeats, same, "left_anti").unionByName(kept.join(repeats, same, "left_semi").dropDuplicates([id_col]))
+    digest, doc, mark = (fresh_name(docs, n) for n in ("digest", "doc", "mark"))
+    marked = docs.withColumn(digest, F.md5(F.col(quoted(text_col)).cast("binary")))
+    slim = marked.select(F.col(quoted(id_col)).alias(doc), F.col(digest).alias(mark), F.col(quoted(text_col)).alias("text"))
+    prints, name = with_fingerprints(slim, shingle, "text", keep=[doc, mark])
+    order = F.struct(F.col(doc).isNull().alias("unnamed"), doc, mark)
+    # NULL fields count as equal within structs.
+    stays = (order == F.col("first")).alias("stays")
+    rows = saved(_with_first(saved(prints), name, order, max_bits).select(doc, mark, stays))
+    same = F.col(quoted(id_col)).eqNullSafe(F.col(doc)) & F.col(digest).eqNullSafe(F.col(mark))
+    kept = marked.join(rows.where("not stays").select(doc, mark).distinct(), same, "left_anti")
+    repeats = rows.where("stays").groupBy(doc, mark).count().where("count > 1").select(doc, mark)
+    if not repeats.isEmpty():
+        once = kept.join(repeats, same, "left_semi").dropDuplicates([id_col, digest])
+        kept = kept.join(repeats, same, "left_anti").unionByName(once)
+    return kept.drop(digest)

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from quotaline.llm import simhash
-from tests.llm.rows import by_id, documents, make_documents
+from tests.llm.rows import by_id, documents, make_documents, sentence
 from tests.llm.test_line_dedup import lowered
 
 
@@ -72,3 +72,16 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.one_per_group(docs)
     assert kept.count() == groups and kept.columns == docs.columns
     assert simhash.one_per_group(documents(spark, [])).count() == 0
+
+
+def test_missing_and_reused_ids_lose_no_group(spark):
+    rng = random.Random(4)
+    a, b, c, d, e, f, g = (sentence(rng, 30) for _ in range(7))
+    rows = [
+        (1, a), (None, a + "\n"), (None, b), (None, c), (None, c), (None, c + "\n"),
+        (2, a + " "), (2, d), (3, e), (3, f), (4, f + "\n"), (5, None), (None, ""), (6, g), (6, g),
+    ]
+    kept = simhash.one_per_group(documents(spark, [(*r, *[None] * 6) for r in rows])).collect()
+    texts = [(r.text or "").strip() for r in kept]
+    assert sorted(texts) == sorted(["", a, b, c, d, e, f, g])
+    assert {(r.doc_id, r.text) for r in kept} >= {(1, a), (None, b), (2, d), (3, e), (3, f), (5, None), (6, g)}
