@@ -8,6 +8,7 @@ that ends at each word, so one pass finds every shared run of words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from itertools import repeat
 
@@ -230,3 +231,42 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, mi
     """The documents that test items do not contaminate, unchanged and with all their columns."""
     marked, shared = mark_test_passages(docs, items, window)
     return marked.where(~is_contaminated(shared, min_share)).drop(shared)
+
+
+def cut_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
+    """``text`` without the words of ``spans`` (in order) and the white space after them."""
+    words = [m.span() for m in re.finditer(b"[^ ]+", text.translate(_NORMAL))]
+    parts, done = [], 0
+    for start, end in spans:
+        parts.append(text[done : words[start][0]])
+        done = words[end - 1][1]
+        done += len(text[done:]) - len(text[done:].lstrip())
+    return b"".join(parts) + text[done:]
+
+
+def without_test_passages(
+    docs: DataFrame, items: DataFrame, window: int = 13, most_words: int = 13, min_share: float = 0.05, text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with the passages of test items cut from their texts; all documents and other columns stay.
+
+    A passage goes when it has more than ``most_words`` words.  Where passages
+    cover at least ``min_share`` of a document's words, all of them go.
+    """
+    marked, shared = mark_test_passages(docs, items, window, text_col=text_col)
+    long = F.filter(f"{shared}.spans", lambda s: s["end"] - s["start"] > most_words)
+    goes, cut = fresh_name(marked, "goes"), fresh_name(marked, "cut")
+    marked = marked.withColumn(
+        goes, F.when(is_contaminated(shared, min_share), F.col(f"{shared}.spans")).otherwise(long)
+    ).drop(shared)
+
+    def compute():
+        def columns(batch: pa.RecordBatch):
+            texts = batch.column(text_col)
+            rows = zip(texts.cast(pa.binary()).to_pylist(), batch.column(goes).to_pylist())
+            left = [cut_spans(t, [(s["start"], s["end"]) for s in spans]) if spans else t for t, spans in rows]
+            return [pa.array(left, pa.binary()).cast(texts.type)]
+
+        return columns
+
+    out = with_computed(marked, compute, [StructField(cut, docs.schema[text_col].dataType)])
+    return out.select(*(F.col(cut).alias(c) if c == text_col else quoted(c) for c in docs.columns))

@@ -59,6 +59,26 @@ def test_share_decides_and_clean_documents_stay(spark):
     assert kept.columns == documents(spark, rows).columns
 
 
+def test_long_passages_are_cut_from_texts(spark):
+    import random
+
+    rng = random.Random(6)
+    item, before, after = sentence(rng, 40), "Été: " + sentence(rng, 480) + ",\n", sentence(rng, 480) + "!"
+    short = " ".join(item.split(" ")[:13])
+    texts = {
+        1: (before + item + " " + after, before + after),
+        2: (before + short + " " + after, before + short + " " + after),
+        3: ("(" + short.upper().replace("É", "é").replace("Ñ", "ñ") + ") " + after[:300], "() " + after[:300]),
+        4: (before + item + "\n" + after + " " + item, before + after + " "),
+        5: (None, None),
+        6: ("plain  text", "plain  text"),
+    }
+    docs = documents(spark, [(k, t, *[None] * 6) for k, (t, _) in texts.items()])
+    left = decontamination.without_test_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.schema == docs.schema
+    assert {r.doc_id: r.text for r in left.collect()} == {k: t for k, (_, t) in texts.items()}
+
+
 def test_no_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.without_contaminated(documents(spark), none).count() == documents(spark).count()
