@@ -30,8 +30,11 @@ _NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Every kind needs a digit or an at sign, plain or written out.
-_HINT = re.compile(r"[0-9@]|[(\[{] ?at ?[)\]}]", re.IGNORECASE)
+# Every kind needs a digit or an at sign, plain or written out; a bare "at" counts before a host with a bare "dot".
+_WRITTEN_AT = re.compile(r"[(\[{] ?at ?[)\]}]|\bat\s+[a-z0-9-]+\s+dot\s", re.IGNORECASE)
+_HINT = re.compile("[0-9@]|" + _WRITTEN_AT.pattern, re.IGNORECASE)
+# How disguised addresses write the at sign and the dots.
+_STYLES = ((" (at) ", " (dot) "), ("[at]", "."), (" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot "))
 
 # Character classes for the tagger: letters by case, digits, marks that the kinds use, all else.
 _MARKS = "@.-+()[]{}_% \n:,"
@@ -112,7 +115,7 @@ def _span_tags(text: str, spans: list[tuple[int, str, int]]) -> np.ndarray:
 
 def _disguised(text: str, spans: list[tuple[int, str, int]], style: int) -> tuple[str, list[tuple[int, str, int]]]:
     """The text with its e-mail addresses written out, and its spans at their new places."""
-    at, dot = ((" (at) ", " (dot) "), ("[at]", "."), (" [at] ", " [dot] "), ("(at)", "."))[style % 4]
+    at, dot = _STYLES[style % len(_STYLES)]
     parts, moved, done, shift = [], [], 0, 0
     for a, kind, b in spans:
         if a < done:
@@ -131,7 +134,8 @@ def _disguised(text: str, spans: list[tuple[int, str, int]], style: int) -> tupl
 def train_tagger(texts: list[str], most_windows: int = 2000) -> CharTagger:
     """Learn from the spans that the patterns mark in ``texts``, as they stand and with disguised addresses."""
     windows, tags = [np.zeros((1, WINDOW), np.int64)], [np.zeros((1, WINDOW), np.int64)]
-    for k, text in enumerate(texts):
+    # Patterns leave addresses that are already written out unmarked, which would teach the tagger to pass them over.
+    for k, text in enumerate(t for t in texts if not _WRITTEN_AT.search(t)):
         spans = pattern_spans(text)
         versions = [(text, spans)]
         if any(kind == "email" for _, kind, _ in spans):
@@ -146,7 +150,7 @@ def train_tagger(texts: list[str], most_windows: int = 2000) -> CharTagger:
         chosen = np.random.default_rng(1).permutation(len(windows))[:most_windows]
         windows, tags = windows[chosen], tags[chosen]
     tagger = CharTagger(_SYMBOLS, 2 * len(KINDS) + 1)
-    tagger.train(windows, tags)
+    tagger.train(windows, tags, epochs=18)
     return tagger
 
 

@@ -59,9 +59,16 @@ def test_spans_of_every_row(spark):
         (k, sentence(rng, 20) + " " + private[k % 4].format(10 + k % 80) + " " + sentence(rng, 12), *[None] * 6) for k in range(300)
     ]
     rows += [(900, "write to jo.doe (at) mail7.example (dot) com today", *[None] * 6), (901, None, *[None] * 6), (902, "", *[None] * 6)]
+    rows += [(903, "write to jo.doe at mail7 dot example dot com today", *[None] * 6)]
     marked, name = pii.find_personal_data(documents(spark, rows))
     got = {r.doc_id: r[name] for r in marked.collect()}
     for doc, text, *_ in rows:
         assert [(s.start, s.kind, s.end) for s in got[doc] if s.by_pattern] == plain_spans(text or "")
     assert [s.kind for s in got[900]] == ["email"]
+    assert [s.kind for s in got[903]] == ["email"]
     assert pii.find_personal_data(documents(spark, []))[0].count() == 0
+
+
+def test_bare_at_and_dot_are_read():
+    # Made-up address.
+    assert pii.window_starts("write to jane at example dot com") and not pii.window_starts("look at that house over there")
