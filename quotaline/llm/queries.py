@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaline.llm import (
-    decontamination, embedding_links, line_dedup, mixing, personal_data, phrase_dedup, quality, sharding, simhash, toxicity,
+    conversation_repair, decontamination, embedding_links, exact_copies, line_dedup, mixing, personal_data, phrase_dedup,
+    quality, ranked_search, sharding, simhash, toxicity,
 )
 from quotaline.llm.learning import labelled_texts
 
@@ -142,3 +143,18 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 13 words or more that an earlier one has: words before and removed, digest."""
     kept = phrase_dedup.without_repeated_passages(read(spark, data_dir, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many have exactly its text and which of them stays: the one with the largest id."""
+    return exact_copies.exact_copies(read(spark, data_dir, "documents"), keep="largest")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation of ``turns`` its faults, the edits that repair it and a digest of the repaired turns."""
+    return conversation_repair.repair_digests(turns, conversation_repair.plan_repairs(turns))
