@@ -101,9 +101,11 @@ class Segment:
         for n, term in enumerate(query):
             if reach[n] < max(floor, 1):
                 break
-            docs, block, most = self.blocks_of(term)
-            open_ = most[:, query[n:]].sum(axis=1) >= floor
-            docs = docs[open_[block] & ~seen[docs]]
+            docs = self.lists[self.ends[term] : self.ends[term + 1]]
+            if len(docs) > BLOCK and floor:  # a shorter list is one block, which reach has let pass
+                docs, block, most = self.blocks_of(term)
+                docs = docs[(most[:, query[n:]].sum(axis=1) >= floor)[block]]
+            docs = docs[~seen[docs]]
             if not len(docs):
                 continue
             seen[docs] = True
