@@ -6,12 +6,13 @@ part-way through, leaves the same tables with no duplicated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotaline import config
 from quotaline.operators import bookings, cleaning, history, openbook
 from quotaline.plans.quality import run_declared_tests
-from quotaline.sources import lake
+from quotaline.sources import csv_exports, lake
 from quotaline.sources.exports import EXPORT_NAMES, read_export
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -28,6 +29,27 @@ def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
+def load_csv_exports(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """Store the four exports of ``<data_dir>/<name>.csv`` as typed bronze tables; records read, loaded and rejected.
+
+    A record with a value that does not fit its column is never loaded in part:
+    it goes to ``quarantine.<name>_csv`` as it stood, every field a text.  Both
+    tables are replaced by each run.  A missing declared column fails before
+    anything is written.
+    """
+    records = {n: csv_exports.read_csv_records(spark, data_dir, n) for n in EXPORT_NAMES}
+    seen = {n: Observation() for n in EXPORT_NAMES}
+    good = {
+        n: (csv_exports.typed(df.observe(seen[n], F.count(F.lit(1)).alias("n")).where(csv_exports.is_readable(n)), n), {})
+        for n, df in records.items()
+    }
+    bad = {f"{n}_csv": (df.where(~csv_exports.is_readable(n)), {}) for n, df in records.items()}
+    loaded = lake.replace_tables(good, BRONZE, parallelism)
+    rejected = lake.replace_tables(bad, "quarantine", parallelism)
+    rows = [(n, seen[n].get["n"], loaded[n].count(), rejected[f"{n}_csv"].count()) for n in EXPORT_NAMES]
+    return spark.createDataFrame(rows, "table_name string, records_read bigint, rows_loaded bigint, rows_rejected bigint")
+
+
 def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUCKETS, parallelism: int = 4,
                  reporting: config.Reporting = config.Reporting()) -> dict[str, DataFrame]:
     """Clean the bronze tables into the four silver tables.
