@@ -33,33 +33,49 @@ def _arrival_folder(spark, snaps, pieces=4):
     return folder
 
 
-def test_incremental_load_equals_full_merge(spark, odd_snapshots):
-    tag = "test_incremental"
-    cut1, cut2 = "2024-09-01", "2025-03-01"
-    runs = [
-        odd_snapshots.filter(F.col("loaded_at") <= F.lit(cut1).cast("timestamp")),
-        odd_snapshots.filter(F.col("loaded_at") <= F.lit(cut2).cast("timestamp")),
-        odd_snapshots.filter(F.col("loaded_at") <= F.lit(cut2).cast("timestamp")),  # repeated run: nothing new
-        odd_snapshots,
-    ]
+def _same_rows(got, expected):
+    assert support.norm_rows(got.collect()) == support.norm_rows(expected.collect())
+
+
+def test_incremental_load_takes_rows_in_any_order_of_arrival(spark, odd_snapshots):
+    # Pieces by deal, so later runs bring rows with equal and older loaded_at.
+    piece = F.pmod(F.xxhash64("deal_id"), F.lit(3))
+    runs = [odd_snapshots.filter(piece != 0), odd_snapshots.filter(piece == 0), odd_snapshots, odd_snapshots]
     for r in runs:
-        stored = incremental.load_increment(r, tag)
-    expected = merge.merge_snapshots(odd_snapshots)
-    assert support.norm_rows(stored.collect()) == support.norm_rows(expected.collect())
-    keys = stored.groupBy("deal_id", "snapshot_date").count().filter("count > 1").count()
-    assert keys == 0
+        stored = incremental.load_increment(r, "test_incremental", most_runs=1)
+    _same_rows(stored, merge.merge_snapshots(odd_snapshots))
+    assert stored.groupBy("deal_id", "snapshot_date").count().filter("count > 1").count() == 0
+    _same_rows(
+        incremental.quarantined_snapshots(spark, "test_incremental"), merge.snapshot_quarantine(odd_snapshots).distinct()
+    )
+
+
+def test_incremental_load_reads_only_what_is_new(spark, odd_snapshots):
+    tag = "test_only_new"
+    late = odd_snapshots.filter("loaded_at >= '2025-06-01'")
+    incremental.load_increment(odd_snapshots.filter("loaded_at < '2025-06-01'"), tag)
+    incremental.load_increment(odd_snapshots, tag)
+    incremental.load_increment(odd_snapshots, tag)
+    runs = spark.table(f"silver.{incremental._names(tag)['deltas']}").groupBy("load_run").count().orderBy("count").collect()
+    assert len(runs) == 2 and runs[0]["count"] == merge.merge_snapshots(late).count()
 
 
-def test_incremental_run_cut_short_then_repeated(spark, odd_snapshots):
+def test_incremental_run_cut_short_then_repeated(spark, odd_snapshots, monkeypatch):
     tag = "test_cut_short"
-    first = odd_snapshots.filter(F.col("loaded_at") <= F.lit("2025-01-01").cast("timestamp"))
+    first = odd_snapshots.filter("loaded_at <= '2025-01-01'")
     incremental.load_increment(first, tag)
-    # A run that stored its rows but stopped before recording its high-water mark.
-    new = odd_snapshots.filter(F.col("loaded_at") > F.lit("2025-01-01").cast("timestamp"))
-    incremental._store_run(merge.merge_snapshots(new), incremental._names(tag)["deltas"], "interrupted")
-    stored = incremental.load_increment(odd_snapshots, tag)
-    expected = merge.merge_snapshots(odd_snapshots)
-    assert support.norm_rows(stored.collect()) == support.norm_rows(expected.collect())
+    store = incremental._store_run
+
+    def stop(df, name, run):
+        if "deltas" in name:
+            raise RuntimeError("stopped")
+        store(df, name, run)
+
+    monkeypatch.setattr(incremental, "_store_run", stop)
+    with pytest.raises(RuntimeError):
+        incremental.load_increment(odd_snapshots, tag)
+    monkeypatch.setattr(incremental, "_store_run", store)
+    _same_rows(incremental.load_increment(odd_snapshots, tag), merge.merge_snapshots(odd_snapshots))
 
 
 @pytest.fixture(scope="module")
