@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotaline.operators import merge
 from quotaline.sources.exports import read_export
-from quotaline.streaming import incremental, latest_state, weekly_book
+from quotaline.streaming import incremental, latest_state, stall_alarms, weekly_book
 from tests import support
 
 
@@ -102,3 +102,19 @@ def test_weekly_book_stream_in_batches_and_restart(spark, feed):
     late = got.agg(F.sum("late_rows")).first()[0]
     assert late > 0
     assert spark.table(weekly_book.late_rows_table(feed)).count() == late
+
+
+def test_stall_alarms_are_raised_once_and_withdrawn(spark, odd_snapshots):
+    """Weeks arrive in mixed order, so stays grow, join and split; a restart in between changes nothing."""
+    folder = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
+    expected = support.duck(support.data_dir("odd")).sql(stall_alarms.STALL_ALARMS_STREAM_SQL).fetchall()
+    for part in range(3):
+        piece = odd_snapshots.filter(F.pmod(F.xxhash64("snapshot_date", "amount"), F.lit(3)) == part)
+        piece.coalesce(1).write.parquet(os.path.join(folder, f"piece={part}"))
+        got = stall_alarms.run_stall_alarms(spark, folder)
+    assert support.norm_rows(got.collect()) == support.norm_rows(expected)
+    events = spark.table(f"silver.{stall_alarms.events_table(folder)}")
+    before = events.count()
+    assert events.filter("NOT raised").count() > 0
+    assert support.norm_rows(stall_alarms.run_stall_alarms(spark, folder).collect()) == support.norm_rows(expected)
+    assert spark.table(f"silver.{stall_alarms.events_table(folder)}").count() == before
