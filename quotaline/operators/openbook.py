@@ -39,11 +39,12 @@ def on_week(df: DataFrame, day) -> DataFrame:
     return df.join(newest, "snapshot_date")
 
 
-def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame, latest=config.LATEST) -> DataFrame:
+def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame | None, latest=config.LATEST) -> DataFrame:
     """Open rows of the latest snapshot week with account attributes and the week's rep.
 
     Stage, amount, category, close date and owner come from the snapshot.
-    Every match multiplies rows.  ``latest=None`` takes the newest week present.
+    Every match multiplies rows.  ``latest=None`` takes the newest week present;
+    without ``owners`` the columns that describe the rep are left out.
     """
     book = on_week(snap, latest).filter(F.col("is_open")).select(
         "deal_id", "owner_id", "stage", "forecast_category", "amount", "close_date"
@@ -51,8 +52,14 @@ def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame, latest
     accounts = deals.select(
         "deal_id", "account_industry", "account_region", "account_size", "deal_source", "deal_type"
     )
-    reps = owners.select("owner_id", "owner_name", "sales_segment", F.col("is_active").alias("rep_is_active"))
-    return book.join(accounts, "deal_id", "left").join(reps, "owner_id", "left").select(*BOOK_COLUMNS)
+    book = book.join(accounts, "deal_id", "left")
+    if owners is None:
+        return book.select(*BOOK_COLUMNS[:-3])
+    return book.join(_reps(owners), "owner_id", "left").select(*BOOK_COLUMNS)
+
+
+def _reps(owners: DataFrame) -> DataFrame:
+    return owners.select("owner_id", "owner_name", "sales_segment", F.col("is_active").alias("rep_is_active"))
 
 
 def risk_label(days, risk_days=config.RISK_DAYS):
@@ -158,15 +165,28 @@ def open_book_by_category_order(df: DataFrame) -> DataFrame:
 REP_KEYS = ["owner_id", "owner_name", "sales_segment", "rep_is_active"]
 
 
-def open_book_by_rep(scored: DataFrame) -> DataFrame:
+def _with_reps(per_owner: DataFrame, owners: DataFrame, keys: list[str], same: list[str]) -> DataFrame:
+    """Sums per owner with the rep's attributes; k equal owner rows count each deal k times, but not in ``same``.
+
+    Deals are summed before the join, so an account that owns a large share of
+    them sends few rows.
+    """
+    sums = [c for c in per_owner.columns if c not in keys and c != "owner_id"]
     return (
-        scored.groupBy(*REP_KEYS, "forecast_category")
-        .agg(
-            *_size_measures(),
-            F.sum("weighted_amount").cast(WHOLE).alias("weighted_pipeline"),
-            F.round(F.avg("amount"), 0).cast(WHOLE).alias("avg_deal_size"),
-        )
-        .orderBy(F.desc_nulls_last("total_pipeline"), *REP_KEYS, "forecast_category")
+        per_owner.join(_reps(owners), "owner_id", "left").groupBy(*REP_KEYS, *keys)
+        .agg(*[(F.max(c) if c in same else F.sum(c)).cast(per_owner.schema[c].dataType).alias(c) for c in sums])
+    )
+
+
+def open_book_by_rep(scored: DataFrame, owners: DataFrame) -> DataFrame:
+    """Summaries per rep and category of a scored book without rep columns."""
+    per_owner = scored.groupBy("owner_id", "forecast_category").agg(
+        *_size_measures(),
+        F.sum("weighted_amount").cast(WHOLE).alias("weighted_pipeline"),
+        F.round(F.avg("amount"), 0).cast(WHOLE).alias("avg_deal_size"),
+    )
+    return _with_reps(per_owner, owners, ["forecast_category"], ["total_deals", "avg_deal_size"]).orderBy(
+        F.desc_nulls_last("total_pipeline"), *REP_KEYS, "forecast_category"
     )
 
 
@@ -198,14 +218,16 @@ def open_book_by_stage(book: DataFrame) -> DataFrame:
     return book.groupBy("stage").agg(*_size_measures()).orderBy(F.desc_nulls_last("total_pipeline"), "stage")
 
 
-def rep_commit_summary(book: DataFrame) -> DataFrame:
-    return book.groupBy(*REP_KEYS).agg(
+def rep_commit_summary(book: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per rep the Commit and Best Case part of a book without rep columns."""
+    per_owner = book.groupBy("owner_id").agg(
         *_size_measures(),
         F.count_if(_is("Commit")).alias("commit_deals"),
         _sum_if(_is("Commit"), "amount").alias("commit_pipeline"),
         F.count_if(_is("Best Case")).alias("best_case_deals"),
         _sum_if(_is("Best Case"), "amount").alias("best_case_pipeline"),
     )
+    return _with_reps(per_owner, owners, [], ["total_deals"])
 
 
 # ------------------------------------------------------- merged snapshot history

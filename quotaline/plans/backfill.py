@@ -39,12 +39,13 @@ def build_quarter(silver: inputs.Silver, start: dt.date, latest: dt.date) -> Dat
 
     book = openbook.open_book_deals(silver.snap, silver.deals, silver.owners, latest)
     scored = openbook.score_open_book(book, as_of=latest, next_period=next_period)
+    per_deal = openbook.score_open_book(openbook.open_book_deals(silver.snap, silver.deals, None, latest), as_of=latest)
     stored = lake.replace_tables(
         {
             "open_book_coverage": (openbook.open_book_coverage(book), {}),
             "weighted_forecast": (openbook.weighted_forecast(scored, totals["total_won_revenue"]), {}),
             "open_book_by_category": (openbook.open_book_by_category(scored), {}),
-            "open_book_by_rep": (openbook.open_book_by_rep(scored), {}),
+            "open_book_by_rep": (openbook.open_book_by_rep(per_deal, silver.owners), {}),
         },
         layer,
     )

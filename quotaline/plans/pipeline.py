@@ -54,7 +54,9 @@ def open_book_by_category(spark: SparkSession, data_dir: str, latest=config.LATE
 
 def open_book_by_rep(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
     """Open deals and amounts per rep and forecast category; replaces gold.open_book_by_rep."""
-    stored = lake.replace_table(ops.open_book_by_rep(_scored(spark, data_dir, latest)), GOLD, "open_book_by_rep")
+    s = inputs.silver(spark, data_dir)
+    scored = ops.score_open_book(ops.open_book_deals(s.snap, s.deals, None, latest))
+    stored = lake.replace_table(ops.open_book_by_rep(scored, s.owners), GOLD, "open_book_by_rep")
     return stored.orderBy(stored["total_pipeline"].desc_nulls_last(), *ops.REP_KEYS, "forecast_category")
 
 
@@ -72,7 +74,8 @@ def open_book_by_stage(spark: SparkSession, data_dir: str, latest=config.LATEST)
 
 
 def rep_commit_summary(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
-    return ops.rep_commit_summary(_book(spark, data_dir, latest))
+    s = inputs.silver(spark, data_dir)
+    return ops.rep_commit_summary(ops.open_book_deals(s.snap, s.deals, None, latest), s.owners)
 
 
 def orphaned_open_deals(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:

@@ -18,13 +18,15 @@ from quotaline.sources.exports import EXPORT_NAMES, read_export
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 
-def ingest_raw_exports(spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+def ingest_raw_exports(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4, suffix: str = ""
+) -> DataFrame:
     """Store the four exports unchanged as bronze tables and report rows read and written.
 
     Columns are bound by name; a missing declared column fails before anything is written.
     """
     frames = {n: read_export(spark, data_dir, n, fmt) for n in EXPORT_NAMES}
-    stored = lake.replace_tables({n: (df, {}) for n, df in frames.items()}, BRONZE, parallelism)
+    stored = lake.replace_tables({n: (df, {}) for n, df in frames.items()}, BRONZE + suffix, parallelism)
     rows = [(name, frames[name].count(), stored[name].count()) for name in EXPORT_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -51,14 +53,14 @@ def load_csv_exports(spark: SparkSession, data_dir: str, parallelism: int = 4) -
 
 
 def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUCKETS, parallelism: int = 4,
-                 reporting: config.Reporting = config.Reporting()) -> dict[str, DataFrame]:
+                 reporting: config.Reporting = config.Reporting(), suffix: str = "") -> dict[str, DataFrame]:
     """Clean the bronze tables into the four silver tables.
 
     The deal table is stored bucketed on deal_id so the gold joins of weekly
     snapshots to deals do not shuffle it; the snapshot table is partitioned by week.
     """
     def read(name):
-        return lake.read_table(spark, BRONZE, name)
+        return lake.read_table(spark, BRONZE + suffix, name)
 
     deals = cleaning.clean_deals(read("deals_meta"), reporting.period)
     snap = cleaning.clean_snapshots(
@@ -71,20 +73,21 @@ def build_silver(spark: SparkSession, deal_buckets: int | None = config.DEAL_BUC
             "stg_deals_snapshot": (snap, {"partition_by": ["snapshot_date"]}),
             "stg_targets": (cleaning.clean_targets(read("targets")), {}),
         },
-        SILVER,
+        SILVER + suffix,
         parallelism,
     )
 
 
 def build_gold(spark: SparkSession, parallelism: int = 4,
-               reporting: config.Reporting = config.Reporting()) -> dict[str, DataFrame]:
+               reporting: config.Reporting = config.Reporting(), suffix: str = "") -> dict[str, DataFrame]:
     """The eight gold reports, read from the stored silver tables only."""
-    owners = lake.read_table(spark, SILVER, "stg_owners")
-    deals = lake.read_table(spark, SILVER, "stg_deals_meta")
-    snap = lake.read_table(spark, SILVER, "stg_deals_snapshot")
+    owners = lake.read_table(spark, SILVER + suffix, "stg_owners")
+    deals = lake.read_table(spark, SILVER + suffix, "stg_deals_meta")
+    snap = lake.read_table(spark, SILVER + suffix, "stg_deals_snapshot")
     # Filtering on the partition column reads only the latest week's files.
     book = openbook.open_book_deals(snap, deals, owners, reporting.latest)
     scored = openbook.score_open_book(book, as_of=reporting.as_of, next_period=reporting.next_period)
+    per_deal = openbook.open_book_deals(snap, deals, None, reporting.latest)
     reports = {
         "period_bookings": bookings.period_bookings(deals, owners, reporting.period),
         "deal_velocity": history.deal_velocity(history.stage_durations(snap)),
@@ -93,27 +96,40 @@ def build_gold(spark: SparkSession, parallelism: int = 4,
         "open_book_coverage": openbook.open_book_coverage(book),
         "weighted_forecast": openbook.weighted_forecast(scored, reporting.baseline),
         "open_book_by_category": openbook.open_book_by_category(scored),
-        "open_book_by_rep": openbook.open_book_by_rep(scored),
+        "open_book_by_rep": openbook.open_book_by_rep(
+            openbook.score_open_book(per_deal, as_of=reporting.as_of, next_period=reporting.next_period), owners),
     }
-    return lake.replace_tables({name: (df, {}) for name, df in reports.items()}, GOLD, parallelism)
+    return lake.replace_tables({name: (df, {}) for name, df in reports.items()}, GOLD + suffix, parallelism)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet", parallelism: int = 4,
-                 reporting: config.Reporting = config.Reporting()) -> DataFrame:
+                 reporting: config.Reporting = config.Reporting(), suffix: str = "") -> DataFrame:
     """Reload bronze, rebuild silver then gold, run the declared checks; rows stored per table.
 
     ``reporting`` holds the dates to report on, so another quarter needs no change of code.
+    ``suffix`` is added to the names of all databases, so that lakes can stand side by side in one catalog.
 
     Layers are built in order; the tables inside a layer are written
     ``parallelism`` at a time.  The check results are stored in
     ``audit.data_tests``; failing checks are reported there, never raised.
     """
-    ingest_raw_exports(spark, data_dir, fmt, parallelism)
-    silver = build_silver(spark, parallelism=parallelism, reporting=reporting)
-    gold = build_gold(spark, parallelism, reporting)
-    tables = {(BRONZE, n): lake.read_table(spark, BRONZE, n) for n in EXPORT_NAMES}
+    ingest_raw_exports(spark, data_dir, fmt, parallelism, suffix)
+    silver = build_silver(spark, parallelism=parallelism, reporting=reporting, suffix=suffix)
+    gold = build_gold(spark, parallelism, reporting, suffix)
+    tables = {(BRONZE, n): lake.read_table(spark, BRONZE + suffix, n) for n in EXPORT_NAMES}
     tables.update({(SILVER, n): df for n, df in silver.items()})
     tables.update({(GOLD, n): df for n, df in gold.items()})
-    lake.replace_table(run_declared_tests(tables), "audit", "data_tests")
+    lake.replace_table(run_declared_tests(tables), "audit" + suffix, "data_tests")
     counts = [(SILVER, n, df.count()) for n, df in silver.items()] + [(GOLD, n, df.count()) for n, df in gold.items()]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+
+
+def clean_up(spark: SparkSession, tables: DataFrame, keep: int = 2, suffix: str = "") -> DataFrame:
+    """Remove old versions of ``tables`` (``layer``, ``table_name``); versions before and after, and the rows read then."""
+    rows = []
+    for t in tables.select("layer", "table_name").collect():
+        before, after = lake.remove_old_versions(spark, t.layer + suffix, t.table_name, keep)
+        rows.append((t.layer, t.table_name, before, after, lake.read_table(spark, t.layer + suffix, t.table_name).count()))
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, versions_before bigint, versions_after bigint, row_count bigint"
+    )

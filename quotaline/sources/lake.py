@@ -8,20 +8,27 @@ Every write goes to a new folder, ``<database>.db/<table>.versions/v<time>``,
 and the table is switched to it only when it is complete, so a failed write
 leaves the old table as it was.  A session whose catalog does not know a table
 (the built-in one forgets them when the application ends) finds the newest
-complete folder again.  Older folders stay until someone removes them.
+complete folder again.  Older folders stay until ``remove_old_versions`` or
+someone else removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Version folders that this run has written, complete or not: the only ones it may remove again.
+_written: set[str] = set()
+
 
 def layer_database(layer: str | None, default: str = "default") -> str:
     """The database of a layer: its trimmed name, or the default when none is given."""
@@ -70,8 +77,10 @@ def replace_table(
     else:
         writer = df.write.mode("overwrite").format("parquet")
     version = f"v{time.time_ns():020d}"
-    staged = f"{full}_{version}"
-    writer.option("path", f"{_versions_folder(spark, layer, name)}/{version}").saveAsTable(staged)
+    staged, path = f"{full}_{version}", f"{_versions_folder(spark, layer, name)}/{version}"
+    _written.add(path)
+    with _marked_in_use(spark, path):
+        writer.option("path", path).saveAsTable(staged)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {full}")
     return spark.table(full).select(*df.columns)
@@ -86,15 +95,81 @@ def stream_folder(spark: SparkSession, layer: str | None, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{layer_database(layer)}.db/streams/{name}"
 
 
+def _folder(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as Hadoop's own object."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _folder(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def table_versions(spark: SparkSession, layer: str | None, name: str) -> list[str]:
+    """Names of the completely written versions of a table, oldest first."""
+    path = _versions_folder(spark, layer, name)
+    return [v for v in _listed(spark, path) if v.startswith("v") and "_SUCCESS" in _listed(spark, f"{path}/{v}")]
+
+
 def _newest_version(spark: SparkSession, layer: str | None, name: str) -> str | None:
     """The last completely written folder of a table."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(_versions_folder(spark, layer, name))
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    paths = [s.getPath() for s in fs.listStatus(folder)]
-    return max((p.toString() for p in paths if fs.exists(hadoop.Path(p, "_SUCCESS"))), default=None)
+    versions = table_versions(spark, layer, name)
+    return f"{_versions_folder(spark, layer, name)}/{versions[-1]}" if versions else None
+
+
+@contextmanager
+def _marked_in_use(spark: SparkSession, path: str) -> Iterator[None]:
+    """Keep a marker file beside a version folder while a job writes or reads it."""
+    folder, version = path.rsplit("/", 1)
+    fs, marker = _folder(spark, f"{folder}/_in_use/{version}.{uuid.uuid4().hex}")
+    fs.create(marker).close()
+    try:
+        yield
+    finally:
+        fs.delete(marker, False)
+
+
+@contextmanager
+def reading(spark: SparkSession, layer: str | None, name: str) -> Iterator[DataFrame]:
+    """The current version of a table, which stays as it is and is not removed while the ``with`` block runs.
+
+    A table replaced meanwhile does not change what the block reads.
+    """
+    read_table(spark, layer, name)
+    path = f"{_versions_folder(spark, layer, name)}/{table_version(spark, layer, name)}"
+    with _marked_in_use(spark, path):
+        yield spark.read.parquet(path)
+
+
+def remove_old_versions(spark: SparkSession, layer: str | None, name: str, keep: int = 2) -> tuple[int, int]:
+    """Remove all but the newest ``keep`` versions of a table; complete versions before and after.
+
+    The current version always stays, and so does one that a job reads or writes.
+    What a stopped write left behind goes as well.  Only folders that this run
+    has written are removed; ``removable_versions`` lists those of earlier runs.
+    """
+    path = _versions_folder(spark, layer, name)
+    before = len(table_versions(spark, layer, name))
+    for version in removable_versions(spark, layer, name, keep):
+        if f"{path}/{version}" in _written:
+            spark.sql(f"DROP TABLE IF EXISTS {table_name(layer, name)}_{version}")
+            fs, folder = _folder(spark, f"{path}/{version}")
+            # First no longer complete, so that a clean-up stopped here leaves no half version to be read.
+            fs.delete(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False)
+            fs.delete(folder, True)
+            _written.discard(f"{path}/{version}")
+    return before, len(table_versions(spark, layer, name))
+
+
+def removable_versions(spark: SparkSession, layer: str | None, name: str, keep: int = 2) -> list[str]:
+    """Versions of a table beyond the newest ``keep`` and leftovers of stopped writes, none of them in use."""
+    path, complete = _versions_folder(spark, layer, name), table_versions(spark, layer, name)
+    used = {marker.split(".")[0] for marker in _listed(spark, f"{path}/_in_use")}
+    if table_exists(spark, layer, name):
+        used.add(table_version(spark, layer, name))
+    stay = used | set(complete[max(0, len(complete) - max(1, keep)) :])
+    return [v for v in _listed(spark, path) if v.startswith("v") and v not in stay]
 
 
 def read_table(spark: SparkSession, layer: str | None, name: str) -> DataFrame:
