@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotaline import config
 from quotaline.operators import forecasting as ops
+from quotaline.operators import next_quarter
 from quotaline.plans import inputs
 from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, ratio_sql, with_ctes
 
@@ -30,6 +31,11 @@ def expected_weeks_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
+def next_quarter_bookings(spark: SparkSession, data_dir: str, latest=config.LATEST) -> DataFrame:
+    """Predicted bookings of the quarter after each quarter's last week per region, and what was booked."""
+    return next_quarter.next_quarter_bookings(inputs.merged_snapshots(spark, data_dir), inputs.current_deals(spark, data_dir), latest)
+
+
 # SQL statements of the results with default parameters (DuckDB dialect).
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotaline.operators import history
 from quotaline.sources import lake
@@ -32,3 +33,25 @@ def merge_new_weeks(new_rows: DataFrame, merged: DataFrame, layer: str = LAYER,
     lake.ensure_checkpoint_dir(spark)
     result = keep.unionByName(rebuilt).checkpoint(eager=True)
     return lake.replace_table(result, layer, name)
+
+
+def refresh_history(merged: DataFrame, name: str, layer: str = LAYER) -> DataFrame:
+    """Bring the stored history in line with ``merged``, recomputing only deals whose weeks have changed.
+
+    A second table keeps the number of weeks and a hash sum of each deal.  It is
+    written last, so a run that was stopped is simply repeated.
+    """
+    spark, contents = merged.sparkSession, f"{name}_contents"
+    tracked = F.xxhash64("snapshot_date", *history.TRACKED).cast("decimal(20,0)")
+    now = merged.groupBy("deal_id").agg(F.count("*").alias("weeks"), F.sum(tracked).cast("decimal(38,0)").alias("hashes"))
+    if lake.table_exists(spark, layer, name) and lake.table_exists(spark, layer, contents):
+        was = lake.read_table(spark, layer, contents).select("deal_id", F.struct("weeks", "hashes").alias("was"))
+        changed = (
+            now.select("deal_id", F.struct("weeks", "hashes").alias("now")).join(was, "deal_id", "full")
+            .filter(~F.col("now").eqNullSafe(F.col("was"))).select("deal_id")
+        )
+        stored = merge_new_weeks(changed, merged, layer, name)
+    else:
+        stored = rebuild_history(merged, layer, name)
+    lake.replace_table(now, layer, contents)
+    return stored

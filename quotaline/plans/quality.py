@@ -106,28 +106,6 @@ def run_declared_tests(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def build_layers(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], DataFrame]:
-    """The bronze, silver and gold tables of a full refresh as lazy DataFrames (nothing stored)."""
-    ex = inputs.raw(spark, data_dir)
-    s = inputs.silver_from(ex)
-    return {
-        ("bronze", "owners"): ex.owners,
-        ("bronze", "deals_meta"): ex.deals_meta,
-        ("bronze", "deals_snapshot"): ex.deals_snapshot,
-        ("silver", "stg_owners"): s.owners,
-        ("silver", "stg_deals_meta"): s.deals,
-        ("silver", "stg_deals_snapshot"): s.snap,
-        ("silver", "stg_targets"): s.targets,
-        ("gold", "period_bookings"): bookings.period_bookings(s.deals, s.owners),
-        ("gold", "deal_velocity"): history.deal_velocity(history.stage_durations(s.snap)),
-    }
-
-
-def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen declared not-null and unique checks over the layers a full refresh builds."""
-    return run_declared_tests(build_layers(spark, data_dir))
-
-
 def _quarantine_rules(ex) -> list[tuple[str, DataFrame, dict]]:
     c = F.col
     return [

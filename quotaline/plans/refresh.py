@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotaline import config
 from quotaline.operators import bookings, cleaning, history, openbook
-from quotaline.plans.quality import run_declared_tests
+from quotaline.plans.quality import DATA_TESTS_SQL, DECLARED_TESTS, run_declared_tests
 from quotaline.sources import csv_exports, lake
 from quotaline.sources.exports import EXPORT_NAMES, read_export
 
@@ -124,6 +124,23 @@ def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet", paral
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
+def check_stored_tables(spark: SparkSession, suffix: str = "") -> DataFrame:
+    """The declared checks over bronze, silver and gold tables as they are stored now."""
+    return run_declared_tests({(layer, n): lake.read_table(spark, layer + suffix, n) for layer, n, *_ in DECLARED_TESTS})
+
+
+def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen declared not-null and unique checks over the stored tables of this source.
+
+    Each source has a lake of its own for them.  One that has not been built yet
+    is built first; one that has is checked as it is, faults included.
+    """
+    suffix = f"_{lake.source_tag(data_dir)}"
+    if not all(lake.table_exists(spark, layer + suffix, n) for layer, n, *_ in DECLARED_TESTS):
+        full_refresh(spark, data_dir, suffix=suffix)
+    return check_stored_tables(spark, suffix)
+
+
 def clean_up(spark: SparkSession, tables: DataFrame, keep: int = 2, suffix: str = "") -> DataFrame:
     """Remove old versions of ``tables`` (``layer``, ``table_name``); versions before and after, and the rows read then."""
     rows = []

@@ -10,7 +10,7 @@ from quotaline import config
 from quotaline.operators import history as ops
 from quotaline.operators import stays
 from quotaline.plans import inputs
-from quotaline.plans.history_store import rebuild_history
+from quotaline.plans.history_store import refresh_history
 from quotaline.sources import lake
 from quotaline.plans.sql_common import CURRENT, MERGED, OPEN_LIST, OWNERS_CURRENT, STG_SNAPSHOT, ratio_sql, with_ctes
 
@@ -86,8 +86,8 @@ def as_of_deal_state(spark: SparkSession, data_dir: str, as_of_date=dt.date(2025
 
 
 def deal_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change-only deal history, rebuilt and stored as silver.deal_history (see ``plans.history_store``)."""
-    return rebuild_history(inputs.merged_snapshots(spark, data_dir))
+    """Change-only deal history; changed weeks are merged into the stored table (see ``plans.history_store``)."""
+    return refresh_history(inputs.merged_snapshots(spark, data_dir), f"deal_history_{lake.source_tag(data_dir)}")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:

@@ -51,7 +51,7 @@ def test_full_refresh_counts_and_rerun(spark):
 
 def test_data_tests_report_failures_without_raising(spark):
     sf = support.data_dir("odd")
-    got = {(r.layer, r.table_name, r.column_name, r.check_name): r for r in quality.data_tests(spark, sf).collect()}
+    got = {(r.layer, r.table_name, r.column_name, r.check_name): r for r in refresh.data_tests(spark, sf).collect()}
     assert len(got) == 15
     assert not got[("bronze", "owners", "owner_id", "not_null")].passed
     assert got[("silver", "stg_owners", "owner_id", "not_null")].passed
@@ -163,3 +163,27 @@ def test_csv_exports_load_as_strings_and_refresh_alike(spark):
     from_csv = {(r.layer, r.table_name): r.row_count for r in refresh.full_refresh(spark, folder, fmt="csv").collect()}
     from_parquet = {(r.layer, r.table_name): r.row_count for r in refresh.full_refresh(spark, sf).collect()}
     assert from_csv == from_parquet, {k: (from_csv[k], from_parquet[k]) for k in from_csv if from_csv[k] != from_parquet[k]}
+
+
+def test_data_tests_find_a_fault_in_a_stored_table(spark):
+    sf = support.data_dir("sf0.001")
+    before = {tuple(r)[:4]: r.failures for r in refresh.data_tests(spark, sf).collect()}
+    layer = f"gold_{lake.source_tag(sf)}"
+    stored = lake.read_table(spark, layer, "deal_velocity")
+    lake.replace_table(stored.withColumn("stage", F.lit(None).cast("string")), layer, "deal_velocity")
+    after = {tuple(r)[:4]: r.failures for r in refresh.data_tests(spark, sf).collect()}
+    assert {k: n for k, n in after.items() if n != before[k]} == {("gold", "deal_velocity", "stage", "not_null"): stored.count()}
+
+
+def test_stored_history_recomputes_only_changed_deals(spark, monkeypatch):
+    merged = merge.merge_snapshots(read_export(spark, support.data_dir("odd"), "deals_snapshot"))
+    part = merged.filter(~((F.col("deal_id") % 10 == 3) & (F.col("snapshot_date") > "2025-01-01")))
+    history_store.refresh_history(part, "history_refreshed")
+    seen = []
+    versions = history_store.history.deal_history_versions
+    monkeypatch.setattr(history_store.history, "deal_history_versions", lambda df: seen.append(df) or versions(df))
+    got = history_store.refresh_history(merged, "history_refreshed")
+    assert {r[0] % 10 for r in seen[0].select("deal_id").distinct().collect()} == {3}
+    assert support.norm_rows(got.collect()) == support.norm_rows(versions(merged).collect())
+    fewer = merged.filter("deal_id % 7 <> 0")
+    assert support.norm_rows(history_store.refresh_history(fewer, "history_refreshed").collect()) == support.norm_rows(versions(fewer).collect())
