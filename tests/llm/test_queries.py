@@ -45,7 +45,7 @@ def made_tables():
         docs[1000 + n] = (1000 + n, f"{sentence(rng, n * 3)} {' '.join(passage)} mail a.b{n}@example.org {sentence(rng, 4)}", "en", "b")
     docs[1100] = (1100, f"{sentence(rng, 400)} {' '.join(words(bench[0][1])[:13])}", "en", "b")
     insults = ["you vile rotten toad", "such a filthy brainless goat"]
-    for n in range(60):
+    for n in range(160):
         docs[2000 + n] = (2000 + n, f"{sentence(rng, 12)} {insults[n % 2]} {sentence(rng, 9)}", "en", "a")
     labels = [(d, int(len(text or "") > 400), int(d >= 2000)) for d, text, *_ in docs.values() if d % 9]
     vectors = [(n, rng.choice("xy"), [rng.gauss(0, 1) for _ in range(8)]) for n in range(60)]
