@@ -6,11 +6,13 @@ part-way through, leaves the same tables with no duplicated rows.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotaline import config
-from quotaline.operators import bookings, cleaning, history, openbook
+from quotaline.operators import bookings, cleaning, history, masking, openbook
 from quotaline.plans.quality import DATA_TESTS_SQL, DECLARED_TESTS, run_declared_tests
 from quotaline.sources import csv_exports, lake
 from quotaline.sources.exports import EXPORT_NAMES, read_export
@@ -124,6 +126,22 @@ def full_refresh(spark: SparkSession, data_dir: str, fmt: str = "parquet", paral
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
+def masked_exports(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Store a copy of the four exports in the ``masked`` layer that can be shared, and return its owners.
+
+    Names, addresses and ids are invented; equal ones stay equal, in all tables, so
+    joins and counts still work.  The same ``secret`` gives the same copy again;
+    without one a new secret is drawn and forgotten.  It is not stored with the
+    copy, but Spark's query plans contain it: share no event logs of this job.
+    """
+    secret = secret or secrets.token_hex(32)
+    copies = {}
+    for name in EXPORT_NAMES:
+        df = read_export(spark, data_dir, name)
+        copies[name] = df.select(*[masking.masked_column(secret, c) for c in df.columns]), {}
+    return lake.replace_tables(copies, "masked")["owners"]
+
+
 def check_stored_tables(spark: SparkSession, suffix: str = "") -> DataFrame:
     """The declared checks over bronze, silver and gold tables as they are stored now."""
     return run_declared_tests({(layer, n): lake.read_table(spark, layer + suffix, n) for layer, n, *_ in DECLARED_TESTS})

@@ -14,7 +14,7 @@ import duckdb
 EXPORTS = ("owners", "deals_meta", "deals_snapshot", "targets")
 PLAN_MODULES = (
     "plans.bookings", "plans.pipeline", "plans.velocity", "plans.quality", "plans.staging", "plans.forecasting",
-    "plans.refresh", "plans.backfill", "plans.markets", "streaming.incremental", "streaming.latest_state", "streaming.weekly_book",
+    "plans.refresh", "plans.backfill", "plans.markets", "plans.models", "streaming.incremental", "streaming.latest_state", "streaming.weekly_book",
     "streaming.stall_alarms",
 )
 
