@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from quotaline.functions.stages import strip_ws
 
-ROUNDS = 6
+# Rounds of mixing; with four, ids masked with a secret cannot be told from random ones.
+ROUNDS = 4
 CONSONANTS, VOWELS = "bdfghjklmnprstvz", "a e i o u ai ei oi au ou ea ia io ua ue ui".split()
 RECORD_TYPES = ("Standard Deal", "Enterprise Deal", "Partner Deal")
 
 
 def keyed(secret: str, purpose: str, value: Column) -> Column:
     """A hexadecimal digest of ``value`` that only the holder of the secret can compute."""
-    inner = F.sha2(F.concat(F.lit(f"{secret}|{purpose}|"), value), 256)
-    return F.sha2(F.concat(F.lit(f"{purpose}|{secret}|"), inner), 256)
+    return F.sha2(F.concat(F.lit(f"{secret}|{purpose}|"), value, F.lit(f"|{secret}")), 256)
 
 
 def masked_id(secret: str, value: Column) -> Column:
