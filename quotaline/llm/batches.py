@@ -7,6 +7,7 @@ go on without a shuffle.  A lost task is simply run again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quotaline.sources.lake import ensure_checkpoint_dir
+from quotaline.sources.lake import checkpoint_root, ensure_checkpoint_dir
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
@@ -80,3 +81,14 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder, so lost executors cost nothing."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder as Parquet and read back.
+
+    For loops that join a table to itself: a checkpointed table keeps its
+    estimated size, which such joins multiply until planning takes minutes.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -83,16 +83,17 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(documents: DataFrame) -> DataFrame:
-    """The shard and slot of every document, equal texts together, row counts at most one apart."""
+    """The shard and slot of every document: equal and related texts together, row counts at most one apart."""
     text = F.col("text").cast("binary")
     slim = documents.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),
         F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
+        sharding.passage_keys("text").alias("passages"),
     )
     same_text = F.when(F.col("text_hash").isNotNull(), F.struct("text_hash", "text_crc32", "size"))
-    return sharding.shard_documents(slim, same_text, shards=8).select(
+    return sharding.shard_documents(slim, same_text, shards=8, related="passages").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

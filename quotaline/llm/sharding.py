@@ -1,10 +1,12 @@
-"""Deals documents into equal shards while keeping linked documents together.
+"""Deals documents into equal shards while keeping related documents together.
 
-Balanced label propagation: linked documents start on random shards and move,
-round by round, to the shard where most of their neighbours are, as far as its
-quota has room.  Documents without links fill the rest, so that all shards end
-with the same number of rows.  Everything is joins, aggregates and windows
-over bounded groups.
+Balanced label propagation: equal texts, and texts that share passages, are
+neighbours.  They start on random shards and move, round by round, to the
+shard where most of their neighbours are.  Moves between two shards are
+admitted where as many rows come back, others as far as the shard's quota has
+room.  Documents without neighbours fill the rest, so that all shards end with
+the same number of rows.  Everything is joins, aggregates and windows over
+bounded groups.
 """
 
 from __future__ import annotations
@@ -13,26 +15,86 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from quotaline.llm.batches import fresh_name, quoted, saved
+from quotaline.llm.batches import fresh_name, quoted, saved, stored
 
 # Documents that move together, and rows numbered in one window, at most (about).
 PIECE = 10_000
 # Slices in which moves to a shard are admitted.
 SLICES = 256
+# Tasks that share the neighbours of one very common passage.
+SPREAD = 8
 
 
 def _hash_to(n: Column | int, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n) if isinstance(n, int) else n).cast("int")
 
 
-def propagate_labels(pieces: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
-    """``(link, piece, n, shard)``: pieces of linked documents on the shards of their neighbours.
+def passage_keys(text: str, most: int = 4) -> Column:
+    """Up to ``most`` hashes that texts with many common sentences are likely to share; NULL for a NULL text.
 
-    ``pieces`` has ``link``, ``piece`` and ``n`` rows each; pieces of one link
-    are neighbours.  A move is admitted in slices, those that gain most first,
-    while the shard's rows stay within ``quota``; the others try again.
+    The smallest hashes among the sentences and lines of 20 characters or more,
+    ASCII case and outer white space apart.
     """
-    placed = saved(pieces.withColumn("shard", _hash_to(shards, "link", "piece")))
+    parts = F.filter(F.split(F.lower(text), r"[.!?\n]+"), lambda s: F.length(s) >= 20)
+    return F.slice(F.array_sort(F.array_distinct(F.transform(parts, lambda s: F.xxhash64(F.trim(s))))), 1, most)
+
+
+def _pulls(placed: DataFrame, ties: DataFrame, shards: int) -> DataFrame:
+    """``(link, piece, to, pull)``: how strongly the neighbours of a piece draw it to each shard.
+
+    Every key that a piece shares counts 1000 in all, split over the shards by
+    the rows of the other pieces that have the key.
+    """
+    here = ties.join(placed, ["link", "piece"])
+    # Summed per task group first, so that no task gets all rows of a common key.
+    near = here.groupBy("key", "shard").agg(F.sum("n").alias("near"))
+    near = near.groupBy("key").agg(F.sum("near").alias("all"), F.collect_list(F.struct("shard", "near")).alias("near"))
+    near = near.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (
+        here.withColumn("salt", _hash_to(SPREAD, "link", "piece"))
+        .join(near, ["key", "salt"])
+        .where("all > n")
+        .select("link", "piece", "shard", "n", "all", F.explode("near").alias("near"))
+        .select(
+            "link", "piece", F.col("near.shard").alias("to"),
+            F.expr("(near.near - IF(near.shard = shard, n, 0)) * 1000 DIV (all - n)").alias("pull"),
+        )
+        .groupBy("link", "piece", "to")
+        .agg(F.sum("pull").alias("pull"))
+    )
+
+
+def _admitted(wishes: DataFrame, room: DataFrame) -> DataFrame:
+    """``(shard, to, slice, moves)``: which slices of the wished moves take place.
+
+    Slices with the largest gain come first.  Two shards exchange equal numbers
+    of rows; what is left over is admitted while the receiving shard has room.
+    """
+    flows = saved(wishes.groupBy("shard", "to", "slice").agg(F.sum("n").alias("n")))
+    between = flows.groupBy("shard", "to").agg(F.sum("n").alias("back"))
+    back = between.select(F.col("to").alias("shard"), F.col("shard").alias("to"), "back")
+    swapped = (
+        flows.join(F.broadcast(back), ["shard", "to"], "left")
+        .withColumn("sum", F.sum("n").over(W.partitionBy("shard", "to").orderBy("slice")))
+        .withColumn("swaps", F.coalesce(F.col("sum") <= F.col("back"), F.lit(False)))
+    )
+    rest = F.sum(F.when(F.col("swaps"), 0).otherwise(F.col("n"))).over(W.partitionBy("to").orderBy("slice", "shard"))
+    return (
+        swapped.withColumn("rest", rest)
+        .join(F.broadcast(room), "to")
+        .select("shard", "to", "slice", (F.col("swaps") | (F.col("rest") <= F.col("room"))).alias("moves"))
+    )
+
+
+def propagate_labels(pieces: DataFrame, ties: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
+    """``(link, piece, n, shard)``: every piece on the shard of its neighbours, as far as quotas allow.
+
+    ``pieces`` has ``link``, ``piece`` and ``n`` rows each; ``ties`` has a row
+    ``(link, piece, key)`` per key of a piece, and pieces with a common key are
+    neighbours.  In each round about half of the pieces may move, so that two
+    neighbours do not just change places.
+    """
+    placed = stored(pieces.withColumn("shard", _hash_to(shards, "link", "piece")))
     stuck = 0
     for turn in range(rounds):
         load = placed.groupBy("shard").agg(F.sum("n").alias("load"))
@@ -42,75 +104,85 @@ def propagate_labels(pieces: DataFrame, shards: int, quota: int, rounds: int) ->
             .join(load, F.col("to") == F.col("shard"), "left")
             .select("to", (F.lit(quota) - F.coalesce("load", F.lit(0))).alias("room"))
         )
-        near = placed.groupBy("link", F.col("shard").alias("to")).agg(F.sum("n").alias("near"))
-        # The best shard of a link that can take at least something; ties go by hash.
-        best = (
-            near.join(F.broadcast(room), "to")
-            .where("room > 0")
-            .groupBy("link")
-            .agg(F.max(F.struct("near", F.xxhash64("link", "to").alias("tie"), "to")).alias("best"))
-            .select("link", "best.near", "best.to")
-        )
-        here = near.select("link", F.col("to").alias("shard"), F.col("near").alias("stay"))
-        wishes = (
-            placed.join(best, "link")
-            .where("shard != to")
-            .join(here, ["link", "shard"])
-            .where("near >= stay")
+        best = F.max(F.struct("pull", F.xxhash64("link", "to").alias("tie"), "to"))
+        gain = F.col("best.pull") - F.coalesce("stay", F.lit(0))
+        turns = _pulls(placed, ties, shards).join(placed, ["link", "piece"])
+        wishes = saved(
+            turns.groupBy("link", "piece", "n", "shard")
+            .agg(best.alias("best"), F.max(F.when(F.col("to") == F.col("shard"), F.col("pull"))).alias("stay"))
+            .where((F.col("best.to") != F.col("shard")) & (gain > 0))
             .select(
-                "link", "piece", "n", "to",
-                (_hash_to(SLICES, F.lit(turn), "link", "piece") - F.floor(F.log2("near")) * SLICES).alias("slice"),
+                "link", "piece", "n", "shard", F.col("best.to").alias("to"),
+                (_hash_to(SLICES, F.lit(turn), "link", "piece") - F.floor(F.log2(gain)) * SLICES).alias("slice"),
             )
         )
-        admitted = (
-            wishes.groupBy("to", "slice")
-            .agg(F.sum("n").alias("n"))
-            .withColumn("sum", F.sum("n").over(W.partitionBy("to").orderBy("slice")))
-            .join(F.broadcast(room), "to")
-            .select("to", "slice", (F.col("sum") <= F.col("room")).alias("moves"))
-        )
-        answers = wishes.join(F.broadcast(admitted), ["to", "slice"]).select("link", "piece", "to", "moves")
-        placed = saved(
-            placed.join(answers, ["link", "piece"], "left").select(
-                "link", "piece", "n", F.when(F.col("moves"), F.col("to")).otherwise(F.col("shard")).alias("shard"), "moves"
+        moving = wishes.where(_hash_to(2, "piece", F.lit(-turn), "link") == 0)
+        answers = moving.join(F.broadcast(_admitted(moving, room)), ["shard", "to", "slice"]).where("moves")
+        placed = stored(
+            placed.join(answers.select("link", "piece", "to"), ["link", "piece"], "left").select(
+                "link", "piece", "n", F.coalesce("to", "shard").alias("shard"), F.col("to").isNotNull().alias("moved")
             )
         )
-        wished, moved = placed.agg(F.count("moves"), F.count_if("moves")).first()
-        placed = placed.drop("moves")
-        # A round whose slices were all too large may be followed by a luckier one.
+        moved = placed.agg(F.count_if("moved")).first()[0]
+        placed = placed.drop("moved")
+        # A round without moves may be followed by a luckier one.
         stuck = 0 if moved else stuck + 1
-        if not wished or stuck == 2:
+        if stuck == 3 or not moved and wishes.isEmpty():
             break
     return placed
 
 
 def shard_documents(
-    docs: DataFrame, link: Column, shards: int = 8, rounds: int = 8, id_col: str = "doc_id"
+    docs: DataFrame, link: Column, shards: int = 8, rounds: int = 8, id_col: str = "doc_id", related: str | None = None
 ) -> DataFrame:
     """``docs`` with columns ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard).
 
     Row counts of the shards differ by one at most.  Rows with equal ``link``
     are kept on as few shards as the counts allow; NULL links with nothing,
-    and a group too large for one shard is spread over several.  Rows go
+    and a group too large for one shard is spread over several.  ``related``
+    names an array column, the same for equal links and left out of the
+    result: rows that share elements are drawn to the same shard.  Rows go
     through several shuffles, so pass slim ones and join long texts later.
     Columns of ``docs`` called ``shard`` or ``slot`` are replaced.  Repeated
-    rows and rows with a NULL id are placed one by one; an empty table gives
-    an empty one.
+    rows and rows with a NULL id are placed one by one, but those of one id
+    and link are numbered in one task; an empty table gives an empty one.
     """
     row, key = fresh_name(docs, "row"), F.col("link")
+    left_out = {"shard", "slot", (related or "slot").lower()}
     rows = docs.select(
-        F.struct(*(quoted(c) for c in docs.columns if c.lower() not in ("shard", "slot"))).alias(row),
+        F.struct(*(quoted(c) for c in docs.columns if c.lower() not in left_out)).alias(row),
         F.col(quoted(id_col)).alias("id"),
         link.alias("link"),
+        (F.col(quoted(related)) if related else F.lit(None)).cast("array<long>").alias("keys"),
     )
     total = docs.count()
     quota = total // shards
-    groups = rows.where(key.isNotNull()).groupBy("link").agg(F.count("*").alias("rows")).where("rows > 1")
     pieces = F.ceil(F.col("rows") / max(1, min(PIECE, quota // 4))).cast("int")
-    groups = saved(groups.select(key.alias("linked"), pieces.alias("pieces")))
-    rows = rows.join(groups, key == F.col("linked"), "left").withColumn("piece", _hash_to(F.col("pieces"), "id"))
+    groups = saved(
+        rows.where(key.isNotNull())
+        .groupBy("link")
+        .agg(F.count("*").alias("rows"), F.max("keys").alias("keys"))
+        .select("link", "rows", pieces.alias("pieces"), "keys")
+    )
+    keys = groups.select("link", "pieces", F.explode("keys").alias("key"))
+    common = keys.groupBy("key").agg(F.count("*").alias("links")).where("links > 1").select("key")
+    # A text in several pieces has a key of its own, which holds them together.
+    own = groups.where("pieces > 1").select("link", "pieces", F.xxhash64("link", F.lit("own")).alias("key"))
+    ties = saved(
+        keys.join(common, "key", "left_semi")
+        .select("link", "pieces", "key")
+        .unionByName(own)
+        .select("link", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "key")
+    )
+    tied = ties.select("link").distinct().withColumn("tied", F.lit(True))
+    groups = saved(
+        groups.join(tied, "link", "left")
+        .where("rows > 1 OR tied")
+        .select(key.alias("linked"), "pieces")
+    )
+    rows = rows.drop("keys").join(groups, key == F.col("linked"), "left").withColumn("piece", _hash_to(F.col("pieces"), "id"))
     units = rows.where(F.col("linked").isNotNull()).groupBy("link", "piece").agg(F.count("*").alias("n"))
-    placed = propagate_labels(units, shards, quota, rounds).select(
+    placed = propagate_labels(units, ties, shards, quota, rounds).select(
         key.alias("of"), F.col("piece").alias("part"), F.col("shard").alias("home")
     )
     # Rows without links wait in line as shard -1.  Every line is numbered bucket by bucket.
