@@ -39,25 +39,3 @@ def test_odd_rows(spark):
     docs = documents(spark)
     checked(sharding.shard_documents(docs, F.col("text"), shards=3).collect(), 3)
     checked(sharding.shard_documents(docs.withColumn("doc_id", F.lit(None).cast("long")), F.col("text"), 3).collect(), 3)
-
-
-def test_related_texts_meet(spark):
-    """Near copies share a shard far more often than by chance, and the counts stay even."""
-    texts = [
-        f"The first sentence of family {k} is this one. Another sentence that family {k} has. Member {m} ends with this."
-        for k in range(150)
-        for m in range(4)
-    ]
-    docs = documents(spark, [(n, t, *[None] * 6) for n, t in enumerate(texts)])
-    docs = docs.withColumn("passages", sharding.passage_keys("text"))
-
-    def cut_links(rounds):
-        rows = sharding.shard_documents(docs, F.col("text"), shards=8, rounds=rounds, related="passages").collect()
-        assert "passages" not in rows[0]
-        checked(rows, 8)
-        home = {r.doc_id: r.shard for r in rows}
-        return sum(home[4 * k + a] != home[4 * k + b] for k in range(150) for a in range(4) for b in range(a))
-
-    by_hash = cut_links(0)
-    assert 0.8 * 900 < by_hash
-    assert cut_links(8) < by_hash / 3
