@@ -8,6 +8,7 @@ that ends at each word, so one pass finds every shared run of words.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable
 from itertools import repeat
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from quotaline.llm.batches import fresh_name, quoted, with_computed
+from quotaline.llm.batches import emit_rows, fresh_name, quoted, saved, with_computed
 
-# Words of test items held by one automaton (a few hundred MB per task at most); more items take more passes.
+# Words of test items held by one automaton (a few hundred MB per task at most); more items take more jobs.
 MOST_ITEM_WORDS = 500_000
 
 # Letters, digits and everything beyond ASCII stay, A-Z lower-cased; all else separates words.
@@ -28,6 +29,14 @@ _NORMAL = bytes(
     b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 0x20 for b in range(128)
 ) + bytes(range(128, 256))
 
+_FINDS = pa.schema(
+    {
+        "digest": pa.binary(),
+        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "items": pa.list_(pa.int64()),
+    }
+)
+
 
 def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
@@ -166,9 +175,11 @@ def mark_test_passages(
     of fewer words counts as a whole) and ``items`` (ids of the items with
     such a window, repeated item rows once, NULL ids left out).  A NULL or
     empty text has no words; items without words match nothing.  ``keep``
-    names the columns of ``docs`` to return, all by default.  Documents are
-    never shuffled.  Items beyond ``MOST_ITEM_WORDS`` are split over several
-    automata, through which the documents go one after the other.
+    names the columns of ``docs`` to return, all by default.  Items beyond
+    ``MOST_ITEM_WORDS`` are split over several automata.  Each has a job of
+    its own, so a task never holds two; the jobs write out what they find, and
+    only texts with a find are looked up by it.  Up to that size documents are
+    never shuffled.
     """
     named = items.select(F.col(quoted(item_col)).cast("long").alias("item"), F.col(quoted(item_text_col)).alias("text"))
     size = named.select(F.sum(F.length("text") / 4)).first()[0] or 0
@@ -182,38 +193,75 @@ def mark_test_passages(
     arrow_shared = pa.struct(
         {"n_words": pa.int64(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "items": pa.list_(pa.int64())}
     )
-    out = docs
-    for n in range(passes):
+    needed = docs.select(*(quoted(c) for c in dict.fromkeys([*keep, text_col])))
+
+    def packed(n: int):
         part = named.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).collect()
         automaton = PassageAutomaton([(r.item, normal_words((r.text or "").encode())) for r in part], window)
-        packed = docs.sparkSession.sparkContext.broadcast(automaton)
+        return docs.sparkSession.sparkContext.broadcast(automaton)
+
+    def described(n_words: int, spans: list[tuple[int, int]], found: Iterable[int | None]) -> dict:
+        return {
+            "n_words": n_words,
+            "spans": [{"start": s, "end": e} for s, e in spans],
+            "items": sorted(i for i in found if i is not None),
+        }
 
-        def scan(packed=packed, n=n):
+    if passes == 1:
+        automaton = packed(0)
+
+        def scan():
             def columns(batch: pa.RecordBatch):
-                before = batch.column(name).to_pylist() if n else repeat(None)
-                rows = []
-                for text, old in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), before):
-                    words = normal_words(text)
-                    spans, found = packed.value.scan(words)
-                    if old:
-                        spans = merged_spans(spans + [(s["start"], s["end"]) for s in old["spans"]])
-                        found |= set(old["items"])
-                    rows.append(
-                        {
-                            "n_words": len(words),
-                            "spans": [{"start": s, "end": e} for s, e in spans],
-                            "items": sorted(i for i in found if i is not None),
-                        }
-                    )
-                return [pa.array(rows, arrow_shared)]
+                texts = map(normal_words, batch.column(text_col).cast(pa.binary()).to_pylist())
+                return [pa.array([described(len(w), *automaton.value.scan(w)) for w in texts], arrow_shared)]
 
             return columns
 
-        last = n == passes - 1
-        kept = keep if last else [c for c in out.columns if c != name]
-        needed = out.select(*(quoted(c) for c in dict.fromkeys([*keep, text_col])), *([name] if n else []))
-        out = with_computed(needed, scan, [StructField(name, shared)], keep=[c for c in kept if c in needed.columns])
-    return out, name
+        return with_computed(needed, scan, [StructField(name, shared)], keep=keep), name
+
+    finds = None
+    for n in range(passes):
+        automaton = packed(n)
+        part = saved(_finds(docs.select(F.col(quoted(text_col)).cast("string").cast("binary").alias("text")), automaton))
+        automaton.destroy()
+        finds = part if finds is None else finds.unionByName(part)
+    # Copies of a text have equal finds, so one row per part is enough.
+    digest, of, found = fresh_name(needed, "digest"), fresh_name(needed, "of"), fresh_name(needed, "found")
+    finds = finds.distinct().groupBy(F.col("digest").alias(of)).agg(F.collect_list(F.struct("spans", "items")).alias(found))
+    looked_up = needed.withColumn(digest, F.unhex(F.sha2(F.col(quoted(text_col)).cast("string").cast("binary"), 256)))
+    looked_up = looked_up.join(finds, F.col(digest) == F.col(of), "left").drop(digest, of)
+
+    def unite():
+        def columns(batch: pa.RecordBatch):
+            rows = []
+            for text, parts in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), batch.column(found).to_pylist()):
+                spans = [(s["start"], s["end"]) for part in parts or () for s in part["spans"]]
+                items = {i for part in parts or () for i in part["items"]}
+                rows.append(described(len(normal_words(text)), merged_spans(spans), items))
+            return [pa.array(rows, arrow_shared)]
+
+        return columns
+
+    return with_computed(looked_up, unite, [StructField(name, shared)], keep=keep), name
+
+
+def _finds(texts: DataFrame, automaton) -> DataFrame:
+    """``(digest, spans, items)`` of every text that shares a passage with the items of one automaton."""
+
+    def rows():
+        def found(batch: pa.RecordBatch):
+            out = []
+            for text in batch.column("text").to_pylist():
+                spans, items = automaton.value.scan(normal_words(text))
+                if spans:
+                    spans = [{"start": s, "end": e} for s, e in spans]
+                    items = sorted(i for i in items if i is not None)
+                    out.append({"digest": hashlib.sha256(text).digest(), "spans": spans, "items": items})
+            yield pa.RecordBatch.from_pylist(out, schema=_FINDS)
+
+        return found
+
+    return emit_rows(texts, rows, "digest binary, spans array<struct<start:long,end:long>>, items array<long>")
 
 
 def covered_words(shared: str):
