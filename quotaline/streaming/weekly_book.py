@@ -3,12 +3,13 @@
 A row is late when it reached the lake more than ``allowed_lateness_days``
 after its snapshot day; it is quarantined and only counted.  The rule is a
 property of the row itself, so the result does not depend on how rows are
-grouped into micro-batches.  One streaming aggregation keyed by (week, deal,
-late) keeps the winning on-time load per deal and week and the number of late
-rows; each micro-batch stores its changed groups as its own partition, and
-the weekly figures are computed from the reduced groups.
+grouped into micro-batches.  Each micro-batch is reduced to the winning on-time
+load per deal and week and the number of late rows per week, and stored as its
+own partition; the weekly figures are computed from the reduction of all
+partitions.
 
-No watermark drops state or rows, so every on-time row counts however late its week is seen.
+The stream keeps no state between micro-batches, so a batch costs what its own
+rows cost, and every on-time row counts however late its week is seen.
 """
 
 from __future__ import annotations
@@ -35,16 +36,24 @@ def late_flag(allowed_lateness_days: int):
     return (F.unix_micros(F.col("loaded_at")) - snap_midnight) > F.lit(allowed_lateness_days * day_us)
 
 
+def batch_groups(rows: DataFrame) -> DataFrame:
+    """Per week and deal the winning on-time load ``s``; per week, without a deal, the number ``late_rows``."""
+    late = F.col("late")
+    return rows.groupBy("snapshot_date", F.when(~late, F.col("deal_id")).alias("deal_id")).agg(
+        F.max(F.when(~late, F.struct(*PICK))).alias("s"), F.count_if(late).alias("late_rows")
+    )
+
+
 def weekly_book(groups: DataFrame) -> DataFrame:
-    """Weekly figures from reduced (week, deal, late) groups."""
-    on_time = groups.filter(~F.col("late"))
+    """Weekly figures from the groups of all micro-batches."""
+    on_time = groups.filter("deal_id IS NOT NULL").groupBy("snapshot_date", "deal_id").agg(F.max("s").alias("s"))
     stage = st.canonical_stage(F.col("s.stage"))
     is_open = stage.isin(*st.OPEN_STAGES)
     book = on_time.groupBy("snapshot_date").agg(
         F.count_if(is_open).alias("open_deals"),
         F.coalesce(F.sum(F.when(is_open, F.col("s.amount"))), F.lit(0)).cast("decimal(38,2)").alias("open_amount"),
     )
-    late = groups.filter(F.col("late")).groupBy("snapshot_date").agg(F.sum("n").alias("late_rows"))
+    late = groups.filter("deal_id IS NULL").groupBy("snapshot_date").agg(F.sum("late_rows").alias("late_rows"))
     return book.join(late, "snapshot_date", "full").select(
         "snapshot_date",
         F.coalesce("open_deals", F.lit(0)).cast("long").alias("open_deals"),
@@ -61,20 +70,17 @@ def late_rows_table(source: str, allowed_lateness_days: int = 14) -> str:
 def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int = 14,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     tag = lake.source_tag(source)
-    table = f"weekly_book_groups_{allowed_lateness_days}_{tag}"
+    table = f"weekly_book_batches_{allowed_lateness_days}_{tag}"
     rows = snapshot_stream(spark, source, max_files_per_trigger).filter(
         F.col("deal_id").isNotNull() & F.col("snapshot_date").isNotNull()
     ).withColumn("late", late_flag(allowed_lateness_days))
-    groups = rows.groupBy("snapshot_date", "deal_id", "late").agg(
-        F.max(F.struct(*[F.col(c) for c in PICK])).alias("s"), F.count("*").alias("n")
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, batch_id, LAYER, table)
+        write_batch_partition(batch_groups(batch), batch_id, LAYER, table)
 
-    stream_id = ensure_sink(spark, LAYER, table, groups.schema)
+    stream_id = ensure_sink(spark, LAYER, table, batch_groups(rows).schema)
     query = (
-        groups.writeStream.outputMode("update")
+        rows.writeStream.outputMode("append")
         .option("checkpointLocation", stream_checkpoint(spark, f"weekly_book_{allowed_lateness_days}", source, stream_id))
         .foreachBatch(store)
         .trigger(availableNow=True)
@@ -92,9 +98,7 @@ def run_weekly_book(spark: SparkSession, source: str, allowed_lateness_days: int
     )
     run_until_caught_up(query)
     run_until_caught_up(quarantine)
-    stored = lake.read_table(spark, LAYER, table)
-    reduced = stored.groupBy("snapshot_date", "deal_id", "late").agg(F.max("s").alias("s"), F.max("n").alias("n"))
-    return weekly_book(reduced)
+    return weekly_book(lake.read_table(spark, LAYER, table))
 
 
 def weekly_book_stream(spark: SparkSession, data_dir: str, allowed_lateness_days: int = 14) -> DataFrame:

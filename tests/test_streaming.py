@@ -1,5 +1,6 @@
 """Incremental loads and streams: arrival order, batching, restarts and replays do not change results."""
 
+import glob
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotaline.operators import merge
+from quotaline.sources import lake
 from quotaline.sources.exports import read_export
 from quotaline.streaming import incremental, latest_state, stall_alarms, weekly_book
 from tests import support
@@ -104,6 +106,13 @@ def test_weekly_book_stream_in_batches_and_restart(spark, feed):
     assert spark.table(weekly_book.late_rows_table(feed)).count() == late
 
 
+def test_weekly_book_keeps_no_state_between_batches(spark, feed):
+    weekly_book.run_weekly_book(spark, feed)
+    root = lake.checkpoint_root(spark).removeprefix("file:")
+    (checkpoint,) = glob.glob(f"{root}/weekly_book_14_{lake.source_tag(feed)}/*")
+    assert os.path.isdir(f"{checkpoint}/offsets") and not os.path.exists(f"{checkpoint}/state")
+
+
 def test_stall_alarms_are_raised_once_and_withdrawn(spark, odd_snapshots):
     """Weeks arrive in mixed order, so stays grow, join and split; a restart in between changes nothing."""
     folder = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
