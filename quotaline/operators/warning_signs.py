@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ LONGEST = 3
 
 
 def warning_signs(merged: DataFrame) -> DataFrame:
-    """``(deal_id, snapshot_date, sign)``: what got worse since the deal's last week in an open stage."""
+    """Open weeks with one flag per sign: what got worse since the deal's last week in an open stage."""
     stage, category = st.stage_order(F.col("stage"), st.OPEN_STAGES), st.category_rank(F.col("forecast_category"))
     rows = merged.filter(st.is_open_canonical(F.col("stage"))).select(
         "deal_id", "snapshot_date", "amount", "close_date", "owner_id", stage.alias("stage"), category.alias("category")
@@ -30,10 +28,7 @@ def warning_signs(merged: DataFrame) -> DataFrame:
         "category_down": F.col("category") < was("category"),
         "owner_changed": F.col("owner_id") != was("owner_id"),
     }
-    found = F.array_compact(F.array(*[F.when(seen, F.lit(name)) for name, seen in signs.items()]))
-    return rows.select("deal_id", "snapshot_date", found.alias("signs")).select(
-        "deal_id", "snapshot_date", F.explode("signs").alias("sign")
-    )
+    return rows.select("deal_id", "snapshot_date", *[F.coalesce(seen, F.lit(False)).alias(name) for name, seen in signs.items()])
 
 
 def loss_warning_patterns(merged: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -41,8 +36,9 @@ def loss_warning_patterns(merged: DataFrame, min_share: float = 0.001) -> DataFr
 
     A pattern is up to three signs in different weeks, whatever lies between.
     Each is grown from the one before it: of all places where a deal completes a
-    pattern the earliest is enough to go on from, so a deal has at most one row
-    per pattern.  Every step groups and joins by deal.
+    pattern the earliest is enough to go on from, so a deal has each pattern at
+    most once.  A deal's weeks are brought together once; its patterns are then
+    found within its own row.
     """
     order = st.stage_order(F.col("stage"), st.OPEN_STAGES)
     last = F.max(F.struct("snapshot_date", "stage"))["stage"]
@@ -51,19 +47,31 @@ def loss_warning_patterns(merged: DataFrame, min_share: float = 0.001) -> DataFr
         .filter(F.col("last").isin(st.WON, st.LOST))
         .select("deal_id", "furthest", (F.col("last") == st.LOST).cast("int").alias("lost"))
     )
-    signs = warning_signs(merged).join(closed.select("deal_id"), "deal_id", "left_semi")
-    grown = [signs.groupBy("deal_id", F.col("sign").alias("pattern")).agg(F.min("snapshot_date").alias("done"))]
-    for _ in range(LONGEST - 1):
-        longer = grown[-1].join(signs, "deal_id").filter(F.col("snapshot_date") > F.col("done"))
-        grown.append(
-            longer.groupBy("deal_id", F.concat_ws(" > ", "pattern", "sign").alias("pattern")).agg(F.min("snapshot_date").alias("done"))
-        )
+    signs = warning_signs(merged)
+    names = signs.columns[2:]
+    days = signs.filter(" OR ".join(names)).groupBy("deal_id").agg(*[F.collect_list(F.when(F.col(n), F.col("snapshot_date"))).alias(n) for n in names])
+
+    def completed(patterns):
+        return F.filter(F.array(*patterns), lambda p: p["done"].isNotNull())
+
+    def longer(p):
+        return completed([
+            F.struct(F.concat(p["pattern"], F.lit(f" > {n}")).alias("pattern"), F.array_min(F.filter(n, lambda d: d > p["done"])).alias("done"))
+            for n in names
+        ])
+
+    found = days.join(closed, "deal_id").withColumn(
+        "grown_1", completed([F.struct(F.lit(n).alias("pattern"), F.array_min(n).alias("done")) for n in names])
+    )
+    for length in range(2, LONGEST + 1):
+        found = found.withColumn(f"grown_{length}", F.flatten(F.transform(f"grown_{length - 1}", longer)))
+    patterns = F.concat(*[F.col(f"grown_{length}")["pattern"] for length in range(1, LONGEST + 1)])
     # Few rows: one per stage.
     usual = closed.groupBy("furthest").agg(F.avg("lost").alias("usual"), F.count("*").alias("n"))
     usual = usual.withColumn("closed_deals", F.sum("n").over(Window.partitionBy(F.lit(0))))
     expected = F.sum(F.col("deals") * F.col("usual"))
     counts = (
-        reduce(DataFrame.unionByName, grown).join(closed, "deal_id")
+        found.select("furthest", "lost", F.explode(patterns).alias("pattern"))
         .groupBy("pattern", "furthest").agg(F.count("*").alias("deals"), F.sum("lost").alias("lost_deals"))
     )
     return (

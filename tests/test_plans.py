@@ -2,7 +2,7 @@
 
 import pytest
 
-from quotaline.plans import bookings, pipeline, velocity
+from quotaline.plans import bookings, markets, pipeline, velocity
 from tests import support
 
 
@@ -62,3 +62,9 @@ def test_snapshots_are_dealt_out_by_deal_once(spark):
 
 def test_reports_do_not_read_record_types(spark):
     assert "record_type" not in plan(bookings.win_rate_cube(spark, support.data_dir("sf0.001")))
+
+
+def test_warning_patterns_do_not_read_the_snapshots_per_length(spark):
+    """Once for the signs, once for the outcomes and once for their usual share."""
+    p = plan(markets.loss_warning_patterns(spark, support.data_dir("sf0.001")))
+    assert p.count("FileScan parquet") <= 3
