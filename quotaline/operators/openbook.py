@@ -52,7 +52,8 @@ def open_book_deals(snap: DataFrame, deals: DataFrame, owners: DataFrame | None,
     accounts = deals.select(
         "deal_id", "account_industry", "account_region", "account_size", "deal_source", "deal_type"
     )
-    book = book.join(accounts, "deal_id", "left")
+    # The deal file looks small when few of its columns are read, but it has a row per deal: never broadcast it.
+    book = book.join(accounts.hint("merge"), "deal_id", "left")
     if owners is None:
         return book.select(*BOOK_COLUMNS[:-3])
     return book.join(_reps(owners), "owner_id", "left").select(*BOOK_COLUMNS)

@@ -68,3 +68,9 @@ def test_warning_patterns_do_not_read_the_snapshots_per_length(spark):
     """Once for the signs, once for the outcomes and once for their usual share."""
     p = plan(markets.loss_warning_patterns(spark, support.data_dir("sf0.001")))
     assert p.count("FileScan parquet") <= 3
+
+
+def test_deals_are_never_broadcast_to_the_open_book(spark):
+    """Only their ids are read here, so the file size says little about the number of rows."""
+    p = plan(pipeline.open_book_deals(spark, support.data_dir("sf0.001")).select("deal_id", "amount"))
+    assert "SortMergeJoin [deal_id" in p
