@@ -52,6 +52,7 @@ def replace_table(
     name: str,
     partition_by: list[str] | None = None,
     bucket_by: tuple[str, int | None] | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Store ``df`` as ``layer.name``, replacing any previous table, and return the stored table.
 
@@ -60,6 +61,9 @@ def replace_table(
     partitioned and shuffle only the other side (when ``n`` is at least the
     session's shuffle partitions, its value if ``n`` is None).  The returned DataFrame reads the stored
     data with the columns in the order of ``df``.
+
+    ``rebalance=False`` saves the shuffle before a partitioned write; right when
+    all rows have the same partition value, as every task then writes one file.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
@@ -72,7 +76,7 @@ def replace_table(
         # Adaptive rebalance: rows of one partition value go to as few tasks as
         # the advisory size allows, so each value gets a few right-sized files
         # and a large value is still split across tasks.
-        df_out = df.hint("rebalance", *partition_by)
+        df_out = df.hint("rebalance", *partition_by) if rebalance else df
         writer = df_out.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
     else:
         writer = df.write.mode("overwrite").format("parquet")

@@ -37,7 +37,7 @@ def _store_run(df: DataFrame, name: str, run: str) -> None:
     if lake.table_exists(df.sparkSession, LAYER, name):
         lake.overwrite_partitions(out, lake.table_name(LAYER, name))
     else:
-        lake.replace_table(out, LAYER, name, partition_by=["load_run"])
+        lake.replace_table(out, LAYER, name, partition_by=["load_run"], rebalance=False)
 
 
 def _cells(snapshots: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def quarantined_snapshots(spark: SparkSession, tag: str) -> DataFrame:
 def compact_changes(spark: SparkSession, tag: str) -> None:
     """Merge the changes of all runs so far into one partition; a stop leaves either form, both read the same."""
     merged = stored_snapshots(spark, tag).withColumn("load_run", F.lit("merged"))
-    lake.replace_table(merged, LAYER, _names(tag)["deltas"], partition_by=["load_run"])
+    lake.replace_table(merged, LAYER, _names(tag)["deltas"], partition_by=["load_run"], rebalance=False)
 
 
 def load_increment(snapshots: DataFrame, tag: str, most_runs: int = MOST_RUNS) -> DataFrame:
