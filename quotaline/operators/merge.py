@@ -63,9 +63,11 @@ def current_deals(deals_meta: DataFrame, through: str = DEAL_COLUMNS[-1]) -> Dat
     )
 
 
-def merge_snapshots(deals_snapshot: DataFrame) -> DataFrame:
+def merge_snapshots(deals_snapshot: DataFrame, apart: tuple[str, ...] = ()) -> DataFrame:
     """One row per (deal_id, snapshot_date): the latest load wins, ties by larger amount.
 
+    Rows that differ in the further columns ``apart`` are merged apart from each other.
+
     Rows with a NULL key are left out (see ``snapshot_quarantine``); late rows
     and weeks after the last complete week are kept.
     """
@@ -73,7 +75,7 @@ def merge_snapshots(deals_snapshot: DataFrame) -> DataFrame:
     rest = [c for c in SNAPSHOT_COLUMNS if c not in keys]
     picked = _pick_latest(
         deals_snapshot.filter(F.col("deal_id").isNotNull() & F.col("snapshot_date").isNotNull()),
-        keys,
+        [*keys, *apart],
         ["loaded_at", "amount"],
         rest,
     )
@@ -82,7 +84,7 @@ def merge_snapshots(deals_snapshot: DataFrame) -> DataFrame:
             st.canonical_stage(F.col(c)).alias(c) if c == "stage"
             else st.canonical_category(F.col(c)).alias(c) if c == "forecast_category"
             else F.col(c)
-            for c in SNAPSHOT_COLUMNS
+            for c in [*SNAPSHOT_COLUMNS, *apart]
         ]
     )
 

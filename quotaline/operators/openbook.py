@@ -303,11 +303,11 @@ def open_amount_quantiles(merged: DataFrame, latest=config.LATEST, accuracy: int
     )
 
 
-def weekly_open_book_history(merged: DataFrame, weights=None, other_weight=None) -> DataFrame:
-    """The open book of every snapshot week: deals, raw and weighted amount, Commit and Best Case."""
+def weekly_open_book_history(merged: DataFrame, weights=None, other_weight=None, by: tuple[str, ...] = ()) -> DataFrame:
+    """The open book of every snapshot week, and of the further columns ``by``: deals, raw and weighted amount, Commit and Best Case."""
     wp = st.category_weight(F.col("forecast_category"), weights, other_weight)
     rows = merged.filter(st.is_open_canonical(F.col("stage")))
-    return rows.groupBy("snapshot_date").agg(
+    return rows.groupBy("snapshot_date", *by).agg(
         F.count("*").alias("open_deals"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(CENTS_SUM).alias("open_amount"),
         F.coalesce(F.sum(weighted(F.col("amount"), wp)), F.lit(0)).cast(WHOLE).alias("weighted_amount"),

@@ -1,17 +1,19 @@
 """Keeps the weekly open-book report current as monthly deliveries of snapshot rows arrive.
 
-Each delivery is reduced to one row per deal and week and stored as a partition
-of a change table; the stored snapshots are the reduction of all deliveries.  A
-delivery is compared with earlier ones only, so one that was cut short and comes
-again gives the same figures.  Only weeks in which a stored row changed are
-reported anew.  The log is written last; a delivery in it is not taken again.
+All new deliveries are reduced to one row per delivery, deal and week in one pass
+and stored as partitions of a change table; the stored snapshots are the reduction
+of the deliveries in the log.  A second pass follows each deal and week through the
+deliveries and sums, per delivery and week, what it added to the open book.  Each
+delivery then updates the report for the weeks it changed from these few sums, so
+its rows are not read again by later ones.  The log is written last; a delivery in
+it is not taken again, and one that was cut short gives the same figures.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotaline.operators import merge, openbook
@@ -20,6 +22,7 @@ from quotaline.sources.exports import read_export
 
 LAYER = "silver"
 KEYS = ["deal_id", "snapshot_date"]
+MEASURES = ["open_deals", "open_amount", "weighted_amount", "commit_amount", "best_case_amount"]
 LOG = (
     "delivery_month date, rows_received bigint, keys_added bigint, keys_changed bigint, weeks_updated bigint, "
     "latest_week date, open_amount decimal(38,2)"
@@ -27,19 +30,40 @@ LOG = (
 
 
 def _names(tag: str) -> dict[str, str]:
-    return {k: f"delivered_{k}_{tag}" for k in ("changes", "quarantine", "report", "log")}
+    return {k: f"delivered_{k}_{tag}" for k in ("changes", "quarantine", "effects", "report", "log")}
 
 
 def _store(df: DataFrame, name: str, partition: str) -> None:
+    """Replace the partitions that ``df`` has rows for; its tasks should hold few partition values each."""
     if lake.table_exists(df.sparkSession, LAYER, name):
         lake.overwrite_partitions(df, lake.table_name(LAYER, name))
     else:
-        lake.replace_table(df, LAYER, name, partition_by=[partition])
+        lake.replace_table(df, LAYER, name, partition_by=[partition], rebalance=False)
+
+
+def _merged_apart(rows: DataFrame) -> DataFrame:
+    """Every delivery merged by itself.
+
+    Rows are dealt out once, by delivery and a share of the deals, so a task
+    merges and then writes few deliveries.
+    """
+    shares = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("deal_id"), F.lit(shares))).repartition("delivery_month", "share")
+    return merge.merge_snapshots(dealt, apart=("delivery_month", "share")).drop("share")
+
+
+def _taken(spark: SparkSession, tag: str) -> list[dt.date]:
+    """Months of the deliveries in the log."""
+    name = _names(tag)["log"]
+    if not lake.table_exists(spark, LAYER, name):
+        return []
+    return [r[0] for r in lake.read_table(spark, LAYER, name).select("delivery_month").collect()]
 
 
 def delivered_snapshots(spark: SparkSession, tag: str) -> DataFrame:
     """The merged snapshot table of all deliveries so far."""
-    return merge.merge_snapshots(lake.read_table(spark, LAYER, _names(tag)["changes"]))
+    changes = lake.read_table(spark, LAYER, _names(tag)["changes"])
+    return merge.merge_snapshots(changes.filter(F.col("delivery_month").isin(_taken(spark, tag))))
 
 
 def weekly_report(spark: SparkSession, tag: str) -> DataFrame:
@@ -47,40 +71,54 @@ def weekly_report(spark: SparkSession, tag: str) -> DataFrame:
     return lake.read_table(spark, LAYER, _names(tag)["report"]).filter("open_deals IS NOT NULL")
 
 
-def _changed_weeks(changes: DataFrame, month: dt.date) -> list:
-    """Per week, how many stored rows the delivery of ``month`` added and changed; one row per week of the calendar."""
-    new = F.col("delivery_month") == F.lit(month)
+def delivery_effects(changes: DataFrame, taken: list[dt.date], new: list[dt.date]) -> DataFrame:
+    """Per delivery of ``new`` and week: rows added and changed in the stored snapshots, and by how much the open book moved.
+
+    The deliveries of ``new`` come after those ``taken``, oldest first.
+    """
+    month = F.col("delivery_month")
+    weeks = changes.filter(month.isin(new)).select("snapshot_date").distinct()
+    known = changes.filter(month.isin(taken + new)).join(weeks, "snapshot_date", "left_semi") if taken else changes.filter(month.isin(new))
     # The winning row by the merge rule: latest load, then larger amount, then any.
     row = F.struct("loaded_at", "amount", "stage", "forecast_category", "close_date", "owner_id")
-    pairs = changes.filter(F.col("delivery_month") <= F.lit(month)).groupBy(*KEYS).agg(
-        F.max(F.when(~new, row)).alias("before"), F.max(row).alias("after"), F.max(new).alias("touched")
-    )
+    turn = Window.partitionBy(*KEYS).orderBy(F.when(month.isin(new), month).asc_nulls_first())
+    states = known.select(
+        "delivery_month", "snapshot_date",
+        F.max(row).over(turn.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max(row).over(turn.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
+    ).filter(month.isin(new))
     differs = ~F.col("before").dropFields("loaded_at").eqNullSafe(F.col("after").dropFields("loaded_at"))
-    added = F.col("before").isNull()
-    return (
-        pairs.filter(F.col("touched") & (added | differs)).groupBy("snapshot_date")
-        .agg(F.count_if(added).alias("added"), F.count_if(~added).alias("changed")).collect()
+    # A changed row leaves the book as it was and enters it as it is.
+    moves = F.array(F.struct(F.lit(-1).alias("way"), F.col("before").alias("row")), F.struct(F.lit(1).alias("way"), F.col("after").alias("row")))
+    moved = states.filter(F.col("before").isNull() | differs).select(
+        "delivery_month", "snapshot_date", F.col("before").isNull().alias("is_new"), F.explode(moves).alias("m")
+    ).select("delivery_month", "snapshot_date", "is_new", "m.way", "m.row.*")
+    by = ("delivery_month", "is_new", "way")
+    counts = moved.filter("way = 1").groupBy("delivery_month", "snapshot_date").agg(
+        F.count_if("is_new").alias("added"), F.count_if(~F.col("is_new")).alias("changed")
+    )
+    book = openbook.weekly_open_book_history(moved, by=by)
+    sums = book.groupBy("delivery_month", "snapshot_date").agg(
+        *[F.sum(F.col(c) * F.col("way")).cast(book.schema[c].dataType).alias(c) for c in MEASURES]
     )
+    return counts.join(sums, ["delivery_month", "snapshot_date"], "left").fillna(0, MEASURES)
 
 
-def take_delivery(rows: DataFrame, month: dt.date, tag: str) -> None:
-    """Merge one month's rows into the stored snapshots and bring the report up to date."""
-    spark, names = rows.sparkSession, _names(tag)
-    received = rows.count()
-    this = F.lit(month).alias("delivery_month")
-    _store(merge.merge_snapshots(rows).select("*", this).sortWithinPartitions("snapshot_date"), names["changes"], "delivery_month")
-    _store(merge.snapshot_quarantine(rows).select("*", this), names["quarantine"], "delivery_month")
-    changes = lake.read_table(spark, LAYER, names["changes"])
-    weeks = _changed_weeks(changes, month)
+def take_delivery(spark: SparkSession, month: dt.date, received: int, taken: list[dt.date], tag: str) -> None:
+    """Bring the report up to date for the weeks that the delivery of ``month`` changed, and enter it in the log."""
+    names = _names(tag)
+    effects = lake.read_table(spark, LAYER, names["effects"]).filter(F.col("delivery_month").isin([*taken, month]))
+    # One row per week of the calendar.
+    weeks = effects.filter(F.col("delivery_month") == F.lit(month)).select("snapshot_date", "added", "changed").collect()
     if weeks or not lake.table_exists(spark, LAYER, names["report"]):
-        days = [w.snapshot_date for w in weeks]
-        here = changes.filter((F.col("delivery_month") <= F.lit(month)) & F.col("snapshot_date").isin(days))
-        report = openbook.weekly_open_book_history(merge.merge_snapshots(here))
-        calendar = spark.createDataFrame([(d,) for d in days], "snapshot_date date")
-        _store(calendar.join(report, "snapshot_date", "left").select(*report.columns), names["report"], "snapshot_date")
+        book = effects.filter(F.col("snapshot_date").isin([w.snapshot_date for w in weeks])).groupBy("snapshot_date").agg(
+            *[F.sum(c).cast(effects.schema[c].dataType).alias(c) for c in MEASURES]
+        )
+        report = book.select("snapshot_date", *[F.when(F.col("open_deals") > 0, F.col(c)).alias(c) for c in MEASURES])
+        _store(report, names["report"], "snapshot_date")
     latest = weekly_report(spark, tag).orderBy(F.desc("snapshot_date")).select("snapshot_date", "open_amount").first() or (None, None)
     entry = (month, received, sum(w.added for w in weeks), sum(w.changed for w in weeks), len(weeks), *latest)
-    log = spark.createDataFrame([entry], LOG)
+    log = spark.createDataFrame([entry], LOG).coalesce(1)
     if lake.table_exists(spark, LAYER, names["log"]):
         log.write.insertInto(lake.table_name(LAYER, names["log"]))
     else:
@@ -92,15 +130,21 @@ def refresh_report(snapshots: DataFrame, tag: str) -> DataFrame:
 
     Rows without a time of loading count as delivered in January 1970.
     """
-    spark, name = snapshots.sparkSession, _names(tag)["log"]
+    spark, names = snapshots.sparkSession, _names(tag)
     day = F.floor(F.coalesce(F.unix_seconds("loaded_at"), F.lit(0)) / 86400).cast("int")
-    delivered = F.trunc(F.date_from_unix_date(day), "month")
-    months = {r[0] for r in snapshots.select(delivered).distinct().collect()}
-    if lake.table_exists(spark, LAYER, name):
-        months -= {r[0] for r in lake.read_table(spark, LAYER, name).select("delivery_month").collect()}
-    for month in sorted(months):
-        take_delivery(snapshots.filter(delivered == F.lit(month)), month, tag)
-    return lake.read_table(spark, LAYER, name)
+    rows = snapshots.withColumn("delivery_month", F.trunc(F.date_from_unix_date(day), "month"))
+    taken = _taken(spark, tag)
+    received = {r[0]: r[1] for r in rows.groupBy("delivery_month").count().collect() if r[0] not in taken}
+    if new := sorted(received):
+        rows = rows.filter(F.col("delivery_month").isin(new))
+        _store(_merged_apart(rows), names["changes"], "delivery_month")
+        _store(merge.snapshot_quarantine(rows), names["quarantine"], "delivery_month")
+        changes = lake.read_table(spark, LAYER, names["changes"])
+        _store(delivery_effects(changes, taken, new), names["effects"], "delivery_month")
+    for month in new:
+        take_delivery(spark, month, received[month], taken, tag)
+        taken.append(month)
+    return lake.read_table(spark, LAYER, names["log"])
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
