@@ -2,6 +2,7 @@
 
 import pytest
 
+from quotaline.operators import openbook
 from quotaline.plans import bookings, markets, pipeline, velocity
 from tests import support
 
@@ -74,3 +75,8 @@ def test_deals_are_never_broadcast_to_the_open_book(spark):
     """Only their ids are read here, so the file size says little about the number of rows."""
     p = plan(pipeline.open_book_deals(spark, support.data_dir("sf0.001")).select("deal_id", "amount"))
     assert "SortMergeJoin [deal_id" in p
+
+
+def test_forecast_summary_does_not_broadcast_the_deals(spark):
+    book = pipeline.open_book_deals(spark, support.data_dir("sf0.001"))
+    assert "SortMergeJoin [deal_id" in plan(openbook.weighted_forecast(openbook.score_open_book(book)))
