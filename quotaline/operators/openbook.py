@@ -111,8 +111,10 @@ def weighted_forecast(scored: DataFrame, baseline=config.BASELINE) -> DataFrame:
     """One row: raw and weighted totals, category splits, next-period amounts, risk counts, coverage."""
     realistic = F.col("forecast_category").isin("Commit", "Best Case")
     nxt = F.col("closes_next_period")
-    out = scored.agg(
-        F.countDistinct("deal_id").alias("total_open_deals"),
+    # Deals are counted by their first row.  A distinct count beside the sums would keep all sums for every deal in memory.
+    first = F.row_number().over(Window.partitionBy("deal_id").orderBy("deal_id")) == 1
+    out = scored.withColumn("first_of_deal", first & F.col("deal_id").isNotNull()).agg(
+        F.count_if("first_of_deal").alias("total_open_deals"),
         F.sum("amount").cast(MONEY_SUM).alias("total_pipeline"),
         F.sum("weighted_amount").cast(WHOLE).alias("total_weighted_pipeline"),
         _sum_if(_is("Commit"), "amount").alias("commit_pipeline"),

@@ -80,3 +80,8 @@ def test_deals_are_never_broadcast_to_the_open_book(spark):
 def test_forecast_summary_does_not_broadcast_the_deals(spark):
     book = pipeline.open_book_deals(spark, support.data_dir("sf0.001"))
     assert "SortMergeJoin [deal_id" in plan(openbook.weighted_forecast(openbook.score_open_book(book)))
+
+
+def test_forecast_summary_keeps_no_sums_per_deal(spark):
+    book = pipeline.open_book_deals(spark, support.data_dir("sf0.001"))
+    assert "Aggregate(keys=[deal_id" not in plan(openbook.weighted_forecast(openbook.score_open_book(book)))
