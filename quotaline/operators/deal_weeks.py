@@ -10,6 +10,8 @@ from quotaline.operators.history import by_deal
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
+# The rows of a week are dealt out in this many parts, by owner.
+WEEK_PARTS = 4
 
 
 def _owner_record(merged: DataFrame, open_rows: DataFrame) -> DataFrame:
@@ -33,7 +35,13 @@ def _owner_record(merged: DataFrame, open_rows: DataFrame) -> DataFrame:
 
 
 def deal_week_features(merged: DataFrame) -> DataFrame:
-    """One row per deal and week in an open stage; all but ``outcome`` comes from that week and earlier ones."""
+    """One row per deal and week in an open stage; all but ``outcome`` comes from that week and earlier ones.
+
+    Rows are dealt out by week and part of the owners, once for both the owners'
+    records and the files of a table partitioned by week: each week is in at most
+    ``WEEK_PARTS`` partitions.  The records come as further rows and not by a
+    join, which would spread a week over all partitions.
+    """
     is_open = st.is_open_canonical(F.col("stage"))
     known_close = F.when(is_open, F.col("close_date"))
     slip = F.datediff(known_close, F.last(known_close, ignorenulls=True).over(by_deal().rowsBetween(*BEFORE)))
@@ -52,9 +60,18 @@ def deal_week_features(merged: DataFrame) -> DataFrame:
         F.count("stage").over(in_stay).alias("weeks_in_stage"),
         F.count(pushed).over(so_far).alias("pushes"),
         F.coalesce(F.sum(pushed).over(so_far), F.lit(0)).cast("bigint").alias("days_pushed"),
-        (F.col("amount") - F.first(F.when(is_open, F.col("amount")), ignorenulls=True).over(so_far)).cast("decimal(38,2)").alias("amount_change"),
-        F.when(F.col("last_stage") == st.WON, "won").when(F.col("last_stage") == st.LOST, "lost").alias("outcome"),
+        F.first(F.when(is_open, F.col("amount")), ignorenulls=True).over(so_far).alias("first_amount"),
+        F.when(F.col("last_stage").isin(st.WON, st.LOST), F.col("last_stage") == st.WON).alias("is_won"),
     ).filter(is_open)
-    columns = [c for c in rows.columns if c != "outcome"]
-    record = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("owner_closed", "owner_won")]
-    return rows.join(_owner_record(merged, rows), ["owner_id", "snapshot_date"], "left").select(*columns, *record, "outcome")
+    # A deal without an owner has no record to meet, so those rows are dealt out by deal.
+    part = F.pmod(F.hash(F.coalesce("owner_id", "deal_id")), F.lit(WEEK_PARTS))
+    dealt = rows.unionByName(_owner_record(merged, rows), allowMissingColumns=True).withColumn("week_part", part).repartition(
+        "snapshot_date", "week_part"
+    )
+    of_owner = Window.partitionBy("snapshot_date", "week_part", "owner_id")
+    record = [F.coalesce(F.max(c).over(of_owner), F.lit(0)).cast("bigint").alias(c) for c in ("owner_closed", "owner_won")]
+    return dealt.select(*rows.columns, *record).filter("deal_id IS NOT NULL").select(
+        "deal_id", "snapshot_date", "stage", "amount", "owner_id", "weeks_seen", "weeks_in_stage", "pushes", "days_pushed",
+        (F.col("amount") - F.col("first_amount")).cast("decimal(38,2)").alias("amount_change"), "owner_closed", "owner_won",
+        F.when(F.col("is_won"), "won").when(~F.col("is_won"), "lost").alias("outcome"),
+    )

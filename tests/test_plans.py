@@ -85,3 +85,13 @@ def test_forecast_summary_does_not_broadcast_the_deals(spark):
 def test_forecast_summary_keeps_no_sums_per_deal(spark):
     book = pipeline.open_book_deals(spark, support.data_dir("sf0.001"))
     assert "Aggregate(keys=[deal_id" not in plan(openbook.weighted_forecast(openbook.score_open_book(book)))
+
+
+def test_deal_weeks_are_dealt_out_once_for_owner_records_and_files(spark):
+    from quotaline.operators import deal_weeks
+    from quotaline.plans import inputs
+
+    p = plan(deal_weeks.deal_week_features(inputs.merged_snapshots(spark, support.data_dir("sf0.001"))))
+    exchanges = [line for line in p.splitlines() if "Exchange " in line]
+    assert "hashpartitioning(snapshot_date" in exchanges[0] and "week_part" in exchanges[0] and "owner_id" not in exchanges[0]
+    assert sum("hashpartitioning(snapshot_date" in line for line in exchanges) == 1 and "Join" not in p
