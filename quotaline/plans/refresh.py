csv_exports_load reads files without rejected records once

Symptom: Every CSV file was parsed twice, once for the typed tables and once for the rejected records, and the stored tables were then read again to count them.
Evidence: csv_exports_load over 850,000 records read 4,256,136 rows; 1,677,248 of them are for writing the CSV files, the rest is the load.
Fix: The first pass also counts the loaded records and notes which files hold rejected ones; only those files are parsed again.
Effect: at 1 GB of input CPU 1735 -> 1906 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.98 -> 11.63 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9423 -> 9495 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 125.78 -> 69.70 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2259 -> 1935 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.92 -> 11.57 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from quotaline import config
 from quotaline.operators import bookings, cleaning, history, masking, openbook
 from quotaline.plans.quality import DATA_TESTS_SQL, DECLARED_TESTS, run_declared_tests
 from quotaline.sources import csv_exports, lake
-from quotaline.sources.exports import EXPORT_NAMES, read_export
+from quotaline.sources.exports import DECLARED_COLUMNS, EXPORT_NAMES, read_export
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -43,14 +43,24 @@ def load_csv_exports(spark: SparkSession, data_dir: str, parallelism: int = 4) -
     """
     records = {n: csv_exports.read_csv_records(spark, data_dir, n) for n in EXPORT_NAMES}
     seen = {n: Observation() for n in EXPORT_NAMES}
-    good = {
-        n: (csv_exports.typed(df.observe(seen[n], F.count(F.lit(1)).alias("n")).where(csv_exports.is_readable(n)), n), {})
+    good = {}
+    for n, df in records.items():
+        checked = df.select(
+            *DECLARED_COLUMNS[n], csv_exports.is_readable(n).alias("readable"), csv_exports.file_of(df).alias("file")
+        ).observe(
+            seen[n], F.count(F.lit(1)).alias("read"), F.count_if("readable").alias("loaded"),
+            F.collect_set(F.when(~F.col("readable"), F.col("file"))).alias("files_with_rejected"),
+        )
+        good[n] = (csv_exports.typed(checked.where("readable"), n), {})
+    lake.replace_tables(good, BRONZE, parallelism)
+    counts = {n: seen[n].get for n in EXPORT_NAMES}
+    # Only files that hold a rejected record are read again.
+    bad = {
+        f"{n}_csv": (df.where(csv_exports.file_of(df).isin(counts[n]["files_with_rejected"]) & ~csv_exports.is_readable(n)), {})
         for n, df in records.items()
     }
-    bad = {f"{n}_csv": (df.where(~csv_exports.is_readable(n)), {}) for n, df in records.items()}
-    loaded = lake.replace_tables(good, BRONZE, parallelism)
     rejected = lake.replace_tables(bad, "quarantine", parallelism)
-    rows = [(n, seen[n].get["n"], loaded[n].count(), rejected[f"{n}_csv"].count()) for n in EXPORT_NAMES]
+    rows = [(n, counts[n]["read"], counts[n]["loaded"], rejected[f"{n}_csv"].count()) for n in EXPORT_NAMES]
     return spark.createDataFrame(rows, "table_name string, records_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 

@@ -50,6 +50,11 @@ def read_csv_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return reader.schema(StructType([StructField(c, StringType()) for c in [*columns, UNPARSED]])).csv(path)
 
 
+def file_of(records: DataFrame) -> Column:
+    """The file that a record of ``read_csv_records`` stands in; a filter on it leaves the other files unread."""
+    return records.metadataColumn("_metadata")["file_path"]
+
+
 def is_readable(name: str) -> Column:
     """Whether a record of ``read_csv_records`` has a fitting value in every declared column."""
     good = F.col(UNPARSED).isNull()

@@ -67,3 +67,25 @@ def test_typed_tables_and_rejected_records(spark):
 def test_missing_column_fails(spark):
     with pytest.raises(MissingColumnError, match="target_amount"):
         refresh.load_csv_exports(spark, _folder(FILES | {"targets": "segment,quarter,owner_id\n"}))
+
+
+def test_files_without_rejected_records_are_read_once(spark, monkeypatch):
+    """Made-up targets in two files; the one in which every record fits is gone when the rejected ones are set aside."""
+    folder = _folder({n: text for n, text in FILES.items() if n != "targets"})
+    header = "quarter,owner_id,segment,target_amount\n"
+    os.mkdir(os.path.join(folder, "targets.csv"))
+    for name, text in {"all fit 100%.csv": "2025 Q1,1,SMB,5\n2025 Q1,2,SMB,6\n", "one is odd 50%.csv": "2025 Q1,3,SMB,7\n2025 Q1,4,SMB,n/a\n"}.items():
+        with open(os.path.join(folder, "targets.csv", name), "w") as f:
+            f.write(header + text)
+    replace = lake.replace_tables
+
+    def without_the_first_file(tables, layer, parallelism):
+        if layer == "quarantine":
+            os.remove(os.path.join(folder, "targets.csv", "all fit 100%.csv"))
+        return replace(tables, layer, parallelism)
+
+    monkeypatch.setattr(lake, "replace_tables", without_the_first_file)
+    report = {r.table_name: tuple(r)[1:] for r in refresh.load_csv_exports(spark, folder).collect()}
+    assert report["targets"] == (4, 3, 1)
+    assert [r.owner_id for r in lake.read_table(spark, "quarantine", "targets_csv").collect()] == ["4"]
+    assert lake.read_table(spark, "quarantine", "deals_meta_csv").columns[-1] == "unparsed_record"
