@@ -14,24 +14,23 @@ BEFORE = (Window.unboundedPreceding, -1)
 WEEK_PARTS = 4
 
 
-def _owner_record(merged: DataFrame, open_rows: DataFrame) -> DataFrame:
-    """Deals that each owner had closed and won before each week in which the owner has open deals.
+def _owner_record(merged: DataFrame) -> DataFrame:
+    """Deals that each owner had closed and won before each week in which the owner has open deals; no row where there are none.
 
     Closings are counted per owner and week first, so the running sums see one
     row per week of the calendar, also for an owner of very many deals.
     """
-    closing = F.min(F.when(F.col("stage").isin(st.WON, st.LOST), F.struct("snapshot_date", "owner_id", "stage"))).alias("c")
-    closed = merged.groupBy("deal_id").agg(closing).filter("c IS NOT NULL").groupBy("c.owner_id", "c.snapshot_date").agg(
-        F.count("*").alias("closed"), F.count_if(F.col("c.stage") == st.WON).alias("won")
-    )
-    asked = open_rows.select("owner_id", "snapshot_date").distinct().withColumns({"closed": F.lit(0), "won": F.lit(0)})
-    weeks = closed.unionByName(asked).filter("owner_id IS NOT NULL").groupBy("owner_id", "snapshot_date").agg(
-        F.sum("closed").alias("closed"), F.sum("won").alias("won")
+    closing = F.col("stage").isin(st.WON, st.LOST)
+    closed_before = F.count(F.when(closing, 1)).over(by_deal().rowsBetween(*BEFORE))
+    weeks = merged.select(
+        "owner_id", "snapshot_date", "stage", st.is_open_canonical(F.col("stage")).alias("is_open"), (closing & (closed_before == 0)).alias("closes")
+    ).filter("owner_id IS NOT NULL AND (is_open OR closes)").groupBy("owner_id", "snapshot_date").agg(
+        F.count_if("closes").alias("closed"), F.count_if(F.col("closes") & (F.col("stage") == st.WON)).alias("won"), F.max("is_open").alias("is_open")
     )
     earlier = Window.partitionBy("owner_id").orderBy("snapshot_date").rowsBetween(*BEFORE)
     return weeks.select(
-        "owner_id", "snapshot_date", F.sum("closed").over(earlier).alias("owner_closed"), F.sum("won").over(earlier).alias("owner_won")
-    )
+        "owner_id", "snapshot_date", "is_open", F.sum("closed").over(earlier).alias("owner_closed"), F.sum("won").over(earlier).alias("owner_won")
+    ).filter("is_open AND owner_closed > 0").drop("is_open")
 
 
 def deal_week_features(merged: DataFrame) -> DataFrame:
@@ -63,15 +62,17 @@ def deal_week_features(merged: DataFrame) -> DataFrame:
         F.first(F.when(is_open, F.col("amount")), ignorenulls=True).over(so_far).alias("first_amount"),
         F.when(F.col("last_stage").isin(st.WON, st.LOST), F.col("last_stage") == st.WON).alias("is_won"),
     ).filter(is_open)
+    # Few deals change their amount, and a column of NULLs takes little room in the shuffle.
+    rows = rows.withColumn("first_amount", F.nullif("first_amount", "amount"))
     # A deal without an owner has no record to meet, so those rows are dealt out by deal.
     part = F.pmod(F.hash(F.coalesce("owner_id", "deal_id")), F.lit(WEEK_PARTS))
-    dealt = rows.unionByName(_owner_record(merged, rows), allowMissingColumns=True).withColumn("week_part", part).repartition(
+    dealt = rows.unionByName(_owner_record(merged), allowMissingColumns=True).withColumn("week_part", part).repartition(
         "snapshot_date", "week_part"
     )
     of_owner = Window.partitionBy("snapshot_date", "week_part", "owner_id")
     record = [F.coalesce(F.max(c).over(of_owner), F.lit(0)).cast("bigint").alias(c) for c in ("owner_closed", "owner_won")]
     return dealt.select(*rows.columns, *record).filter("deal_id IS NOT NULL").select(
         "deal_id", "snapshot_date", "stage", "amount", "owner_id", "weeks_seen", "weeks_in_stage", "pushes", "days_pushed",
-        (F.col("amount") - F.col("first_amount")).cast("decimal(38,2)").alias("amount_change"), "owner_closed", "owner_won",
+        (F.col("amount") - F.coalesce("first_amount", "amount")).cast("decimal(38,2)").alias("amount_change"), "owner_closed", "owner_won",
         F.when(F.col("is_won"), "won").when(~F.col("is_won"), "lost").alias("outcome"),
     )
