incremental_report_refresh follows the changes in one pass

Symptom: incremental_report_refresh read the stored changes twice and shuffled them twice, once to count added and changed rows and once to sum what they moved in the open book.
Evidence: Over 7.65 million snapshot rows it read 38,161,555 rows and wrote 793 MB to shuffles, 277 MB for each of the two passes; 1,046 CPU seconds a GB.
Fix: The sums of the weekly open book can carry counts over all rows, so one pass over the changes gives both and the join between them is gone.
Effect: at 1 GB of input CPU 1790 -> 1238 s, shuffle 8.55 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.05 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7420 -> 4541 s, shuffle 51.37 -> 33.52 GB, spill 3.74 -> 3.76 GB, read 23.71 -> 17.58 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1409 -> 970 s, shuffle 7.38 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.88 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,7 +7,7 @@ deduplicated snapshot history (see ``operators.merge.merge_snapshots``) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaline import config
@@ -305,16 +305,24 @@ def open_amount_quantiles(merged: DataFrame, latest=config.LATEST, accuracy: int
     )
 
 
-def weekly_open_book_history(merged: DataFrame, weights=None, other_weight=None, by: tuple[str, ...] = ()) -> DataFrame:
-    """The open book of every snapshot week, and of the further columns ``by``: deals, raw and weighted amount, Commit and Best Case."""
+def weekly_open_book_history(
+    merged: DataFrame, weights=None, other_weight=None, by: tuple[str, ...] = (), over_all: tuple[Column, ...] = ()
+) -> DataFrame:
+    """The open book of every snapshot week, and of the further columns ``by``: deals, raw and weighted amount, Commit and Best Case.
+
+    ``over_all`` adds aggregates over all rows, whatever their stage; weeks without open deals are then listed too, with zeros.
+    """
     wp = st.category_weight(F.col("forecast_category"), weights, other_weight)
-    rows = merged.filter(st.is_open_canonical(F.col("stage")))
+    is_open = st.is_open_canonical(F.col("stage"))
+    amount = F.when(is_open, F.col("amount")) if over_all else F.col("amount")
+    rows = merged if over_all else merged.filter(is_open)
     return rows.groupBy("snapshot_date", *by).agg(
-        F.count("*").alias("open_deals"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(CENTS_SUM).alias("open_amount"),
-        F.coalesce(F.sum(weighted(F.col("amount"), wp)), F.lit(0)).cast(WHOLE).alias("weighted_amount"),
-        F.coalesce(F.sum(F.when(_is("Commit"), F.col("amount"))), F.lit(0)).cast(CENTS_SUM).alias("commit_amount"),
-        F.coalesce(F.sum(F.when(_is("Best Case"), F.col("amount"))), F.lit(0)).cast(CENTS_SUM).alias("best_case_amount"),
+        F.count_if(is_open).alias("open_deals"),
+        F.coalesce(F.sum(amount), F.lit(0)).cast(CENTS_SUM).alias("open_amount"),
+        F.coalesce(F.sum(weighted(amount, wp)), F.lit(0)).cast(WHOLE).alias("weighted_amount"),
+        F.coalesce(F.sum(F.when(_is("Commit"), amount)), F.lit(0)).cast(CENTS_SUM).alias("commit_amount"),
+        F.coalesce(F.sum(F.when(_is("Best Case"), amount)), F.lit(0)).cast(CENTS_SUM).alias("best_case_amount"),
+        *over_all,
     )
 
 

@@ -92,16 +92,15 @@ def delivery_effects(changes: DataFrame, taken: list[dt.date], new: list[dt.date
     moves = F.array(F.struct(F.lit(-1).alias("way"), F.col("before").alias("row")), F.struct(F.lit(1).alias("way"), F.col("after").alias("row")))
     moved = states.filter(F.col("before").isNull() | differs).select(
         "delivery_month", "snapshot_date", F.col("before").isNull().alias("is_new"), F.explode(moves).alias("m")
-    ).select("delivery_month", "snapshot_date", "is_new", "m.way", "m.row.*")
-    by = ("delivery_month", "is_new", "way")
-    counts = moved.filter("way = 1").groupBy("delivery_month", "snapshot_date").agg(
-        F.count_if("is_new").alias("added"), F.count_if(~F.col("is_new")).alias("changed")
+    ).filter("m.row IS NOT NULL").select("delivery_month", "snapshot_date", "is_new", "m.way", "m.row.*")
+    # Closed deals count as added or changed too, so one pass over the moves gives both the counts and the book.
+    book = openbook.weekly_open_book_history(moved, by=("delivery_month", "is_new", "way"), over_all=(F.count("*").alias("moves"),))
+    entered = F.when(F.col("way") == 1, F.col("moves")).otherwise(0)
+    return book.groupBy("delivery_month", "snapshot_date").agg(
+        F.sum(F.when(F.col("is_new"), entered).otherwise(0)).alias("added"),
+        F.sum(F.when(F.col("is_new"), 0).otherwise(entered)).alias("changed"),
+        *[F.sum(F.col(c) * F.col("way")).cast(book.schema[c].dataType).alias(c) for c in MEASURES],
     )
-    book = openbook.weekly_open_book_history(moved, by=by)
-    sums = book.groupBy("delivery_month", "snapshot_date").agg(
-        *[F.sum(F.col(c) * F.col("way")).cast(book.schema[c].dataType).alias(c) for c in MEASURES]
-    )
-    return counts.join(sums, ["delivery_month", "snapshot_date"], "left").fillna(0, MEASURES)
 
 
 def take_delivery(spark: SparkSession, month: dt.date, received: int, taken: list[dt.date], tag: str) -> None:

@@ -1,5 +1,7 @@
 """After every delivery the stored snapshots and the report equal a full rebuild, and the log counts what changed."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +43,31 @@ def test_deliveries_equal_a_rebuild(spark, monkeypatch):
         before = after
     assert sum(r.rows_received for r in log.values()) == so_far.count()
     assert len(log) == lake.read_table(spark, "silver", report_refresh._names(tag)["log"]).count()
+
+
+JANUARY, FEBRUARY = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+# Made-up changes: month of delivery, deal, stage and amount, all of one week.
+CHANGES = [
+    (JANUARY, 1, "Proposal", 10), (FEBRUARY, 1, "Closed Won", 10),  # leaves the book
+    (JANUARY, 2, "Closed Lost", 5), (FEBRUARY, 2, "Closed Lost", 5),  # delivered again as it was
+    (JANUARY, 3, None, 7), (FEBRUARY, 3, "Proposal", None),  # enters it without an amount
+    (FEBRUARY, 4, "Closed Won", None),
+]
+
+
+def test_closed_deals_count_as_added_and_changed(spark):
+    changes = spark.createDataFrame(CHANGES, "delivery_month date, deal_id bigint, stage string, amount int").selectExpr(
+        "deal_id", "date '2025-01-06' AS snapshot_date", "stage", "'Commit' AS forecast_category", "cast(amount AS decimal(18,2)) AS amount",
+        "date '2025-03-01' AS close_date", "7L AS owner_id", "cast(delivery_month AS timestamp) AS loaded_at", "delivery_month",
+    )
+    week = dt.date(2025, 1, 6)
+    effects = report_refresh.delivery_effects(changes, [], [JANUARY, FEBRUARY])
+    assert {tuple(r) for r in effects.collect()} == {(JANUARY, week, 3, 0, 1, 10, 9, 10, 0), (FEBRUARY, week, 1, 2, 0, -10, -9, -10, 0)}
+    later = report_refresh.delivery_effects(changes, [JANUARY], [FEBRUARY])
+    assert [tuple(r) for r in later.collect()] == [(FEBRUARY, week, 1, 2, 0, -10, -9, -10, 0)]
+
+
+def test_changes_are_followed_in_one_pass(spark):
+    rows = merge.merge_snapshots(read_export(spark, support.data_dir("sf0.001"), "deals_snapshot"))
+    effects = report_refresh.delivery_effects(rows.withColumn("delivery_month", F.trunc("loaded_at", "month")), [], [JANUARY, FEBRUARY])
+    assert effects._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
